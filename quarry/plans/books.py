@@ -215,3 +215,60 @@ def book_rating_by_age_segment_from_tables(spark: SparkSession, folder: str) ->
 
 def publisher_rating_summary_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return publisher_rating_summary(_t(spark, folder, "books"), _t(spark, folder, "book_ratings"))
+
+
+# -- reference SQL (DuckDB, over views named after the tables) ---------------------------
+
+#: Lenient reading of a reader's age: trimmed decimal text truncated toward zero.
+_AGE_SQL = """CASE WHEN regexp_full_match(regexp_replace(age, '^\\s+|\\s+$', '', 'g'),
+                         '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+          THEN TRY_CAST(trunc(TRY_CAST(regexp_replace(age, '^\\s+|\\s+$', '', 'g') AS DOUBLE)) AS INTEGER) END"""
+
+_SEGMENTS_SQL = f"""
+SELECT user_id, location AS customer_location, a AS customer_age,
+       CASE WHEN a < 18 THEN 'Minor' WHEN a <= 65 THEN 'Adult' ELSE 'Senior' END AS customer_category
+FROM (SELECT *, {_AGE_SQL} AS a FROM book_users WHERE age IS NOT NULL AND age <> 'NULL')
+"""
+
+#: Books published after 2000.
+BOOKS_AFTER_YEAR_SQL = "SELECT title, author FROM books WHERE year > 2000"
+
+#: Mean rating and latest year per title.
+BEST_BOOKS_SQL = """
+SELECT b.title, AVG(r.rating) AS avg_rating, MAX(b.year) AS latest_year
+FROM book_ratings r JOIN books b ON r.isbn = b.isbn JOIN book_users u ON r.user_id = u.user_id
+WHERE b.year <> 0 AND b.year IS NOT NULL
+GROUP BY b.title
+ORDER BY avg_rating DESC, latest_year ASC
+"""
+
+#: Readers with cleaned ages and bands.
+USER_AGE_SEGMENTS_SQL = _SEGMENTS_SQL
+
+#: The three forms of missing age.
+USER_AGE_MISSING_COUNTS_SQL = f"""
+SELECT COUNT(*) AS total_rows,
+       COUNT(*) FILTER (WHERE age IS NULL) AS null_ages,
+       COUNT(*) FILTER (WHERE age = 'NULL') AS null_text_ages,
+       COUNT(*) FILTER (WHERE age IS NOT NULL AND age <> 'NULL' AND ({_AGE_SQL}) IS NULL) AS unreadable_ages
+FROM book_users
+"""
+
+#: Explicit ratings per age band.
+BOOK_RATING_BY_AGE_SEGMENT_SQL = f"""
+WITH s AS ({_SEGMENTS_SQL})
+SELECT s.customer_category, COUNT(*) AS rating_count, COUNT(DISTINCT r.user_id) AS user_count,
+       AVG(r.rating) AS avg_rating
+FROM s JOIN book_ratings r ON s.user_id = r.user_id
+WHERE r.rating > 0
+GROUP BY s.customer_category
+"""
+
+#: Ratings, explicit ratings and mean explicit rating per publisher.
+PUBLISHER_RATING_SUMMARY_SQL = """
+SELECT b.publisher, COUNT(*) AS rating_count,
+       COUNT(*) FILTER (WHERE r.rating > 0) AS explicit_count,
+       AVG(r.rating) FILTER (WHERE r.rating > 0) AS avg_explicit_rating
+FROM book_ratings r JOIN books b ON r.isbn = b.isbn
+GROUP BY b.publisher
+"""

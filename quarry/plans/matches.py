@@ -255,3 +255,85 @@ def team_season_records_from_tables(spark: SparkSession, folder: str) -> DataFra
 
 def head_to_head_records_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return head_to_head_records(prepared_from_tables(spark, folder))
+
+
+# -- reference SQL (DuckDB, over views named after the tables) ---------------------------
+
+#: Prepared matches: margin present, year from the second comma-separated piece.
+PREPARE_MATCHES_SQL = """
+SELECT scorecard, team_1, team_2, winner, margin, ground, match_date,
+       CASE WHEN regexp_full_match(p, '[+-]?[0-9]+') THEN TRY_CAST(p AS INTEGER) END AS year
+FROM (SELECT *, regexp_replace(string_split(match_date, ',')[2], '^\\s+|\\s+$', '', 'g') AS p
+      FROM odi_matches WHERE margin IS NOT NULL)
+"""
+
+_P = f"WITH p AS ({PREPARE_MATCHES_SQL})"
+_TEAM = """t AS (SELECT team_1 AS team FROM p WHERE team_1 IS NOT NULL
+                 GROUP BY team_1 ORDER BY COUNT(*) DESC, team_1 LIMIT 1)"""
+
+#: Wins per winner text.
+WINS_PER_TEAM_SQL = f"{_P} SELECT winner, COUNT(*) AS win_count FROM p GROUP BY winner"
+
+#: Record of the most frequent first-side team.
+TEAM_WIN_LOSS_SQL = f"""{_P}, {_TEAM},
+c AS (SELECT t.team,
+             COUNT(*) FILTER (WHERE p.team_1 = t.team OR p.team_2 = t.team) AS played,
+             COUNT(*) FILTER (WHERE (p.team_1 = t.team OR p.team_2 = t.team) AND p.winner = t.team) AS wins
+      FROM t, p GROUP BY t.team)
+SELECT team, played, wins,
+       CASE WHEN played > 0 THEN ((wins * 20000 + played) // (2 * played)) / 100.0 END AS win_pct,
+       CASE WHEN played > 0 THEN (10000 - (wins * 20000 + played) // (2 * played)) / 100.0 END AS loss_pct
+FROM c
+"""
+
+#: Opponents of that team met on both sides.
+OPPONENT_COUNTS_SQL = f"""{_P}, {_TEAM},
+s AS (SELECT p.team_1 AS opponent, 1 AS side FROM p, t WHERE p.team_2 = t.team AND p.team_1 <> t.team
+      UNION ALL
+      SELECT p.team_2 AS opponent, 2 AS side FROM p, t WHERE p.team_1 = t.team AND p.team_2 <> t.team)
+SELECT opponent, COUNT(*) AS played FROM s GROUP BY opponent
+HAVING COUNT(*) FILTER (WHERE side = 1) > 0 AND COUNT(*) FILTER (WHERE side = 2) > 0
+"""
+
+#: The ten busiest grounds.
+TOP_GROUNDS_SQL = f"""{_P}
+SELECT ground, COUNT(*) AS played FROM p GROUP BY ground
+ORDER BY played DESC, ground ASC NULLS LAST LIMIT 10
+"""
+
+#: Team records per ground, pairs seen on both sides only.
+TEAM_GROUND_PERFORMANCE_SQL = f"""{_P},
+s AS (SELECT team_1 AS team, ground, 1 AS side, winner = team_1 AS won FROM p
+      UNION ALL SELECT team_2, ground, 2, winner = team_2 FROM p),
+c AS (SELECT team, ground,
+             COUNT(*) FILTER (WHERE side = 1) AS p1, COUNT(*) FILTER (WHERE side = 1 AND won) AS w1,
+             COUNT(*) FILTER (WHERE side = 2) AS p2, COUNT(*) FILTER (WHERE side = 2 AND won) AS w2
+      FROM s WHERE team IS NOT NULL AND ground IS NOT NULL GROUP BY team, ground)
+SELECT team, ground, p1 + p2 AS played, w1 + w2 AS wins,
+       (((w1 + w2) * 20000 + p1 + p2) // (2 * (p1 + p2))) / 100.0 AS win_pct
+FROM c WHERE p1 > 0 AND p2 > 0
+"""
+
+#: Matches per year, newest first.
+MATCHES_PER_YEAR_SQL = f"{_P} SELECT year, COUNT(*) AS played FROM p GROUP BY year ORDER BY year DESC NULLS LAST"
+
+#: Team records per season.
+TEAM_SEASON_RECORDS_SQL = f"""{_P},
+s AS (SELECT team_1 AS team, year, winner FROM p
+      UNION ALL SELECT team_2, year, winner FROM p WHERE team_2 IS DISTINCT FROM team_1)
+SELECT team, year, COUNT(*) AS played, COUNT(*) FILTER (WHERE winner = team) AS wins,
+       ((COUNT(*) FILTER (WHERE winner = team) * 20000 + COUNT(*)) // (2 * COUNT(*))) / 100.0 AS win_pct
+FROM s WHERE team IS NOT NULL GROUP BY team, year
+"""
+
+#: Head-to-head records of every pair that met.
+HEAD_TO_HEAD_RECORDS_SQL = f"""{_P}
+SELECT least(team_1, team_2) AS team_a, greatest(team_1, team_2) AS team_b, COUNT(*) AS played,
+       COUNT(*) FILTER (WHERE winner = least(team_1, team_2)) AS a_wins,
+       COUNT(*) FILTER (WHERE winner = greatest(team_1, team_2)) AS b_wins
+FROM p WHERE team_1 IS NOT NULL AND team_2 IS NOT NULL AND team_1 <> team_2
+GROUP BY 1, 2
+"""
+
+#: The whole report returns matches per year.
+ODI_MATCH_REPORT_SQL = MATCHES_PER_YEAR_SQL

@@ -239,3 +239,78 @@ def user_rating_activity_from_tables(spark: SparkSession, folder: str) -> DataFr
 
 def genre_avg_ratings_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return _saved(genre_avg_ratings(_movies(spark, folder), _ratings(spark, folder)), spark, "genre_avg_ratings")
+
+
+# -- reference SQL (DuckDB, over views named after the tables) ---------------------------
+
+#: Distinct catalogue movies and distinct raters (NULL counts as a value).
+MOVIE_AND_USER_COUNTS_SQL = """
+SELECT (SELECT COUNT(*) FROM (SELECT DISTINCT movie_id FROM movies)) AS movie_count,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT user_id FROM movie_ratings)) AS user_count
+"""
+
+#: Mean rating per rated movie.
+MOVIE_AVG_RATINGS_SQL = "SELECT movie_id, AVG(rating) AS avg_rating FROM movie_ratings GROUP BY movie_id"
+
+#: Ten best means, limited before titles are attached.
+TOP_RATED_MOVIES_SQL = """
+WITH a AS (SELECT movie_id, AVG(rating) AS avg_rating FROM movie_ratings GROUP BY movie_id
+           ORDER BY avg_rating DESC NULLS LAST, movie_id LIMIT 10)
+SELECT m.title, a.avg_rating FROM a JOIN movies m ON a.movie_id = m.movie_id
+ORDER BY a.avg_rating DESC NULLS LAST, a.movie_id
+"""
+
+#: Rating sum and count per user.
+USER_RATING_ACTIVITY_SQL = """
+SELECT user_id, SUM(rating) AS rating_sum, COUNT(*) AS rating_count FROM movie_ratings
+GROUP BY user_id ORDER BY rating_sum DESC NULLS LAST, user_id
+"""
+
+#: Mean rating per genre token.
+GENRE_AVG_RATINGS_SQL = """
+SELECT g.genre, AVG(r.rating) AS avg_rating
+FROM movie_ratings r
+JOIN (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies WHERE genres IS NOT NULL) g
+  ON r.movie_id = g.movie_id
+GROUP BY g.genre
+"""
+
+#: Movie and genre token pairs with positions.
+MOVIE_GENRE_PAIRS_SQL = """
+SELECT movie_id, title, CAST(generate_subscripts(string_split(genres, '|'), 1) AS INTEGER) AS position,
+       unnest(string_split(genres, '|')) AS genre
+FROM movies WHERE genres IS NOT NULL
+"""
+
+#: Ten best catalogue movies with at least fifty ratings.
+TOP_RATED_MOVIES_MIN_VOTES_SQL = """
+SELECT m.movie_id, m.title, COUNT(*) AS rating_count, AVG(r.rating) AS avg_rating
+FROM movie_ratings r JOIN movies m ON r.movie_id = m.movie_id
+GROUP BY m.movie_id, m.title HAVING COUNT(*) >= 50
+ORDER BY avg_rating DESC NULLS LAST, rating_count DESC, m.movie_id LIMIT 10
+"""
+
+#: Each user's latest rating of each movie.
+LATEST_MOVIE_RATINGS_SQL = """
+SELECT user_id, movie_id, rating, rated_at FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) AS rn
+  FROM movie_ratings) WHERE rn = 1
+"""
+
+#: Ratings, raters and mean per UTC year.
+RATINGS_PER_YEAR_SQL = """
+SELECT CAST(year(make_timestamp(rated_at * 1000000)) AS INTEGER) AS year, COUNT(*) AS rating_count,
+       COUNT(DISTINCT user_id) AS user_count, AVG(rating) AS avg_rating
+FROM movie_ratings GROUP BY 1
+"""
+
+#: Summary statistics of each ratings column.
+DESCRIBE_MOVIE_RATINGS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, COUNT({c}) AS count, AVG(CAST({c} AS DOUBLE)) AS mean,
+       STDDEV_SAMP(CAST({c} AS DOUBLE)) AS stddev, CAST(MIN({c}) AS DOUBLE) AS min,
+       CAST(MAX({c}) AS DOUBLE) AS max FROM movie_ratings"""
+    for c in ("user_id", "movie_id", "rating", "rated_at")
+)
+
+#: The whole report returns the distinct counts.
+MOVIE_RATINGS_REPORT_SQL = MOVIE_AND_USER_COUNTS_SQL

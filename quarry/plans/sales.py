@@ -148,3 +148,43 @@ def monthly_product_revenue_from_tables(spark: SparkSession, folder: str) -> Dat
 
 def product_pair_counts_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return product_pair_counts(_lines(spark, folder))
+
+
+# -- reference SQL (DuckDB, over views named after the tables) ---------------------------
+
+#: Revenue ranking with exact decimal arithmetic.
+TOP_PRODUCTS_BY_REVENUE_SQL = """
+SELECT product, CAST(ROUND(SUM(quantity * CAST(price AS DECIMAL(28,10))), 2) AS DOUBLE) AS total_revenue
+FROM order_lines GROUP BY product
+ORDER BY total_revenue DESC NULLS LAST, product ASC NULLS LAST LIMIT 10
+"""
+
+#: Per-order total, smallest and largest line amount.
+ORDER_AMOUNT_STATS_SQL = """
+SELECT order_number,
+       CAST(ROUND(SUM(quantity * CAST(price AS DECIMAL(28,10))), 2) AS DOUBLE) AS total_amount,
+       CAST(ROUND(MIN(quantity * CAST(price AS DECIMAL(28,10))), 2) AS DOUBLE) AS min_line_amount,
+       CAST(ROUND(MAX(quantity * CAST(price AS DECIMAL(28,10))), 2) AS DOUBLE) AS max_line_amount
+FROM order_lines WHERE order_number IS NOT NULL GROUP BY order_number
+"""
+
+#: Units and revenue per calendar month and product.
+MONTHLY_PRODUCT_REVENUE_SQL = """
+SELECT strftime(try_strptime(order_date, '%m/%d/%y %H:%M'), '%Y-%m') AS month, product,
+       CAST(SUM(quantity) AS BIGINT) AS units,
+       CAST(ROUND(SUM(quantity * CAST(price AS DECIMAL(28,10))), 2) AS DOUBLE) AS revenue
+FROM order_lines
+WHERE product IS NOT NULL AND quantity IS NOT NULL AND price IS NOT NULL
+  AND try_strptime(order_date, '%m/%d/%y %H:%M') IS NOT NULL
+GROUP BY 1, 2
+"""
+
+#: Orders holding each pair of different products.
+PRODUCT_PAIR_COUNTS_SQL = """
+WITH items AS (
+  SELECT DISTINCT order_number, product FROM order_lines
+  WHERE order_number IS NOT NULL AND product IS NOT NULL)
+SELECT a.product AS product_a, b.product AS product_b, COUNT(*) AS orders
+FROM items a JOIN items b ON a.order_number = b.order_number AND a.product < b.product
+GROUP BY 1, 2
+"""

@@ -256,3 +256,87 @@ def top_state_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Top state stored as an ORC table in the scratch database."""
     df = top_state(_orders(spark, folder), _customers(spark, folder))
     return save_as_orc_table(df, scratch_table_name(spark, "top_state"))
+
+
+# -- reference SQL (DuckDB, over views named after the tables) ---------------------------
+
+
+def _ts_sql(col: str) -> str:
+    """Text time as a UTC timestamp: space or ISO 'T' form with optional 'Z', or a date."""
+    return (
+        f"COALESCE(try_strptime({col}, '%Y-%m-%d %H:%M:%S'), try_strptime({col}, '%Y-%m-%dT%H:%M:%SZ'), "
+        f"try_strptime({col}, '%Y-%m-%dT%H:%M:%S'), CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+        f"THEN try_strptime({col}, '%Y-%m-%d') END)"
+    )
+
+
+_LATENCY_SQL = f"""
+SELECT order_id, {_ts_sql('approved_at')} AS approved_at, {_ts_sql('purchased_at')} AS purchased_at,
+       CAST(epoch({_ts_sql('approved_at')}) AS BIGINT) - CAST(epoch({_ts_sql('purchased_at')}) AS BIGINT)
+         AS latency_seconds
+FROM shop_orders
+"""
+
+#: Orders, and distinct people (NULL counts as a value).
+ORDER_AND_CUSTOMER_COUNTS_SQL = """
+SELECT (SELECT COUNT(*) FROM shop_orders) AS order_count,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT customer_unique_id FROM shop_customers)) AS customer_count
+"""
+
+#: Orders per status text.
+ORDER_STATUS_DISTRIBUTION_SQL = (
+    "SELECT order_status, COUNT(order_id) AS order_count FROM shop_orders GROUP BY order_status"
+)
+
+#: Purchase-to-approval latency per order.
+APPROVAL_LATENCY_SQL = _LATENCY_SQL
+
+#: Mean latency truncated to whole seconds (the readable text is checked in tests).
+AVG_APPROVAL_LATENCY_SQL = f"""
+SELECT COUNT(latency_seconds) AS order_count,
+       CAST(trunc(SUM(CAST(latency_seconds AS HUGEINT)) / COUNT(latency_seconds)) AS BIGINT) AS avg_seconds
+FROM ({_LATENCY_SQL})
+"""
+
+#: Ten cities with most orders.
+TOP_CITIES_SQL = """
+SELECT c.customer_city, COUNT(o.order_id) AS order_count
+FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id
+GROUP BY c.customer_city ORDER BY order_count DESC, c.customer_city ASC NULLS LAST LIMIT 10
+"""
+
+#: The state with most orders.
+TOP_STATE_SQL = """
+SELECT c.customer_state, COUNT(o.order_id) AS order_count
+FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id
+GROUP BY c.customer_state ORDER BY order_count DESC, c.customer_state ASC NULLS LAST LIMIT 1
+"""
+
+#: Orders, approved orders and mean latency per state.
+STATE_APPROVAL_LATENCY_SQL = f"""
+SELECT c.customer_state, COUNT(*) AS order_count, COUNT(l.latency_seconds) AS approved_count,
+       AVG(l.latency_seconds) AS avg_latency_seconds
+FROM ({_LATENCY_SQL}) l JOIN shop_orders o ON l.order_id = o.order_id
+JOIN shop_customers c ON o.customer_id = c.customer_id
+GROUP BY c.customer_state
+"""
+
+#: Deliveries, mean delivery days and late deliveries per state.
+DELIVERY_TIME_BY_STATE_SQL = f"""
+WITH d AS (
+  SELECT c.customer_state, {_ts_sql('o.purchased_at')} AS p, {_ts_sql('o.delivered_customer_at')} AS d,
+         {_ts_sql('o.estimated_delivery_at')} AS e
+  FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id)
+SELECT customer_state, COUNT(*) AS delivered_count,
+       AVG((CAST(epoch(d) AS BIGINT) - CAST(epoch(p) AS BIGINT)) / 86400.0) AS avg_delivery_days,
+       COUNT(*) FILTER (WHERE d > e) AS late_count
+FROM d WHERE p IS NOT NULL AND d IS NOT NULL GROUP BY customer_state
+"""
+
+#: People with two or more orders.
+REPEAT_CUSTOMERS_SQL = f"""
+SELECT c.customer_unique_id, COUNT(DISTINCT o.order_id) AS order_count,
+       MIN({_ts_sql('o.purchased_at')}) AS first_purchase, MAX({_ts_sql('o.purchased_at')}) AS last_purchase
+FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id
+GROUP BY c.customer_unique_id HAVING COUNT(DISTINCT o.order_id) >= 2
+"""

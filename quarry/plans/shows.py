@@ -206,6 +206,52 @@ def show_rankings_report_from_clean(spark: SparkSession, clean: CatalogTable | J
     return show_rankings_job(spark, clean, scratch_path(spark, "show-rankings"))
 
 
+# -- reference SQL (DuckDB, over views named after the tables) ---------------------------
+
+_DECIMAL = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'"
+
+#: Clean shows: both scores parsed, no IMDb score dropped, columns conformed.
+CLEAN_SHOWS_SQL = f"""
+SELECT TRY_CAST(rowid AS INTEGER) AS rowid, TRY_CAST(id AS INTEGER) AS id, title,
+       TRY_CAST(year AS INTEGER) AS year, age, i AS imdb, TRY_CAST(trunc(r) AS INTEGER) AS rottentomatoes,
+       isnetflix <> 0 AS isnetflix, ishulu <> 0 AS ishulu, isprimevideo <> 0 AS isprimevideo
+FROM (SELECT *,
+        CASE WHEN regexp_full_match(trim(regexp_replace(imdb, '/10$', '')), {_DECIMAL})
+             THEN TRY_CAST(trim(regexp_replace(imdb, '/10$', '')) AS DOUBLE) END AS i,
+        CASE WHEN regexp_full_match(trim(regexp_replace(rottentomatoes, '/100$', '')), {_DECIMAL})
+             THEN TRY_CAST(trim(regexp_replace(rottentomatoes, '/100$', '')) AS DOUBLE) END AS r
+      FROM show_staging)
+WHERE i IS NOT NULL
+"""
+
+_C = f"WITH s AS ({CLEAN_SHOWS_SQL})"
+
+#: Clean shows with a title per year.
+SHOWS_PER_YEAR_SQL = f"{_C} SELECT year, COUNT(title) AS show_count FROM s GROUP BY year"
+
+#: All clean shows by IMDb score.
+TOP_SHOWS_SQL = f"{_C} SELECT title, imdb, year, age FROM s ORDER BY imdb DESC"
+
+#: Shows on and off Netflix.
+PLATFORM_COUNTS_SQL = f"{_C} SELECT isnetflix AS on_platform, COUNT(title) AS show_count FROM s GROUP BY isnetflix"
+
+#: Netflix shows by IMDb score.
+TOP_SHOWS_ON_PLATFORM_SQL = f"{_C} SELECT title, imdb, year FROM s WHERE isnetflix ORDER BY imdb DESC"
+
+#: Shows on all three platforms by IMDb score.
+TOP_SHOWS_ON_ALL_PLATFORMS_SQL = (
+    f"{_C} SELECT title, imdb, year FROM s WHERE isnetflix AND ishulu AND isprimevideo ORDER BY imdb DESC"
+)
+
+#: Shows per combination of platform flags.
+PLATFORM_OVERLAP_COUNTS_SQL = (
+    f"{_C} SELECT isnetflix, ishulu, isprimevideo, COUNT(*) AS show_count FROM s GROUP BY ALL"
+)
+
+#: The whole ranking job returns shows per year.
+SHOW_RANKINGS_REPORT_SQL = SHOWS_PER_YEAR_SQL
+
+
 # -- command line ------------------------------------------------------------------------
 
 
