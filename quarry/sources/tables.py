@@ -131,6 +131,9 @@ def read_table(spark: SparkSession, ref: CatalogTable | JdbcTable | str) -> Data
     if isinstance(ref, JdbcTable):
         return read_jdbc(spark, ref)
     name = ref.name if isinstance(ref, CatalogTable) else ref
+    # Another session (a stream's micro-batch runs in a clone) may have written the table
+    # since this session last listed its files.
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
