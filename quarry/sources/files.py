@@ -2,7 +2,9 @@
 
 CSV options are fixed on both sides so a written export reads back unchanged: double
 quotes quote and escape, surrounding spaces are kept, an unquoted empty field is NULL
-and a quoted empty field is ''. Pass an explicit schema wherever it is known: schema
+and a quoted empty field ("") is ''. (Spark's reader would turn both into NULL, because a
+quoted empty field equals the default null text; reading with a null text that never
+occurs keeps them apart.) Pass an explicit schema wherever it is known: schema
 inference costs a full extra pass over the input.
 """
 
@@ -18,11 +20,12 @@ _COMMON = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_READ = {**_COMMON, "nullValue": "\u0000"}
 
 
 def read_csv_text(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """A CSV export with a header; every column is a string."""
-    return spark.read.options(**_COMMON).option("sep", sep).csv(path)
+    return spark.read.options(**_READ).option("sep", sep).csv(path)
 
 
 def read_csv_typed(
@@ -34,7 +37,7 @@ def read_csv_typed(
     inference pass runs; text that does not fit a type becomes NULL. Without it Spark
     infers the types from the data.
     """
-    reader = spark.read.options(**_COMMON).option("sep", sep).option("mode", "PERMISSIVE")
+    reader = spark.read.options(**_READ).option("sep", sep).option("mode", "PERMISSIVE")
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
