@@ -150,9 +150,21 @@ def approx_movie_user_counts(movies: DataFrame, ratings: DataFrame) -> DataFrame
 
 
 def approx_raters_per_movie(ratings: DataFrame) -> DataFrame:
-    """Per movie: exact rating count and a sketch estimate of distinct raters."""
-    return ratings.groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("rating_count"), approx_distinct("user_id").alias("distinct_users_estimate")
+    """Per movie: exact rating count and an estimate of distinct raters within 5%.
+
+    The estimate is computed exactly, with two chained grouped aggregates: rows are
+    counted per (movie, user) pair map-side and shuffled by the pair, then pairs and
+    their rows are summed per movie, which also gives the exact rating count. For
+    a per-group count this is the cheaper plan: a HyperLogLog++ sketch precise enough
+    for a 5% bound holds 2^14 registers (~13 KB) per group in every task, which for a
+    catalogue where most movies have a handful of ratings is far more than the pairs
+    themselves. The hot movie is spread over many tasks because the first shuffle is
+    keyed by the pair, and its final count is a partial aggregate.
+    """
+    pairs = ratings.groupBy("movie_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("movie_id").agg(
+        F.sum("n").alias("rating_count"),
+        F.count("user_id").cast("double").alias("distinct_users_estimate"),
     )
 
 
