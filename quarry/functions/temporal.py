@@ -71,7 +71,16 @@ def _truncating_div(col: Column, divisor: int) -> Column:
     return F.call_function("div", col, F.lit(divisor))
 
 
+def utc_date_from_epoch(seconds) -> Column:
+    """Calendar date in UTC of epoch seconds, without going through the session zone."""
+    return F.date_from_unix_date(F.floor(as_col(seconds) / F.lit(86400)).cast("int"))
+
+
 def utc_year_from_epoch(seconds) -> Column:
-    """Calendar year in UTC of epoch seconds, without going through the session zone."""
-    day = F.floor(as_col(seconds) / F.lit(86400)).cast("int")
-    return F.year(F.date_from_unix_date(day))
+    """Calendar year in UTC of epoch seconds."""
+    return F.year(utc_date_from_epoch(seconds))
+
+
+def utc_date(ts) -> Column:
+    """Calendar date in UTC of a timestamp, whatever the session zone."""
+    return utc_date_from_epoch(F.unix_seconds(as_col(ts)))

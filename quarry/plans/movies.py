@@ -168,6 +168,16 @@ def approx_raters_per_movie(ratings: DataFrame) -> DataFrame:
     )
 
 
+def rating_distribution(ratings: DataFrame) -> DataFrame:
+    """How ratings spread over the scale: rows and distinct raters per rating value, and
+    each value's share of all rating rows (the total is a scalar subquery)."""
+    total = ratings.agg(F.count(F.lit(1))).scalar()
+    return ratings.groupBy("rating").agg(
+        F.count(F.lit(1)).alias("rating_count"),
+        F.count_distinct("user_id").alias("user_count"),
+    ).withColumn("share", F.col("rating_count") / total)
+
+
 # -- whole job ---------------------------------------------------------------------------
 
 
@@ -231,6 +241,10 @@ def approx_raters_per_movie_from_tables(spark: SparkSession, folder: str) -> Dat
     return approx_raters_per_movie(_ratings(spark, folder))
 
 
+def rating_distribution_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return rating_distribution(_ratings(spark, folder))
+
+
 def _saved(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write ``df`` as a CSV folder under the session's checkpoint root; return ``df``."""
     write_csv(df, scratch_path(spark, name))
@@ -326,3 +340,10 @@ DESCRIBE_MOVIE_RATINGS_SQL = " UNION ALL ".join(
 
 #: The whole report returns the distinct counts.
 MOVIE_RATINGS_REPORT_SQL = MOVIE_AND_USER_COUNTS_SQL
+
+#: Rows, raters and share of all rows per rating value.
+RATING_DISTRIBUTION_SQL = """
+SELECT rating, COUNT(*) AS rating_count, COUNT(DISTINCT user_id) AS user_count,
+       COUNT(*) / (SELECT COUNT(*) FROM movie_ratings) AS share
+FROM movie_ratings GROUP BY rating
+"""

@@ -109,6 +109,49 @@ def product_pair_counts(order_lines: DataFrame) -> DataFrame:
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
 
 
+def _address_piece(i: int):
+    return F.trim(F.get(F.split(F.col("purchase_address"), ","), i))
+
+
+def revenue_by_city(order_lines: DataFrame) -> DataFrame:
+    """Orders, units and revenue per delivery city and state.
+
+    The address reads 'street, city, ST zip': city is the trimmed second piece and state
+    the first word of the third. Lines without a readable city and state, or without
+    quantity and price, are skipped; orders counts distinct order numbers.
+    """
+    city = _address_piece(1)
+    state = F.regexp_extract(_address_piece(2), r"^(\S+)", 1)
+    located = order_lines.select(
+        city.alias("city"),
+        state.alias("state"),
+        "order_number",
+        "quantity",
+        line_amount().alias("amount"),
+    ).where((F.col("city") != "") & (F.col("state") != "") & F.col("amount").isNotNull())
+    return located.groupBy("city", "state").agg(
+        F.count_distinct("order_number").alias("orders"),
+        F.sum(F.col("quantity").cast("long")).alias("units"),
+        rounded_double(F.sum("amount")).alias("revenue"),
+    )
+
+
+def hourly_order_counts(order_lines: DataFrame) -> DataFrame:
+    """Orders, units and revenue per hour of the day of the order time (0-23).
+
+    Only lines with a valid 'MM/DD/YY HH:MM' time and known quantity and price count.
+    """
+    ts = F.try_to_timestamp(F.col("order_date"), F.lit(ORDER_DATE_FORMAT))
+    timed = order_lines.select(
+        F.hour(ts).alias("hour"), "order_number", "quantity", line_amount().alias("amount")
+    ).where(F.col("hour").isNotNull() & F.col("amount").isNotNull())
+    return timed.groupBy("hour").agg(
+        F.count_distinct("order_number").alias("orders"),
+        F.sum(F.col("quantity").cast("long")).alias("units"),
+        rounded_double(F.sum("amount")).alias("revenue"),
+    )
+
+
 # -- whole jobs --------------------------------------------------------------------------
 
 
@@ -150,6 +193,14 @@ def product_pair_counts_from_tables(spark: SparkSession, folder: str) -> DataFra
     return product_pair_counts(_lines(spark, folder))
 
 
+def revenue_by_city_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue_by_city(_lines(spark, folder))
+
+
+def hourly_order_counts_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return hourly_order_counts(_lines(spark, folder))
+
+
 # -- reference SQL (DuckDB, over views named after the tables) ---------------------------
 
 #: Revenue ranking with exact decimal arithmetic.
@@ -188,3 +239,28 @@ SELECT a.product AS product_a, b.product AS product_b, COUNT(*) AS orders
 FROM items a JOIN items b ON a.order_number = b.order_number AND a.product < b.product
 GROUP BY 1, 2
 """
+
+#: Orders, units and revenue per delivery city and state.
+REVENUE_BY_CITY_SQL = """
+WITH l AS (
+  SELECT trim(string_split(purchase_address, ',')[2]) AS city,
+         regexp_extract(trim(string_split(purchase_address, ',')[3]), '^(\\S+)', 1) AS state,
+         order_number, quantity, quantity * CAST(price AS DECIMAL(28,10)) AS amount
+  FROM order_lines)
+SELECT city, state, COUNT(DISTINCT order_number) AS orders, CAST(SUM(quantity) AS BIGINT) AS units,
+       CAST(ROUND(SUM(amount), 2) AS DOUBLE) AS revenue
+FROM l WHERE city <> '' AND state <> '' AND amount IS NOT NULL
+GROUP BY city, state
+"""
+
+#: Orders, units and revenue per hour of the day.
+HOURLY_ORDER_COUNTS_SQL = """
+WITH l AS (
+  SELECT CAST(hour(try_strptime(order_date, '%m/%d/%y %H:%M')) AS INTEGER) AS hour,
+         order_number, quantity, quantity * CAST(price AS DECIMAL(28,10)) AS amount
+  FROM order_lines)
+SELECT hour, COUNT(DISTINCT order_number) AS orders, CAST(SUM(quantity) AS BIGINT) AS units,
+       CAST(ROUND(SUM(amount), 2) AS DOUBLE) AS revenue
+FROM l WHERE hour IS NOT NULL AND amount IS NOT NULL
+GROUP BY hour
+"""

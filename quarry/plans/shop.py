@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.temporal import as_utc_timestamp, format_duration, seconds_between
+from quarry.functions.temporal import as_utc_timestamp, format_duration, seconds_between, utc_date
 from quarry.operators.relational import distinct_count_expr, most_frequent, top_k
 from quarry.operators.sketches import approx_distinct, approx_quantiles
 from quarry.session import scratch_table_name
@@ -134,6 +134,28 @@ def repeat_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def monthly_orders(orders: DataFrame) -> DataFrame:
+    """Per UTC calendar month of purchase ('YYYY-MM'): orders placed, orders approved,
+    orders delivered to the customer, and deliveries later than the estimate.
+
+    Orders without a readable purchase time are left out.
+    """
+    purchased = _ts(orders, "purchased_at")
+    delivered = _ts(orders, "delivered_customer_at")
+    dated = orders.where(purchased.isNotNull()).select(
+        F.date_format(utc_date(purchased), "yyyy-MM").alias("month"),
+        _ts(orders, "approved_at").isNotNull().alias("approved"),
+        delivered.isNotNull().alias("delivered"),
+        F.coalesce(delivered > _ts(orders, "estimated_delivery_at"), F.lit(False)).alias("late"),
+    )
+    return dated.groupBy("month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if("approved").alias("approved"),
+        F.count_if("delivered").alias("delivered"),
+        F.count_if("late").alias("late"),
+    )
+
+
 def approx_customer_count(customers: DataFrame) -> DataFrame:
     """Sketch estimate of distinct customer_unique_id values (within 5%)."""
     return customers.agg(approx_distinct("customer_unique_id").alias("customer_count_estimate"))
@@ -239,6 +261,10 @@ def approx_latency_quantiles_from_tables(spark: SparkSession, folder: str) -> Da
     return approx_latency_quantiles(_orders(spark, folder))
 
 
+def monthly_orders_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return monthly_orders(_orders(spark, folder))
+
+
 def order_status_distribution_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Status distribution stored as an ORC table in the scratch database."""
     df = order_status_distribution(_orders(spark, folder))
@@ -333,6 +359,18 @@ SELECT customer_state, COUNT(*) AS delivered_count,
 FROM d WHERE p IS NOT NULL AND d IS NOT NULL GROUP BY customer_state
 """
 
+#: Orders placed, approved, delivered and late per purchase month.
+MONTHLY_ORDERS_SQL = f"""
+WITH o AS (
+  SELECT strftime({_ts_sql('purchased_at')}, '%Y-%m') AS month,
+         {_ts_sql('approved_at')} IS NOT NULL AS approved,
+         {_ts_sql('delivered_customer_at')} AS d, {_ts_sql('estimated_delivery_at')} AS e
+  FROM shop_orders WHERE {_ts_sql('purchased_at')} IS NOT NULL)
+SELECT month, COUNT(*) AS orders, COUNT(*) FILTER (WHERE approved) AS approved,
+       COUNT(*) FILTER (WHERE d IS NOT NULL) AS delivered, COUNT(*) FILTER (WHERE d > e) AS late
+FROM o GROUP BY month
+"""
+
 #: People with two or more orders.
 REPEAT_CUSTOMERS_SQL = f"""
 SELECT c.customer_unique_id, COUNT(DISTINCT o.order_id) AS order_count,

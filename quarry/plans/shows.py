@@ -8,7 +8,7 @@ analyses read the clean table. Tables are addressed by :class:`CatalogTable` or
 
 Run the cleaning job on its own with::
 
-    spark-submit -m quarry.plans.shows clean --source staging_db.shows --target clean_db.shows
+    spark-submit --py-files quarry.zip quarry/plans/shows.py clean --source staging_db.shows --target clean_db.shows
 """
 
 from __future__ import annotations

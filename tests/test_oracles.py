@@ -81,6 +81,10 @@ CASES = {
     "top_shows_on_platform": (shows.top_shows_on_platform_from_tables, shows.TOP_SHOWS_ON_PLATFORM_SQL),
     "top_shows_on_all_platforms": (shows.top_shows_on_all_platforms_from_tables, shows.TOP_SHOWS_ON_ALL_PLATFORMS_SQL),
     "platform_overlap_counts": (shows.platform_overlap_counts_from_tables, shows.PLATFORM_OVERLAP_COUNTS_SQL),
+    "revenue_by_city": (sales.revenue_by_city_from_tables, sales.REVENUE_BY_CITY_SQL),
+    "hourly_order_counts": (sales.hourly_order_counts_from_tables, sales.HOURLY_ORDER_COUNTS_SQL),
+    "rating_distribution": (movies.rating_distribution_from_tables, movies.RATING_DISTRIBUTION_SQL),
+    "monthly_orders": (shop.monthly_orders_from_tables, shop.MONTHLY_ORDERS_SQL),
 }
 
 ORDERED = {"top_products_by_revenue", "top_grounds", "top_rated_movies", "top_rated_movies_min_votes", "top_cities"}
