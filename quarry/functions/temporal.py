@@ -8,8 +8,8 @@ from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
 
 from quarry.functions._util import as_col
 
-_ISO = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})Z?$"
-_DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})Z?\z"
+_DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def utc_timestamp_from_text(col) -> Column:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from quarry.functions._util import as_col
 
 #: A plain base-10 integer: optional sign, then ASCII digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 #: A plain decimal number: optional sign, digits with an optional fraction, no exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def strip_space(col) -> Column:
@@ -63,7 +63,7 @@ def year_from_text(col, sep: str = ",", piece: int = 2) -> Column:
 
 def strip_suffix(col, suffix: str) -> Column:
     """Remove ``suffix`` only where it ends the text."""
-    return F.regexp_replace(as_col(col), re.escape(suffix) + "$", "")
+    return F.regexp_replace(as_col(col), re.escape(suffix) + r"\z", "")
 
 
 def parse_score(col, suffix: str) -> Column:

@@ -56,14 +56,24 @@ def movie_avg_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("movie_id").agg(F.avg("rating").alias("avg_rating"))
 
 
+def averages_from_totals(totals: DataFrame) -> DataFrame:
+    """Per-movie means from :func:`movie_rating_totals`."""
+    return totals.select("movie_id", F.try_divide(F.col("rating_sum"), F.col("rated")).alias("avg_rating"))
+
+
 def top_rated_movies(movies: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
     """Titles of the ``k`` movies with the highest mean rating, no minimum vote count.
 
     The ranking (mean descending, NULL last, then movie_id) is cut to ``k`` before titles
     are attached, so ranked ids missing from the catalogue leave fewer than ``k`` rows.
     """
+    return top_rated_from_averages(movies, movie_avg_ratings(ratings), k)
+
+
+def top_rated_from_averages(movies: DataFrame, averages: DataFrame, k: int = 10) -> DataFrame:
+    """:func:`top_rated_movies` over per-movie means already computed."""
     order = [F.col("avg_rating").desc_nulls_last(), F.col("movie_id").asc()]
-    ranked = top_k_lookup(movie_avg_ratings(ratings), order, k, movies.select("movie_id", "title"), "movie_id")
+    ranked = top_k_lookup(averages, order, k, movies.select("movie_id", "title"), "movie_id")
     return ranked.orderBy(*order).select("title", "avg_rating")
 
 
@@ -83,7 +93,11 @@ def genre_avg_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     (sum of rating sums) / (sum of counts) over the movies carrying the token, which equals
     averaging the exploded individual ratings.
     """
-    totals = movie_rating_totals(ratings)
+    return genre_avg_from_totals(movies, movie_rating_totals(ratings))
+
+
+def genre_avg_from_totals(movies: DataFrame, totals: DataFrame) -> DataFrame:
+    """:func:`genre_avg_ratings` over per-movie totals already computed."""
     tokens = movies.select("movie_id", F.explode(split_tokens("genres", "|")).alias("genre"))
     return (
         totals.join(tokens, on="movie_id", how="inner")
@@ -187,14 +201,27 @@ def movie_report_job(spark: SparkSession, movies_path: str, ratings_path: str, o
     Writes movie means, the top ten, rater activity and genre means as four CSV folders
     with a header under ``output_dir`` (failing if a folder exists) and returns the
     distinct movie and rater counts.
+
+    The exports are parsed once into Parquet under ``output_dir/_work`` (hidden from
+    readers of the output folder), and the per-movie totals are written there too, so
+    the four outputs read a columnar copy and a small aggregate instead of re-parsing
+    the CSV, and a lost executor never sends a stage back to the raw export.
     """
     out = output_dir.rstrip("/")
-    movies = read_csv_typed(spark, movies_path, MOVIES_SCHEMA, sep=",")
-    ratings = read_csv_typed(spark, ratings_path, MOVIE_RATINGS_SCHEMA, sep=",")
-    write_csv(movie_avg_ratings(ratings), f"{out}/movie_avg_ratings")
-    write_csv(top_rated_movies(movies, ratings), f"{out}/top_rated_movies")
+    work = f"{out}/_work"
+    read_csv_typed(spark, movies_path, MOVIES_SCHEMA, sep=",").write.mode("errorifexists").parquet(f"{work}/movies")
+    read_csv_typed(spark, ratings_path, MOVIE_RATINGS_SCHEMA, sep=",").write.mode("errorifexists").parquet(
+        f"{work}/ratings"
+    )
+    movies = spark.read.parquet(f"{work}/movies")
+    ratings = spark.read.parquet(f"{work}/ratings")
+    movie_rating_totals(ratings).write.mode("errorifexists").parquet(f"{work}/movie_totals")
+    totals = spark.read.parquet(f"{work}/movie_totals")
+    averages = averages_from_totals(totals)
+    write_csv(averages, f"{out}/movie_avg_ratings")
+    write_csv(top_rated_from_averages(movies, averages), f"{out}/top_rated_movies")
     write_csv(user_rating_activity(ratings), f"{out}/user_rating_activity")
-    write_csv(genre_avg_ratings(movies, ratings), f"{out}/genre_avg_ratings")
+    write_csv(genre_avg_from_totals(movies, totals), f"{out}/genre_avg_ratings")
     return movie_and_user_counts(movies, ratings)
 
 

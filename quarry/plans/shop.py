@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quarry.functions.temporal import as_utc_timestamp, format_duration, seconds_between, utc_date
 from quarry.operators.relational import distinct_count_expr, most_frequent, top_k
 from quarry.operators.sketches import approx_distinct, approx_quantiles
-from quarry.session import scratch_table_name
+from quarry.session import scratch_path, scratch_table_name
 from quarry.sources.files import read_csv_typed, read_parquet_table
 from quarry.sources.tables import write_table
 
@@ -187,16 +187,27 @@ class ShopReport:
 
 
 def shop_report_job(
-    spark: SparkSession, orders_path: str, customers_path: str, database: str, suffix: str = ""
+    spark: SparkSession,
+    orders_path: str,
+    customers_path: str,
+    database: str,
+    suffix: str = "",
+    work_dir: str | None = None,
 ) -> ShopReport:
     """Whole marketplace job over the two comma-separated exports (types inferred).
 
     Stores the status distribution, the top cities and the top state as ORC tables in
     ``database`` (overwritten) and returns one row: order and customer counts, and the
     mean approval latency in seconds and as text.
+
+    The exports are parsed once into Parquet under ``work_dir`` (by default a fresh
+    folder under the checkpoint root); every output then reads that columnar copy.
     """
-    orders = read_csv_typed(spark, orders_path, None, sep=",")
-    customers = read_csv_typed(spark, customers_path, None, sep=",")
+    work = (work_dir or scratch_path(spark, "shop-report")).rstrip("/")
+    read_csv_typed(spark, orders_path, None, sep=",").write.mode("errorifexists").parquet(f"{work}/orders")
+    read_csv_typed(spark, customers_path, None, sep=",").write.mode("errorifexists").parquet(f"{work}/customers")
+    orders = spark.read.parquet(f"{work}/orders")
+    customers = spark.read.parquet(f"{work}/customers")
     names = {k: f"{database}.{k}{suffix}" for k in ("order_status_distribution", "top_cities", "top_state")}
     write_table(order_status_distribution(orders), names["order_status_distribution"], format="orc")
     write_table(top_cities(orders, customers), names["top_cities"], format="orc")
