@@ -28,16 +28,17 @@ def build_session(app_name: str = "quarry", conf: dict | None = None) -> SparkSe
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). The library
-    never invents a machine-local folder: on a cluster every executor must see it.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When neither is
+    set, falls back to a ``_quarry_checkpoints`` folder under the session's warehouse
+    directory, which is shared storage wherever catalog tables are. The library never
+    invents a machine-local temporary folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_quarry_checkpoints"
     return root.rstrip("/")
 
 

@@ -119,6 +119,28 @@ def test_parse_show_lines_handles_quotes_blank_and_header(spark):
     assert list(short) == KEYS and short["IMDb"] == "" and messages[1].key is None
 
 
+def test_drop_folder_gives_the_same_messages_as_the_lines(spark, scratch, tmp_path):
+    lines = read_parquet_table(spark, data_dir("odd"), "show_lines")
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    files = {}
+    for r in lines.collect():
+        files.setdefault(r.file, []).append((r.line_no, r.line))
+    for i, (name, rows) in enumerate(sorted(files.items())):
+        (drop / f"part-{i}.csv").write_text("\n".join(text for _, text in sorted(rows)) + "\n", encoding="utf-8")
+    topic = FileTopic(path=f"{scratch}/drop-topic", name="shows")
+    for _ in range(2):  # the restart finds no new file and adds nothing
+        show_streams.publish_show_drop(spark, str(drop), topic, f"{scratch}/ckpt-drop", max_files_per_trigger=1).awaitTermination()
+    got = sorted(json.dumps(json.loads(r.value), sort_keys=True) for r in read_topic(spark, topic).collect())
+    want = sorted(json.dumps(json.loads(r.value), sort_keys=True) for r in show_streams.show_lines_to_messages(lines).collect())
+    assert got == want
+
+
+def test_one_trailing_carriage_return_is_removed(spark):
+    lines = spark.createDataFrame([("f", 2, "1,2,T,2000,7+,8/10,1/100,1,0,1\r\r")], "file string, line_no long, line string")
+    assert show_streams.parse_show_lines(lines).first().isprimevideo == "1\r"
+
+
 def test_topic_publish_and_resume(spark, scratch):
     topic = FileTopic(path=f"{scratch}/topic", name="lines")
     lines = spark.createDataFrame([(f"line {i}",) for i in range(20)] + [("  padded\r",), ("line 1",)], "value string")
