@@ -31,7 +31,8 @@ def as_utc_timestamp(col, data_type=None) -> Column:
     if isinstance(data_type, TimestampType):
         return c
     if isinstance(data_type, TimestampNTZType):
-        return F.to_utc_timestamp(c.cast("timestamp"), F.current_timezone())
+        # A wall-clock time read as UTC: move it to the session's wall clock, then cast.
+        return F.convert_timezone(F.lit("UTC"), F.current_timezone(), c).cast("timestamp")
     if data_type is None or isinstance(data_type, StringType):
         return utc_timestamp_from_text(c)
     return utc_timestamp_from_text(c.cast("string"))
