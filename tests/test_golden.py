@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import Row
 
 from quarry.plans import books, matches, movies, sales, shop, shows
 
