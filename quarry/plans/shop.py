@@ -62,12 +62,16 @@ def approval_latency(orders: DataFrame) -> DataFrame:
     )
 
 
-def latency_summary(latency: Column) -> list[Column]:
-    """order_count, avg_seconds (exact mean truncated toward zero) and readable text."""
+def latency_mean_seconds(latency: Column) -> Column:
+    """Mean of the non-NULL latencies, truncated toward zero; the sum is an exact decimal."""
     n = F.count(latency)
     total = F.sum(latency.cast("decimal(38,0)"))
-    avg_seconds = F.when(n > 0, F.call_function("div", total, n)).cast("long")
-    return [n.alias("order_count"), avg_seconds.alias("avg_seconds")]
+    return F.when(n > 0, F.call_function("div", total, n)).cast("long")
+
+
+def latency_summary(latency: Column) -> list[Column]:
+    """order_count (orders with a known latency) and avg_seconds."""
+    return [F.count(latency).alias("order_count"), latency_mean_seconds(latency).alias("avg_seconds")]
 
 
 def avg_approval_latency(orders: DataFrame) -> DataFrame:
@@ -208,18 +212,24 @@ def shop_report_job(
     read_csv_typed(spark, customers_path, None, sep=",").write.mode("errorifexists").parquet(f"{work}/customers")
     orders = spark.read.parquet(f"{work}/orders")
     customers = spark.read.parquet(f"{work}/customers")
+    # One join serves both geographic outputs: orders per (city, state), kept as a table.
+    with_customers(orders, customers).groupBy("customer_city", "customer_state").agg(
+        F.count("order_id").alias("order_count")
+    ).write.mode("errorifexists").parquet(f"{work}/place_counts")
+    places = spark.read.parquet(f"{work}/place_counts")
     names = {k: f"{database}.{k}{suffix}" for k in ("order_status_distribution", "top_cities", "top_state")}
     write_table(order_status_distribution(orders), names["order_status_distribution"], format="orc")
-    write_table(top_cities(orders, customers), names["top_cities"], format="orc")
-    write_table(top_state(orders, customers), names["top_state"], format="orc")
-    counts = order_and_customer_counts(orders, customers)
-    latency = avg_approval_latency(orders)
-    summary = counts.select(
-        "order_count",
-        "customer_count",
-        latency.select("avg_seconds").scalar().alias("avg_seconds"),
-        latency.select("readable").scalar().alias("readable"),
-    )
+    city_counts = places.groupBy("customer_city").agg(F.sum("order_count").alias("order_count"))
+    write_table(top_k(city_counts, [F.col("order_count").desc(), F.col("customer_city").asc_nulls_last()], 10),
+                names["top_cities"], format="orc")
+    state_counts = places.groupBy("customer_state").agg(F.sum("order_count").alias("order_count"))
+    write_table(top_k(state_counts, [F.col("order_count").desc(), F.col("customer_state").asc_nulls_last()], 1),
+                names["top_state"], format="orc")
+    people = customers.agg(F.coalesce(distinct_count_expr("customer_unique_id"), F.lit(0)).cast("long")).scalar()
+    latency = seconds_between(_ts(orders, "purchased_at"), _ts(orders, "approved_at"))
+    summary = orders.agg(
+        F.count(F.lit(1)).alias("order_count"), latency_mean_seconds(latency).alias("avg_seconds")
+    ).select("order_count", people.alias("customer_count"), "avg_seconds", format_duration("avg_seconds").alias("readable"))
     return ShopReport(summary, names["order_status_distribution"], names["top_cities"], names["top_state"])
 
 

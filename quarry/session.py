@@ -9,9 +9,20 @@ from pyspark.sql import SparkSession
 #: Settings a job session should carry. Timestamps are parsed as explicit UTC
 #: instants by the library, so the zone only affects how results are displayed.
 RECOMMENDED_CONF = {
+    # Re-plan from runtime sizes: coalesce small shuffle partitions, split skewed join
+    # partitions (a hot user, customer or order), and turn joins into broadcasts only
+    # when a side is measured under the threshold.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Start shuffles wide and let AQE coalesce them, so no partition outgrows memory.
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Stream state (first record per show id, running per-movie totals) never expires;
+    # RocksDB keeps it off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -99,7 +99,13 @@ def test_shop_report_inferred_types(spark, scratch):
     direct_latency = shop.avg_approval_latency_from_tables(spark, folder).first()
     assert (row.order_count, row.customer_count) == (direct_counts.order_count, direct_counts.customer_count)
     assert (row.avg_seconds, row.readable) == (direct_latency.avg_seconds, direct_latency.readable)
-    assert spark.table(report.state_table).count() == 1
+    orders, customers = (read_parquet_table(spark, folder, n) for n in ("shop_orders", "shop_customers"))
+    for table, direct in (
+        (report.cities_table, shop.top_cities(orders, customers)),
+        (report.state_table, shop.top_state(orders, customers)),
+        (report.status_table, shop.order_status_distribution(orders)),
+    ):
+        assert sorted(map(tuple, spark.table(table).collect()), key=str) == sorted(map(tuple, direct.collect()), key=str)
 
 
 def test_clean_job_keeps_definition(spark, scratch):
