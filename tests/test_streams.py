@@ -215,3 +215,48 @@ def test_subscribe_schema(spark):
 def test_stream_table_reads_files(spark):
     df = stream_parquet_table(spark, data_dir("odd"), "show_lines", show_streams.SHOW_LINES_SCHEMA)
     assert df.isStreaming
+
+
+def test_running_averages_resume_across_files(spark, scratch):
+    from quarry.plans.movies import MOVIE_RATINGS_SCHEMA
+    from quarry.streaming import ratings as rating_streams
+
+    ratings = read_parquet_table(spark, data_dir("odd"), "movie_ratings")
+    parts = ratings.randomSplit([1.0, 1.0, 1.0], seed=7)
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    parts[0].write.parquet(f"{src}/a")
+    stream = (
+        spark.readStream.schema(MOVIE_RATINGS_SCHEMA)
+        .option("maxFilesPerTrigger", 1)
+        .option("recursiveFileLookup", "true")
+        .parquet(src)
+    )
+    rating_streams.stream_movie_avg_ratings(stream, out, ckpt).awaitTermination()
+    parts[1].write.mode("append").parquet(f"{src}/b")
+    parts[2].write.mode("append").parquet(f"{src}/c")
+    for _ in range(2):  # resume, then a restart with nothing new
+        rating_streams.stream_movie_avg_ratings(stream, out, ckpt).awaitTermination()
+    got = rating_streams.read_running_movie_averages(spark, out)
+    want = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("a"))
+    bad = got.join(want, "movie_id", "full").where("n is null or rating_count is null or rating_count != n or abs(avg_rating - a) > 1e-9")
+    assert bad.count() == 0 and got.count() == want.count()
+
+
+def test_dedupe_does_not_depend_on_batching(spark, scratch):
+    messages = read_parquet_table(spark, data_dir("odd"), "show_messages")
+    topic = FileTopic(path=f"{scratch}/topic", name="shows")
+    partitions = sorted(r.partition for r in messages.select("partition").distinct().collect())
+    for p in reversed(partitions):  # higher partitions arrive first, one file per batch
+        messages.where(F.col("partition") == p).coalesce(1).write.parquet(f"{topic.path}/p{p}")
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    valid = show_streams.decode_show_messages(messages).where("status = 'valid'")
+    decoded_stream = show_streams.decode_show_messages(subscribe(spark, topic, max_files_per_trigger=1))
+    firsts = show_streams.first_per_show(decoded_stream.where("status = 'valid'"))
+    writer = firsts.writeStream.outputMode("update").foreachBatch(
+        lambda b, i: b.write.mode("overwrite").parquet(f"{out}/batch={i}")
+    ).option("checkpointLocation", ckpt).trigger(availableNow=True)
+    writer.start().awaitTermination()
+    assert spark.read.parquet(out).select("batch").distinct().count() > 1
+    got = show_streams.read_show_dedupe(spark, out)
+    want = show_streams.first_per_show(valid).select(got.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
