@@ -12,7 +12,7 @@ from helpers import data_dir
 from quarry.plans import profiles, shows
 from quarry.sources.files import read_parquet_table, stream_parquet_table
 from quarry.sources.tables import CatalogTable
-from quarry.streaming import pipelines
+from quarry.streaming import runs
 from quarry.streaming import shows as show_streams
 from quarry.streaming.topic import FileTopic
 
@@ -44,7 +44,7 @@ def test_parse_show_lines(spark, scale):
     want = sorted(
         (r.file, r.line_no, *[(f[i] if i < len(f) else None) for i in range(10)]) for r, f in _data_lines(lines.collect())
     )
-    got = sorted(tuple(r) for r in pipelines.parse_show_lines_from_tables(spark, data_dir(scale)).collect())
+    got = sorted(tuple(r) for r in runs.parse_show_lines_from_tables(spark, data_dir(scale)).collect())
     assert got == want
 
 
@@ -55,7 +55,7 @@ def test_show_csv_publish(spark, scale):
         json.dumps({k: (f[i] if i < len(f) else "") for i, k in enumerate(KEYS)}, sort_keys=True)
         for _, f in _data_lines(lines.collect())
     )
-    published = pipelines.show_csv_publish_from_tables(spark, data_dir(scale)).collect()
+    published = runs.show_csv_publish_from_tables(spark, data_dir(scale)).collect()
     assert all(r.key is None for r in published)
     assert all(list(json.loads(r.value)) == KEYS for r in published)
     assert sorted(json.dumps(json.loads(r.value), sort_keys=True) for r in published) == want

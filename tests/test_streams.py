@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from helpers import data_dir
 from quarry.sources.files import read_parquet_table, stream_parquet_table
 from quarry.sources.tables import CatalogTable, read_table
-from quarry.streaming import pipelines
+from quarry.streaming import runs
 from quarry.streaming import shows as show_streams
 from quarry.streaming.topic import ENVELOPE, FileTopic, publish, read_topic, subscribe
 
@@ -166,13 +166,13 @@ def test_rejects_dedupe_and_counts(spark):
     folder = data_dir("odd")
     messages = read_parquet_table(spark, folder, "show_messages")
     decoded = show_streams.decode_show_messages(messages)
-    rejects = pipelines.stream_show_rejects_from_tables(spark, folder)
+    rejects = runs.stream_show_rejects_from_tables(spark, folder)
     assert rejects.count() == decoded.where("status != 'valid'").count()
     assert rejects.select("topic", "partition", "offset").distinct().count() == rejects.count()
-    dedupe = pipelines.stream_show_dedupe_from_tables(spark, folder)
+    dedupe = runs.stream_show_dedupe_from_tables(spark, folder)
     expected = show_streams.first_per_show(decoded.where("status = 'valid'"))
     assert sorted(map(tuple, dedupe.collect())) == sorted(map(tuple, expected.select(dedupe.columns).collect()))
-    counts = {(r.topic, r.partition): (r.valid, r.parse_errors, r.decode_errors) for r in pipelines.stream_decode_counts_from_tables(spark, folder).collect()}
+    counts = {(r.topic, r.partition): (r.valid, r.parse_errors, r.decode_errors) for r in runs.stream_decode_counts_from_tables(spark, folder).collect()}
     by_hand = {}
     for r in decoded.collect():
         v = list(by_hand.get((r.topic, r.partition), (0, 0, 0)))
@@ -186,7 +186,7 @@ def test_staging_append_skips_known_ids_and_replays(spark, scratch):
     target = CatalogTable(f"staging_{abs(hash(scratch)) % 10**8}")
     earlier = read_parquet_table(spark, folder, "show_staging")
     earlier.write.saveAsTable(target.name)
-    topic = pipelines.table_topic(spark, folder)
+    topic = runs.table_topic(spark, folder)
     ckpt = f"{scratch}/ckpt"
     for _ in range(2):
         show_streams.stream_topic_to_staging(spark, topic, target, f"{scratch}/rejects", ckpt).awaitTermination()
@@ -200,7 +200,7 @@ def test_staging_append_skips_known_ids_and_replays(spark, scratch):
 
 def test_running_movie_averages_match_batch(spark):
     folder = data_dir("odd")
-    streamed = pipelines.stream_movie_avg_ratings_from_tables(spark, folder)
+    streamed = runs.stream_movie_avg_ratings_from_tables(spark, folder)
     ratings = read_parquet_table(spark, folder, "movie_ratings")
     batch = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("a"))
     joined = streamed.join(batch, "movie_id", "full")
@@ -208,7 +208,7 @@ def test_running_movie_averages_match_batch(spark):
 
 
 def test_subscribe_schema(spark):
-    topic = pipelines.table_topic(spark, data_dir("odd"))
+    topic = runs.table_topic(spark, data_dir("odd"))
     assert subscribe(spark, topic).schema == ENVELOPE
 
 
