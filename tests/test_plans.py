@@ -10,6 +10,7 @@ import pytest
 from helpers import data_dir
 from quarry.plans import books, matches, movies, sales, shop, shows
 from quarry.sources.files import read_parquet_table
+from quarry.streaming import runs
 
 
 def _plan(df) -> str:
@@ -36,11 +37,13 @@ BATCH = {
     "latest": movies.latest_movie_ratings_from_tables,
     "delivery": shop.delivery_time_by_state_from_tables,
     "clean": shows.clean_from_tables,
+    "decode": runs.decode_show_messages_from_tables,
+    "parse_lines": runs.parse_show_lines_from_tables,
 }
 
 
 @pytest.mark.parametrize("name", sorted(BATCH))
-def test_no_python_in_batch_analyses(spark, folder, name):
+def test_no_python_in_analyses(spark, folder, name):
     plan = _plan(BATCH[name](spark, folder))
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
