@@ -88,12 +88,12 @@ def reader_age(age) -> F.Column:
     return truncated_int_from_text(age)
 
 
-def user_age_segments(users: DataFrame) -> DataFrame:
+def user_age_segments(users: DataFrame, unknown_label: str | None = None) -> DataFrame:
     """Readers with a cleaned age and an age band.
 
     Rows whose age is NULL or exactly the text 'NULL' are dropped. customer_age is the
     lenient reading of age; an unreadable age such as 'n/a' is NULL and so falls into
-    'Senior', like any age over 65.
+    'Senior', like any age over 65, unless ``unknown_label`` names a band of its own.
     """
     kept = users.where(F.col("age").isNotNull() & (F.col("age") != F.lit(MISSING_AGE_TEXT)))
     age = reader_age(F.col("age"))
@@ -101,7 +101,7 @@ def user_age_segments(users: DataFrame) -> DataFrame:
         F.col("user_id"),
         F.col("location").alias("customer_location"),
         age.alias("customer_age"),
-        age_bands(age).alias("customer_category"),
+        age_bands(age, unknown_label=unknown_label).alias("customer_category"),
     )
 
 

@@ -74,10 +74,14 @@ def latency_summary(latency: Column) -> list[Column]:
     return [F.count(latency).alias("order_count"), latency_mean_seconds(latency).alias("avg_seconds")]
 
 
-def avg_approval_latency(orders: DataFrame) -> DataFrame:
+def avg_approval_latency(orders: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Mean purchase-to-approval latency over orders where it is known, in whole seconds
-    (truncated toward zero; the sum is exact) and as 'D days, H hours, M minutes, S seconds'."""
-    summary = approval_latency(orders).agg(*latency_summary(F.col("latency_seconds")))
+    (truncated toward zero; the sum is exact) and as 'D days, H hours, M minutes, S seconds'.
+
+    With ``by`` (columns of ``orders``) there is one row per group instead of one overall.
+    """
+    latency = seconds_between(_ts(orders, "purchased_at"), _ts(orders, "approved_at"))
+    summary = orders.groupBy(*by).agg(*latency_summary(latency))
     return summary.withColumn("readable", format_duration("avg_seconds"))
 
 

@@ -187,3 +187,19 @@ def test_clean_shows(spark):
     }
     assert _rows(shows.top_shows_on_all_platforms(clean)) == [("D", 7.0, 2003)]
     assert sorted(_rows(shows.platform_counts(clean)), key=str) == [(True, 2)]
+
+
+def test_latency_by_group_and_unknown_band(spark):
+    orders = spark.createDataFrame(
+        [
+            ("o1", "c1", "a", "2017-01-01 00:00:00", "2017-01-01 00:01:00"),
+            ("o2", "c1", "a", "2017-01-01 00:00:00", "2017-01-01 00:03:00"),
+            ("o3", "c2", "b", "2017-01-01 00:00:00", None),
+        ],
+        "order_id string, customer_id string, order_status string, purchased_at string, approved_at string",
+    )
+    got = sorted(_rows(shop.avg_approval_latency(orders, by=("order_status",))))
+    assert got == [("a", 2, 120, "0 days, 0 hours, 2 minutes, 0 seconds"), ("b", 0, None, None)]
+    users = spark.createDataFrame([(1, "L", "n/a"), (2, "L", "70")], "user_id long, location string, age string")
+    bands = _rows(books.user_age_segments(users, unknown_label="Unknown").orderBy("user_id").select("customer_category"))
+    assert bands == [("Unknown",), ("Senior",)]
