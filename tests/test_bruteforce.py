@@ -150,3 +150,59 @@ def test_shows_end_to_end(spark, scratch):
     assert [r.imdb for r in got] == sorted((r.imdb for r in got), reverse=True)
     assert sorted(tuple(r) for r in got) == want
     assert spark.table(clean.name).schema == shows.CLEAN_SCHEMA
+
+
+def _first_records(messages):
+    firsts = {}
+    for m in sorted(messages, key=lambda r: (r.partition, r.offset)):
+        rec = _status(m.value)
+        if rec is not None and rec["id"] not in firsts:
+            firsts[rec["id"]] = (m, rec)
+    return firsts
+
+
+def test_show_topic_to_staging_content(spark, scratch):
+    folder = data_dir("odd")
+    staging = read_parquet_table(spark, folder, "show_staging")
+    earlier = [tuple(r) for r in staging.collect()]
+    staged = {r[1] for r in earlier}
+    added = [
+        (rec["rowid"], rec["id"], rec["title"].replace("'", " "), rec["year"], rec["age"], rec["imdb"],
+         rec["rottentomatoes"], rec["isnetflix"], rec["ishulu"], rec["isprimevideo"])
+        for show_id, (_, rec) in _first_records(read_parquet_table(spark, folder, "show_messages").collect()).items()
+        if show_id not in staged
+    ]
+    target = CatalogTable(f"topic_staging_{abs(hash(scratch)) % 10**8}")
+    staging.write.saveAsTable(target.name)
+    topic = runs.table_topic(spark, folder)
+    for _ in range(2):
+        show_streams.stream_topic_to_staging(spark, topic, target, f"{scratch}/rejects", f"{scratch}/ckpt").awaitTermination()
+    spark.catalog.refreshTable(target.name)
+    got = sorted((tuple(r) for r in spark.table(target.name).collect()), key=str)
+    assert got == sorted(earlier + added, key=str)
+
+
+def test_rejects_and_dedupe_content(spark):
+    folder = data_dir("odd")
+    messages = read_parquet_table(spark, folder, "show_messages").collect()
+    want_rejects = sorted(
+        (m.topic, m.partition, m.offset, m.value) for m in messages if _status(m.value) is None
+    )
+    got = sorted((r.topic, r.partition, r.offset, r.value) for r in runs.stream_show_rejects_from_tables(spark, folder).collect())
+    assert got == want_rejects
+    firsts = _first_records(messages)
+    got = {r.id: (r.partition, r.offset, r.title) for r in runs.stream_show_dedupe_from_tables(spark, folder).collect()}
+    assert got == {i: (m.partition, m.offset, rec["title"]) for i, (m, rec) in firsts.items()}
+
+
+def test_topic_round_trips(spark):
+    folder = data_dir("odd")
+    table = read_parquet_table(spark, folder, "show_messages")
+    copied = runs.topic_subscribe_resume_from_tables(spark, folder)
+    columns = ["key", "value", "topic", "partition", "offset", "timestamp"]
+    assert sorted(map(tuple, copied.select(columns).collect()), key=str) == sorted(map(tuple, table.select(columns).collect()), key=str)
+    lines = [r.line for r in read_parquet_table(spark, folder, "show_lines").collect()]
+    published = runs.topic_string_roundtrip_from_tables(spark, folder).collect()
+    assert sorted(r.value for r in published) == sorted(lines)
+    assert all(r.key is None for r in published)
+    assert len({(r.partition, r.offset) for r in published}) == len(published)
