@@ -126,15 +126,26 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _marks(topic: FileTopic) -> str:
+    # A folder whose name starts with '_' is skipped by Spark's file listing, so the
+    # marks never show up as messages.
+    return f"{topic.path.rstrip('/')}/_offsets"
+
+
 def _next_offset(spark: SparkSession, topic: FileTopic) -> int:
     """One more than the largest offset in the topic, or 0 for a new topic.
 
-    Read once, before the write starts, so a republished sub-folder that the write
-    replaces is never scanned while it is being removed.
+    Every publish leaves a one-row mark with its last offset, so this reads the marks,
+    not the messages. Only a topic folder this module has never published to is scanned,
+    once, for its largest offset. Read before the write starts.
     """
-    if not _path_exists(spark, topic.path):
-        return 0
-    top = read_topic(spark, topic).agg(F.max("offset")).first()[0]
+    if _path_exists(spark, _marks(topic)):
+        marks = spark.read.schema("end long").option("recursiveFileLookup", "true").json(_marks(topic))
+        top = marks.agg(F.max("end")).first()[0]
+    elif _path_exists(spark, topic.path):
+        top = read_topic(spark, topic).agg(F.max("offset")).first()[0]
+    else:
+        top = None
     return 0 if top is None else int(top) + 1
 
 
@@ -143,7 +154,8 @@ def publish(messages: DataFrame, topic: Topic, batch_tag: str | None = None) ->
 
     Keys are sent only if the frame has a ``key`` column; rows keep their order in the
     frame. For a file topic the rows go into their own sub-folder named by ``batch_tag``
-    (written with overwrite, so republishing the same tag replaces rather than repeats).
+    (written with overwrite, so republishing the same tag replaces rather than repeats),
+    and offsets continue above every offset already in the topic.
     """
     key = F.col("key").cast("string") if "key" in messages.columns else F.lit(None).cast("string")
     if isinstance(topic, KafkaTopic):
@@ -157,6 +169,8 @@ def publish(messages: DataFrame, topic: Topic, batch_tag: str | None = None) ->
             writer = writer.option(k, v)
         writer.save()
         return
+    if topic.glob:
+        raise ValueError("a topic selected by a file-name pattern is read-only; publish to a topic folder")
     spark = messages.sparkSession
     base = _next_offset(spark, topic)
     envelope = messages.select(
@@ -169,7 +183,11 @@ def publish(messages: DataFrame, topic: Topic, batch_tag: str | None = None) ->
         F.lit(0).alias("timestamp_type"),
     )
     tag = batch_tag or uuid.uuid4().hex
-    envelope.write.mode("overwrite").parquet(f"{topic.path.rstrip('/')}/publish-{tag}")
+    folder = f"{topic.path.rstrip('/')}/publish-{tag}"
+    envelope.write.mode("overwrite").parquet(folder)
+    spark.read.parquet(folder).agg(F.max("offset").alias("end")).where(F.col("end").isNotNull()).coalesce(
+        1
+    ).write.mode("overwrite").json(f"{_marks(topic)}/{tag}")
 
 
 def publish_stream(
