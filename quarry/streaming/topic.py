@@ -195,8 +195,8 @@ def publish_stream(
 ):
     """Publish a streaming DataFrame; returns the started ``StreamingQuery``.
 
-    Each micro-batch is published with a tag made of the query id and batch id, so a
-    batch replayed after a failure replaces its own earlier copy.
+    Each micro-batch is published with a tag made of the checkpoint folder and the batch
+    id, so a batch replayed after a failure replaces its own earlier copy.
     """
     if isinstance(topic, KafkaTopic):
         key = F.col("key").cast("string") if "key" in messages.columns else F.lit(None).cast("string")
