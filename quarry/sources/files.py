@@ -11,7 +11,8 @@ inference costs a full extra pass over the input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 _COMMON = {
     "header": "true",
@@ -33,16 +34,24 @@ def read_csv_typed(
 ) -> DataFrame:
     """A CSV export with a header and typed columns.
 
-    With ``schema`` the columns are taken by position under its names and types, and no
-    inference pass runs; text that does not fit a type becomes NULL. Without it Spark
-    infers the types from the data.
+    With ``schema`` the columns are taken by position under its names, read as text and
+    cast leniently to its types (:func:`quarry.functions.casts.lenient_cast`): '3.0' in an
+    integer column is 3, and text that does not fit a type becomes NULL instead of
+    failing the job. No inference pass runs. Without ``schema`` Spark infers the types
+    from the data, which costs a full extra pass.
     """
+    from quarry.functions.casts import lenient_cast
+
     reader = spark.read.options(**_READ).option("sep", sep).option("mode", "PERMISSIVE")
     if schema is None:
-        reader = reader.option("inferSchema", "true")
-    else:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+        return reader.option("inferSchema", "true").csv(path)
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    text = StructType([StructField(f.name, StringType()) for f in schema.fields])
+    raw = reader.schema(text).csv(path)
+    return raw.select(
+        *[lenient_cast(F.col(f"`{f.name}`"), StringType(), f.dataType).alias(f.name) for f in schema.fields]
+    )
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", sep: str = ",") -> None:
