@@ -2,7 +2,7 @@
 
 Rules: text to an integer goes through the decimal reading of
 :func:`quarry.functions.text.truncated_int_from_text`, so '34.7' gives 34; text to a
-floating type is trimmed and read by Spark's number parser; fractional
+floating type is read by Spark's number parser (which trims spaces); fractional
 numbers truncate toward zero; values outside the target range give NULL; numbers become
 booleans as "non-zero"; booleans become 1 and 0.
 """
@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 )
 
 from quarry.functions._util import as_col
-from quarry.functions.text import strip_space, truncated_int_from_text
+from quarry.functions.text import truncated_int_from_text
 
 _NUMERIC = (IntegralType, DecimalType, DoubleType, FloatType)
 
@@ -46,7 +46,7 @@ def lenient_cast(col, from_type: DataType, to_type: DataType) -> Column:
             return F.when(~F.isnan(c), c.try_cast(target))
         return c.try_cast(target)
     if isinstance(to_type, (DoubleType, FloatType)) and isinstance(from_type, StringType):
-        return strip_space(c).try_cast(target)
+        return c.try_cast(target)
     return c.try_cast(target)
 
 

@@ -38,11 +38,13 @@ def truncated_int_from_text(col, target: str = "int") -> Column:
     NULL. The whole part is
     cut out of the text itself, so no floating-point rounding is involved.
     """
-    t = strip_space(col)
+    c = as_col(col)
+    t = strip_space(c)
     whole = F.regexp_extract(t, r"^([+-]?)([0-9]*)", 2)
     sign = F.regexp_extract(t, r"^([+-]?)", 1)
     whole = F.when(whole == "", F.lit("0")).otherwise(whole)
-    return F.when(t.rlike(DECIMAL_TEXT), F.concat(sign, whole).try_cast(target))
+    # Plain integer text takes Spark's own fast cast; only the rest goes through the regexes.
+    return F.coalesce(c.try_cast(target), F.when(t.rlike(DECIMAL_TEXT), F.concat(sign, whole).try_cast(target)))
 
 
 def double_from_decimal_text(col) -> Column:
