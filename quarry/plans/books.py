@@ -159,6 +159,23 @@ def publisher_rating_summary(books: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+def publisher_year_ratings(books: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per publisher and publication year (books with a known year, not 0): explicit
+    ratings (rating > 0) of its books and their mean. Ratings are summed per ISBN before
+    the join with the books."""
+    per_isbn = (
+        ratings.where(F.col("rating") > 0)
+        .groupBy("isbn")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("long")).alias("total"))
+    )
+    dated = books.where(F.col("year").isNotNull() & (F.col("year") != 0)).select("isbn", "publisher", "year")
+    return (
+        per_isbn.join(dated, on="isbn", how="inner")
+        .groupBy("publisher", "year")
+        .agg(F.sum("n").alias("explicit_count"), (F.sum("total") / F.sum("n")).alias("avg_explicit_rating"))
+    )
+
+
 # -- whole jobs --------------------------------------------------------------------------
 
 
@@ -217,6 +234,10 @@ def publisher_rating_summary_from_tables(spark: SparkSession, folder: str) -> Da
     return publisher_rating_summary(_t(spark, folder, "books"), _t(spark, folder, "book_ratings"))
 
 
+def publisher_year_ratings_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return publisher_year_ratings(_t(spark, folder, "books"), _t(spark, folder, "book_ratings"))
+
+
 # -- reference SQL (DuckDB, over views named after the tables) ---------------------------
 
 #: Lenient reading of a reader's age: trimmed decimal text truncated toward zero.
@@ -272,3 +293,11 @@ SELECT b.publisher, COUNT(*) AS rating_count,
 FROM book_ratings r JOIN books b ON r.isbn = b.isbn
 GROUP BY b.publisher
 """
+
+#: Explicit ratings and their mean per publisher and publication year.
+PUBLISHER_YEAR_RATINGS_SQL = """
+SELECT b.publisher, b.year, COUNT(*) AS explicit_count, AVG(r.rating) AS avg_explicit_rating
+FROM book_ratings r JOIN books b ON r.isbn = b.isbn
+WHERE r.rating > 0 AND b.year IS NOT NULL AND b.year <> 0
+GROUP BY b.publisher, b.year
+"""

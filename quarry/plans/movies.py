@@ -182,6 +182,28 @@ def approx_raters_per_movie(ratings: DataFrame) -> DataFrame:
     )
 
 
+def genre_ratings_per_year(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per genre token and UTC rating year: ratings, distinct raters and mean rating.
+
+    Each rating counts once per token of its movie (inner join with the catalogue).
+    Ratings are first reduced to one row per (movie, year, user), which keeps distinct
+    raters exact, before meeting the genre tokens.
+    """
+    per_rater = ratings.groupBy("movie_id", utc_year_from_epoch("rated_at").alias("year"), "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"), F.count("rating").alias("rated")
+    )
+    tokens = movies.select("movie_id", F.explode(split_tokens("genres", "|")).alias("genre"))
+    return (
+        per_rater.join(tokens, on="movie_id", how="inner")
+        .groupBy("genre", "year")
+        .agg(
+            F.sum("n").alias("rating_count"),
+            F.count_distinct("user_id").alias("user_count"),
+            F.try_divide(F.sum("total"), F.sum("rated")).alias("avg_rating"),
+        )
+    )
+
+
 def rating_distribution(ratings: DataFrame) -> DataFrame:
     """How ratings spread over the scale: rows and distinct raters per rating value, and
     each value's share of all rating rows (the total is a scalar subquery)."""
@@ -272,6 +294,10 @@ def rating_distribution_from_tables(spark: SparkSession, folder: str) -> DataFra
     return rating_distribution(_ratings(spark, folder))
 
 
+def genre_ratings_per_year_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return genre_ratings_per_year(_movies(spark, folder), _ratings(spark, folder))
+
+
 def _saved(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write ``df`` as a CSV folder under the session's checkpoint root; return ``df``."""
     write_csv(df, scratch_path(spark, name))
@@ -368,6 +394,16 @@ DESCRIBE_MOVIE_RATINGS_SQL = " UNION ALL ".join(
 #: The whole report returns the distinct counts.
 MOVIE_RATINGS_REPORT_SQL = MOVIE_AND_USER_COUNTS_SQL
 
+#: Ratings, raters and mean rating per genre token and UTC rating year.
+GENRE_RATINGS_PER_YEAR_SQL = """
+SELECT g.genre, CAST(year(make_timestamp(r.rated_at * 1000000)) AS INTEGER) AS year, COUNT(*) AS rating_count,
+       COUNT(DISTINCT r.user_id) AS user_count, AVG(r.rating) AS avg_rating
+FROM movie_ratings r
+JOIN (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies WHERE genres IS NOT NULL) g
+  ON r.movie_id = g.movie_id
+GROUP BY 1, 2
+"""
+
 #: Rows, raters and share of all rows per rating value.
 RATING_DISTRIBUTION_SQL = """
 SELECT rating, COUNT(*) AS rating_count, COUNT(DISTINCT user_id) AS user_count,

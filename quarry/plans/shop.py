@@ -164,6 +164,21 @@ def monthly_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def late_delivery_quantiles(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer state: delivered orders with a readable estimate, and the approximate
+    median and 90th percentile of days delivered after the estimate (negative when early),
+    each within n / 1000 ranks of the exact one (a quantile summary per state and task)."""
+    joined = with_customers(orders, customers)
+    delivered = _ts(joined, "delivered_customer_at")
+    estimated = _ts(joined, "estimated_delivery_at")
+    late_days = (seconds_between(estimated, delivered) / F.lit(86400.0)).alias("late_days")
+    known = joined.select("customer_state", late_days).where(F.col("late_days").isNotNull())
+    q = approx_quantiles("late_days", [0.5, 0.9])
+    return known.groupBy("customer_state").agg(F.count(F.lit(1)).alias("delivered_count"), q.alias("q")).select(
+        "customer_state", "delivered_count", F.get("q", 0).alias("p50_days"), F.get("q", 1).alias("p90_days")
+    )
+
+
 def approx_customer_count(customers: DataFrame) -> DataFrame:
     """Sketch estimate of distinct customer_unique_id values (within 5%)."""
     return customers.agg(approx_distinct("customer_unique_id").alias("customer_count_estimate"))
@@ -290,6 +305,10 @@ def monthly_orders_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_orders(_orders(spark, folder))
 
 
+def late_delivery_quantiles_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return late_delivery_quantiles(_orders(spark, folder), _customers(spark, folder))
+
+
 def order_status_distribution_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Status distribution stored as an ORC table in the scratch database."""
     df = order_status_distribution(_orders(spark, folder))

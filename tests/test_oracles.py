@@ -85,6 +85,8 @@ CASES = {
     "hourly_order_counts": (sales.hourly_order_counts_from_tables, sales.HOURLY_ORDER_COUNTS_SQL),
     "rating_distribution": (movies.rating_distribution_from_tables, movies.RATING_DISTRIBUTION_SQL),
     "monthly_orders": (shop.monthly_orders_from_tables, shop.MONTHLY_ORDERS_SQL),
+    "genre_ratings_per_year": (movies.genre_ratings_per_year_from_tables, movies.GENRE_RATINGS_PER_YEAR_SQL),
+    "publisher_year_ratings": (books.publisher_year_ratings_from_tables, books.PUBLISHER_YEAR_RATINGS_SQL),
 }
 
 ORDERED = {"top_products_by_revenue", "top_grounds", "top_rated_movies", "top_rated_movies_min_votes", "top_cities"}

@@ -72,3 +72,26 @@ def test_sketch_is_a_partial_aggregate(spark):
     r = read_parquet_table(spark, data_dir("odd"), "movie_ratings")
     plan = r.agg(F.approx_count_distinct("user_id", 0.01))._jdf.queryExecution().executedPlan().toString()
     assert "partial_approx_count_distinct" in plan
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_late_delivery_quantiles_within_rank_error(spark, scale):
+    folder = data_dir(scale)
+    orders, customers = (read_parquet_table(spark, folder, n) for n in ("shop_orders", "shop_customers"))
+    by_state = {}
+    joined = shop.with_customers(orders, customers)
+    days = joined.select(
+        "customer_state",
+        (shop.seconds_between(shop._ts(joined, "estimated_delivery_at"), shop._ts(joined, "delivered_customer_at")) / 86400.0).alias("d"),
+    ).where("d is not null")
+    for r in days.collect():
+        by_state.setdefault(r.customer_state, []).append(r.d)
+    got = {r.customer_state: r for r in shop.late_delivery_quantiles(orders, customers).collect()}
+    assert set(got) == set(by_state)
+    for state, values in by_state.items():
+        values.sort()
+        n = len(values)
+        assert got[state].delivered_count == n
+        for q, value in ((0.5, got[state].p50_days), (0.9, got[state].p90_days)):
+            ranks = [i + 1 for i, v in enumerate(values) if v == value]
+            assert ranks and min(abs(rank - math.ceil(q * n)) for rank in ranks) <= max(1, 0.01 * n)
