@@ -118,6 +118,24 @@ def platform_overlap_counts(shows: DataFrame) -> DataFrame:
     return shows.groupBy(*PLATFORM_FLAGS).agg(F.count(F.lit(1)).alias("show_count"))
 
 
+def show_score_agreement(shows: DataFrame) -> DataFrame:
+    """Per platform: clean shows on it with both scores, and the Pearson correlation of
+    their IMDb and Rotten Tomatoes scores (NULL below two shows or without spread).
+
+    Each show is unfolded into one row per platform it is on, inside the scan's stage,
+    and all three platforms are aggregated in one pass.
+    """
+    scored = shows.where(F.col("imdb").isNotNull() & F.col("rottentomatoes").isNotNull())
+    on = F.array(
+        *[F.struct(F.lit(flag).alias("platform"), F.coalesce(F.col(flag), F.lit(False)).alias("on")) for flag in PLATFORM_FLAGS]
+    )
+    unfolded = scored.select("imdb", "rottentomatoes", F.inline(on)).where(F.col("on"))
+    return unfolded.groupBy("platform").agg(
+        F.count(F.lit(1)).alias("show_count"),
+        F.corr("imdb", F.col("rottentomatoes").cast("double")).alias("correlation"),
+    )
+
+
 # -- whole jobs --------------------------------------------------------------------------
 
 
@@ -202,6 +220,10 @@ def platform_overlap_counts_from_tables(spark: SparkSession, folder: str) -> Dat
     return platform_overlap_counts(clean_from_tables(spark, folder))
 
 
+def show_score_agreement_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return show_score_agreement(clean_from_tables(spark, folder))
+
+
 def show_rankings_report_from_clean(spark: SparkSession, clean: CatalogTable | JdbcTable | str) -> DataFrame:
     return show_rankings_job(spark, clean, scratch_path(spark, "show-rankings"))
 
@@ -248,6 +270,15 @@ PLATFORM_OVERLAP_COUNTS_SQL = (
     f"{_C} SELECT isnetflix, ishulu, isprimevideo, COUNT(*) AS show_count FROM s GROUP BY ALL"
 )
 
+#: Shows with both scores and the correlation of the scores, per platform.
+SHOW_SCORE_AGREEMENT_SQL = f"""{_C},
+u AS (SELECT 'isnetflix' AS platform, imdb, rottentomatoes FROM s WHERE isnetflix
+      UNION ALL SELECT 'ishulu', imdb, rottentomatoes FROM s WHERE ishulu
+      UNION ALL SELECT 'isprimevideo', imdb, rottentomatoes FROM s WHERE isprimevideo)
+SELECT platform, COUNT(*) AS show_count, corr(imdb, CAST(rottentomatoes AS DOUBLE)) AS correlation
+FROM u WHERE rottentomatoes IS NOT NULL GROUP BY platform
+"""
+
 #: The whole ranking job returns shows per year.
 SHOW_RANKINGS_REPORT_SQL = SHOWS_PER_YEAR_SQL
 
