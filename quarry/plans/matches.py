@@ -196,24 +196,44 @@ def match_report_job(spark: SparkSession, export_path: str, output_dir: str) ->
     Parquet folder. Returns matches per year, newest first.
     """
     out = output_dir.rstrip("/")
-    raw = read_csv_text(spark, export_path, sep=",")
+    # Parse the CSV once; the profiles and the preparation read the columnar copy.
+    read_csv_text(spark, export_path, sep=",").write.mode("overwrite").parquet(f"{out}/_work/raw")
+    raw = spark.read.parquet(f"{out}/_work/raw")
     null_profile(raw).write.mode("overwrite").parquet(f"{out}/raw_null_profile")
     describe_columns(raw).write.mode("overwrite").parquet(f"{out}/raw_description")
     prepare_matches(raw).write.mode("overwrite").parquet(f"{out}/prepared_matches")
     prepared = spark.read.parquet(f"{out}/prepared_matches")
+    # Counts by winner, by ground and by year come from one scan and one shuffle.
+    single_counts(prepared).write.mode("overwrite").parquet(f"{out}/_work/single_counts")
+    counts = spark.read.parquet(f"{out}/_work/single_counts")
     outputs = {
-        "wins_per_team": wins_per_team(prepared),
+        "wins_per_team": counts.where(F.col("by") == "winner").select("winner", F.col("n").alias("win_count")),
         "team_win_loss": team_win_loss(prepared),
         "opponent_counts": opponent_counts(prepared),
-        "top_grounds": top_grounds(prepared),
+        "top_grounds": top_k(
+            counts.where(F.col("by") == "ground").select("ground", F.col("n").alias("played")),
+            [F.col("played").desc(), F.col("ground").asc_nulls_last()],
+            10,
+        ),
         "team_ground_performance": team_ground_performance(prepared),
-        "matches_per_year": matches_per_year(prepared),
+        "matches_per_year": counts.where(F.col("by") == "year")
+        .select("year", F.col("n").alias("played"))
+        .orderBy(F.col("year").desc_nulls_last()),
     }
     for name, df in outputs.items():
         df.write.mode("overwrite").parquet(f"{out}/{name}")
     return outputs["matches_per_year"]
 
 
+def single_counts(prepared: DataFrame) -> DataFrame:
+    """Prepared matches counted by winner, by ground and by year in one grouping-sets
+    aggregate; ``by`` names the grouping and a NULL key stays a group of its own."""
+    grouped = prepared.groupingSets([["winner"], ["ground"], ["year"]], "winner", "ground", "year")
+    counts = grouped.agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid"))
+    by = F.when(F.col("gid") == 3, "winner").when(F.col("gid") == 5, "ground").otherwise("year")
+    return counts.select(by.alias("by"), "winner", "ground", "year", "n")
+
+
 # -- runs over a folder of Parquet tables --------------------------------------------------
 
 

@@ -24,7 +24,7 @@ def test_match_job_from_the_command_line(tmp_path):
     )
     assert done.returncode == 0, done.stderr[-2000:]
     assert "played" in done.stdout
-    written = sorted(p.name for p in out.iterdir() if not p.name.startswith("."))
+    written = sorted(p.name for p in out.iterdir() if not p.name.startswith((".", "_")))
     assert written == sorted([
         "matches_per_year", "opponent_counts", "prepared_matches", "raw_description", "raw_null_profile",
         "team_ground_performance", "team_win_loss", "top_grounds", "wins_per_team",
