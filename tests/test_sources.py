@@ -80,6 +80,14 @@ def test_match_and_movie_reports(spark, scratch):
     assert years.collect() == matches.matches_per_year_from_tables(spark, folder).collect()
     for out in ("raw_null_profile", "raw_description", "wins_per_team", "team_win_loss", "opponent_counts", "top_grounds", "team_ground_performance"):
         assert spark.read.parquet(f"{scratch}/match_out/{out}").count() > 0
+    for out, direct in (
+        ("wins_per_team", matches.wins_per_team_from_tables),
+        ("top_grounds", matches.top_grounds_from_tables),
+        ("opponent_counts", matches.opponent_counts_from_tables),
+        ("team_ground_performance", matches.team_ground_performance_from_tables),
+    ):
+        written = sorted(map(tuple, spark.read.parquet(f"{scratch}/match_out/{out}").collect()), key=str)
+        assert written == sorted(map(tuple, direct(spark, folder).collect()), key=str), out
     write_csv(read_parquet_table(spark, folder, "movies"), f"{scratch}/movies")
     write_csv(read_parquet_table(spark, folder, "movie_ratings"), f"{scratch}/ratings")
     counts = movies.movie_report_job(spark, f"{scratch}/movies", f"{scratch}/ratings", f"{scratch}/movie_out")
