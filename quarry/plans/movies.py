@@ -217,6 +217,20 @@ def rating_distribution(ratings: DataFrame) -> DataFrame:
 # -- whole job ---------------------------------------------------------------------------
 
 
+def rating_totals_by_movie_and_user(ratings: DataFrame) -> DataFrame:
+    """Rating rows, rating sum and non-NULL ratings per movie and per user, from one scan
+    and one shuffle (a grouping-sets aggregate); ``by`` is 'movie' or 'user'."""
+    grouped = ratings.groupingSets([["movie_id"], ["user_id"]], "movie_id", "user_id")
+    totals = grouped.agg(
+        F.count(F.lit(1)).alias("rating_rows"),
+        F.sum("rating").alias("rating_sum"),
+        F.count("rating").alias("rated"),
+        F.grouping_id().alias("gid"),
+    )
+    by = F.when(F.col("gid") == 1, F.lit("movie")).otherwise(F.lit("user"))
+    return totals.select(by.alias("by"), "movie_id", "user_id", "rating_rows", "rating_sum", "rated")
+
+
 def movie_report_job(spark: SparkSession, movies_path: str, ratings_path: str, output_dir: str) -> DataFrame:
     """Whole movie job over the two comma-separated exports.
 
@@ -224,27 +238,33 @@ def movie_report_job(spark: SparkSession, movies_path: str, ratings_path: str, o
     with a header under ``output_dir`` (failing if a folder exists) and returns the
     distinct movie and rater counts.
 
-    The exports are parsed once into Parquet under ``output_dir/_work`` (hidden from
-    readers of the output folder), and the per-movie totals are written there too, so
-    the four outputs read a columnar copy and a small aggregate instead of re-parsing
-    the CSV, and a lost executor never sends a stage back to the raw export.
+    The ratings export is parsed once, straight into per-movie and per-user totals
+    (:func:`rating_totals_by_movie_and_user`), which are written under
+    ``output_dir/_work`` (hidden from readers of the output folder). Every output reads
+    those totals and the catalogue, so the large export is scanned once and a lost
+    executor never sends a stage back to it.
     """
     out = output_dir.rstrip("/")
     work = f"{out}/_work"
     read_csv_typed(spark, movies_path, MOVIES_SCHEMA, sep=",").write.mode("errorifexists").parquet(f"{work}/movies")
-    read_csv_typed(spark, ratings_path, MOVIE_RATINGS_SCHEMA, sep=",").write.mode("errorifexists").parquet(
-        f"{work}/ratings"
-    )
+    ratings = read_csv_typed(spark, ratings_path, MOVIE_RATINGS_SCHEMA, sep=",")
+    rating_totals_by_movie_and_user(ratings).write.mode("errorifexists").parquet(f"{work}/totals")
     movies = spark.read.parquet(f"{work}/movies")
-    ratings = spark.read.parquet(f"{work}/ratings")
-    movie_rating_totals(ratings).write.mode("errorifexists").parquet(f"{work}/movie_totals")
-    totals = spark.read.parquet(f"{work}/movie_totals")
-    averages = averages_from_totals(totals)
+    totals = spark.read.parquet(f"{work}/totals")
+    per_movie = totals.where(F.col("by") == "movie").select("movie_id", "rating_rows", "rating_sum", "rated")
+    per_user = totals.where(F.col("by") == "user")
+    averages = averages_from_totals(per_movie)
     write_csv(averages, f"{out}/movie_avg_ratings")
     write_csv(top_rated_from_averages(movies, averages), f"{out}/top_rated_movies")
-    write_csv(user_rating_activity(ratings), f"{out}/user_rating_activity")
-    write_csv(genre_avg_from_totals(movies, totals), f"{out}/genre_avg_ratings")
-    return movie_and_user_counts(movies, ratings)
+    activity = per_user.select("user_id", "rating_sum", F.col("rating_rows").alias("rating_count")).orderBy(
+        F.col("rating_sum").desc_nulls_last(), F.col("user_id").asc_nulls_last()
+    )
+    write_csv(activity, f"{out}/user_rating_activity")
+    write_csv(genre_avg_from_totals(movies, per_movie), f"{out}/genre_avg_ratings")
+    users = per_user.agg(F.count(F.lit(1))).scalar()
+    return movies.agg(F.coalesce(distinct_count_expr("movie_id"), F.lit(0)).cast("long").alias("movie_count")).select(
+        "movie_count", users.alias("user_count")
+    )
 
 
 # -- runs over a folder of Parquet tables --------------------------------------------------

@@ -92,8 +92,17 @@ def test_match_and_movie_reports(spark, scratch):
     write_csv(read_parquet_table(spark, folder, "movie_ratings"), f"{scratch}/ratings")
     counts = movies.movie_report_job(spark, f"{scratch}/movies", f"{scratch}/ratings", f"{scratch}/movie_out")
     assert counts.collect() == movies.movie_and_user_counts_from_tables(spark, folder).collect()
-    back = read_csv_typed(spark, f"{scratch}/movie_out/movie_avg_ratings", "movie_id long, avg_rating double")
-    assert back.count() == read_parquet_table(spark, folder, "movie_ratings").select("movie_id").distinct().count()
+    m, r = read_parquet_table(spark, folder, "movies"), read_parquet_table(spark, folder, "movie_ratings")
+    for out, schema, direct in (
+        ("movie_avg_ratings", "movie_id long, avg_rating double", movies.movie_avg_ratings(r)),
+        ("top_rated_movies", "title string, avg_rating double", movies.top_rated_movies(m, r)),
+        ("user_rating_activity", "user_id long, rating_sum double, rating_count long", movies.user_rating_activity(r)),
+        ("genre_avg_ratings", "genre string, avg_rating double", movies.genre_avg_ratings(m, r)),
+    ):
+        back = read_csv_typed(spark, f"{scratch}/movie_out/{out}", schema)
+        got = sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in back.collect()), key=str)
+        want = sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in direct.collect()), key=str)
+        assert got == want, out
 
 
 def test_shop_report_inferred_types(spark, scratch):
