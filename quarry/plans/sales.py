@@ -96,16 +96,19 @@ def product_pair_counts(order_lines: DataFrame) -> DataFrame:
     Lines are first reduced to distinct (order, product), so an order counts once per
     pair however many lines it repeats. The pairs of an order are produced by a self-join
     on the order number restricted to product_a < product_b: each unordered pair once.
-    AQE's skew-join handling splits an order that is far larger than the rest.
+    The join shuffles by order number alone, so AQE's skew-join handling can split an
+    order that is far larger than the rest across tasks.
     """
     items = (
         order_lines.where(F.col("order_number").isNotNull() & F.col("product").isNotNull())
         .select("order_number", "product")
         .distinct()
     )
-    a = items.select("order_number", F.col("product").alias("product_a"))
-    b = items.select("order_number", F.col("product").alias("product_b"))
-    pairs = a.join(b, on="order_number").where(F.col("product_a") < F.col("product_b"))
+    a, b = items.alias("a"), items.alias("b")
+    same_order = F.col("a.order_number") == F.col("b.order_number")
+    pairs = a.join(b, same_order & (F.col("a.product") < F.col("b.product"))).select(
+        F.col("a.product").alias("product_a"), F.col("b.product").alias("product_b")
+    )
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
 
 
