@@ -34,6 +34,13 @@ def _table(name: str, url: str | None, user: str | None, password_env: str | Non
     return JdbcTable(url=url, table=name, properties=props)
 
 
+def _ensure_database_of(spark, table: str) -> None:
+    from quarry.sources.tables import ensure_database
+
+    if "." in table:
+        ensure_database(spark, table.split(".")[0])
+
+
 def _run(args) -> None:
     spark = build_session(f"quarry-{args.job}")
     if args.job == "matches":
@@ -51,6 +58,7 @@ def _run(args) -> None:
     elif args.job == "reader-segments":
         from quarry.plans.books import user_age_segments_job
 
+        _ensure_database_of(spark, args.table)
         user_age_segments_job(spark, args.users, args.table).missing_counts.show()
     elif args.job == "product-revenue":
         from quarry.plans.sales import revenue_ranking_job
@@ -59,6 +67,7 @@ def _run(args) -> None:
     elif args.job == "order-amounts":
         from quarry.plans.sales import order_amount_job
 
+        _ensure_database_of(spark, args.table)
         order_amount_job(spark, args.input, args.table).line_count.show()
     elif args.job == "movies":
         from quarry.plans.movies import movie_report_job
@@ -67,6 +76,9 @@ def _run(args) -> None:
     elif args.job == "shop":
         from quarry.plans.shop import shop_report_job
 
+        from quarry.sources.tables import ensure_database
+
+        ensure_database(spark, args.database)
         shop_report_job(spark, args.orders, args.customers, args.database).summary.show(truncate=False)
     elif args.job == "publish-shows":
         from quarry.streaming.shows import publish_show_drop
