@@ -75,7 +75,6 @@ def _run(args) -> None:
         movie_report_job(spark, args.movies, args.ratings, args.output).show()
     elif args.job == "shop":
         from quarry.plans.shop import shop_report_job
-
         from quarry.sources.tables import ensure_database
 
         ensure_database(spark, args.database)
