@@ -100,6 +100,7 @@ def test_decode_edge_cases(spark):
 
 
 def test_parse_show_lines_handles_quotes_blank_and_header(spark):
+    # Made-up lines: a header with a byte-order mark, a quoted comma, blank and short lines.
     lines = spark.createDataFrame(
         [
             ("f", 1, "﻿row_id,id,title"),
