@@ -179,6 +179,32 @@ def late_delivery_quantiles(orders: DataFrame, customers: DataFrame) -> DataFram
     )
 
 
+def customer_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """People (customer_unique_id) by the UTC month of their first purchase, and how many
+    of them ordered in each later month: cohort_month, months_after (0 is the cohort
+    itself), people. Orders without a readable purchase time are left out.
+
+    Orders are reduced to distinct (person, month) first, the first month per person is
+    one more aggregate of those, and the two are joined on the person, so no step holds
+    more than one row per person and month.
+    """
+    joined = with_customers(orders, customers)
+    purchased = _ts(joined, "purchased_at")
+    month_start = F.trunc(utc_date(purchased), "month")
+    active = joined.where(purchased.isNotNull()).select("customer_unique_id", month_start.alias("month")).distinct()
+    first = active.groupBy("customer_unique_id").agg(F.min("month").alias("cohort"))
+    return (
+        active.join(first, on="customer_unique_id", how="inner")
+        .groupBy("cohort", "month")
+        .agg(F.count(F.lit(1)).alias("people"))
+        .select(
+            F.date_format("cohort", "yyyy-MM").alias("cohort_month"),
+            F.months_between("month", "cohort").cast("int").alias("months_after"),
+            "people",
+        )
+    )
+
+
 def approx_customer_count(customers: DataFrame) -> DataFrame:
     """Sketch estimate of distinct customer_unique_id values (within 5%)."""
     return customers.agg(approx_distinct("customer_unique_id").alias("customer_count_estimate"))
@@ -309,6 +335,10 @@ def late_delivery_quantiles_from_tables(spark: SparkSession, folder: str) -> Dat
     return late_delivery_quantiles(_orders(spark, folder), _customers(spark, folder))
 
 
+def customer_cohort_retention_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_cohort_retention(_orders(spark, folder), _customers(spark, folder))
+
+
 def order_status_distribution_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Status distribution stored as an ORC table in the scratch database."""
     df = order_status_distribution(_orders(spark, folder))
@@ -415,6 +445,19 @@ SELECT month, COUNT(*) AS orders, COUNT(*) FILTER (WHERE approved) AS approved,
 FROM o GROUP BY month
 """
 
+#: People active in each month after the month of their first purchase.
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT c.customer_unique_id AS person, date_trunc('month', {_ts_sql('o.purchased_at')}) AS month
+  FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id
+  WHERE {_ts_sql('o.purchased_at')} IS NOT NULL),
+f AS (SELECT person, MIN(month) AS cohort FROM a GROUP BY person)
+SELECT strftime(f.cohort, '%Y-%m') AS cohort_month,
+       CAST(datediff('month', f.cohort, a.month) AS INTEGER) AS months_after, COUNT(*) AS people
+FROM a JOIN f ON a.person = f.person
+GROUP BY f.cohort, a.month
+"""
+
 #: People with two or more orders.
 REPEAT_CUSTOMERS_SQL = f"""
 SELECT c.customer_unique_id, COUNT(DISTINCT o.order_id) AS order_count,

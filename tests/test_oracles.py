@@ -88,6 +88,7 @@ CASES = {
     "genre_ratings_per_year": (movies.genre_ratings_per_year_from_tables, movies.GENRE_RATINGS_PER_YEAR_SQL),
     "publisher_year_ratings": (books.publisher_year_ratings_from_tables, books.PUBLISHER_YEAR_RATINGS_SQL),
     "show_score_agreement": (shows.show_score_agreement_from_tables, shows.SHOW_SCORE_AGREEMENT_SQL),
+    "customer_cohort_retention": (shop.customer_cohort_retention_from_tables, shop.CUSTOMER_COHORT_RETENTION_SQL),
 }
 
 ORDERED = {"top_products_by_revenue", "top_grounds", "top_rated_movies", "top_rated_movies_min_votes", "top_cities"}
