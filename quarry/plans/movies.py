@@ -204,6 +204,31 @@ def genre_ratings_per_year(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+def rater_genre_affinity(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per user: the genre token they rated most (ties to the smaller genre text), how many
+    of their ratings carry it, and its share of all their rating rows.
+
+    Users whose rated movies carry no genre token have no row. Ratings are reduced to
+    (user, movie) counts before meeting the genre tokens, and the favourite is picked with
+    a ``min_by`` aggregate, so no group is ever sorted or collected.
+    """
+    per_movie = ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
+    totals = per_movie.groupBy("user_id").agg(F.sum("n").alias("rating_count"))
+    tokens = movies.select("movie_id", F.explode(split_tokens("genres", "|")).alias("genre"))
+    per_genre = per_movie.join(tokens, on="movie_id", how="inner").groupBy("user_id", "genre").agg(
+        F.sum("n").alias("genre_count")
+    )
+    best = per_genre.groupBy("user_id").agg(
+        F.min_by(F.struct("genre", "genre_count"), F.struct((-F.col("genre_count")).alias("k"), "genre")).alias("b")
+    )
+    return best.join(totals, on="user_id", how="inner").select(
+        "user_id",
+        F.col("b.genre").alias("genre"),
+        F.col("b.genre_count").alias("genre_count"),
+        (F.col("b.genre_count") / F.col("rating_count")).alias("share"),
+    )
+
+
 def rating_distribution(ratings: DataFrame) -> DataFrame:
     """How ratings spread over the scale: rows and distinct raters per rating value, and
     each value's share of all rating rows (the total is a scalar subquery)."""
@@ -318,6 +343,10 @@ def genre_ratings_per_year_from_tables(spark: SparkSession, folder: str) -> Data
     return genre_ratings_per_year(_movies(spark, folder), _ratings(spark, folder))
 
 
+def rater_genre_affinity_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return rater_genre_affinity(_movies(spark, folder), _ratings(spark, folder))
+
+
 def _saved(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write ``df`` as a CSV folder under the session's checkpoint root; return ``df``."""
     write_csv(df, scratch_path(spark, name))
@@ -424,6 +453,20 @@ JOIN (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies WH
 GROUP BY 1, 2
 """
 
+#: Each user's most-rated genre token, its rating count and share of the user's ratings.
+RATER_GENRE_AFFINITY_SQL = """
+WITH g AS (
+  SELECT r.user_id, t.genre, COUNT(*) AS genre_count
+  FROM movie_ratings r
+  JOIN (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies WHERE genres IS NOT NULL) t
+    ON r.movie_id = t.movie_id
+  GROUP BY r.user_id, t.genre),
+b AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY genre_count DESC, genre) AS rn FROM g),
+u AS (SELECT user_id, COUNT(*) AS rating_count FROM movie_ratings GROUP BY user_id)
+SELECT b.user_id, b.genre, b.genre_count, b.genre_count / u.rating_count AS share
+FROM b JOIN u ON b.user_id = u.user_id WHERE b.rn = 1
+"""
+
 #: Rows, raters and share of all rows per rating value.
 RATING_DISTRIBUTION_SQL = """
 SELECT rating, COUNT(*) AS rating_count, COUNT(DISTINCT user_id) AS user_count,

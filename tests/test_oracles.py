@@ -89,6 +89,7 @@ CASES = {
     "publisher_year_ratings": (books.publisher_year_ratings_from_tables, books.PUBLISHER_YEAR_RATINGS_SQL),
     "show_score_agreement": (shows.show_score_agreement_from_tables, shows.SHOW_SCORE_AGREEMENT_SQL),
     "customer_cohort_retention": (shop.customer_cohort_retention_from_tables, shop.CUSTOMER_COHORT_RETENTION_SQL),
+    "rater_genre_affinity": (movies.rater_genre_affinity_from_tables, movies.RATER_GENRE_AFFINITY_SQL),
 }
 
 ORDERED = {"top_products_by_revenue", "top_grounds", "top_rated_movies", "top_rated_movies_min_votes", "top_cities"}
