@@ -1,13 +1,15 @@
 """Column expressions used across the analyses; all but strict JSON decoding are built-ins."""
 
 from quarry.functions.casts import lenient_cast, lost_by_cast
-from quarry.functions.codec import decode_json, encode_json, parse_delimited
+from quarry.functions.codec import decode_json, encode_json, parse_delimited, single_json_object
 from quarry.functions.numeric import complement_percentage, exact_amount, percentage, rounded_double
 from quarry.functions.temporal import (
     as_utc_timestamp,
     epoch_seconds,
     format_duration,
     seconds_between,
+    utc_date,
+    utc_date_from_epoch,
     utc_timestamp_from_text,
     utc_year_from_epoch,
 )
@@ -43,10 +45,13 @@ __all__ = [
     "replace_text",
     "rounded_double",
     "seconds_between",
+    "single_json_object",
     "split_tokens",
     "strip_space",
     "strip_suffix",
     "truncated_int_from_text",
+    "utc_date",
+    "utc_date_from_epoch",
     "utc_timestamp_from_text",
     "utc_year_from_epoch",
     "year_from_text",
