@@ -1,4 +1,4 @@
-"""Column expressions used across the analyses; all but strict JSON decoding are built-ins."""
+"""Column expressions used across the analyses, all built from Spark SQL functions."""
 
 from quarry.functions.casts import lenient_cast, lost_by_cast
 from quarry.functions.codec import decode_json, encode_json, parse_delimited, single_json_object
