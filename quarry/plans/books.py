@@ -159,6 +159,19 @@ def publisher_rating_summary(books: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+def book_title_duplicates(books: DataFrame) -> DataFrame:
+    """Titles that name several books once surrounding spaces are trimmed and case is
+    folded: title_key, how many distinct ISBNs share it, and how many distinct spellings."""
+    keyed = books.where(F.col("title").isNotNull()).select(
+        F.lower(F.trim(F.col("title"))).alias("title_key"), "isbn", "title"
+    )
+    return (
+        keyed.groupBy("title_key")
+        .agg(F.count_distinct("isbn").alias("isbn_count"), F.count_distinct("title").alias("spelling_count"))
+        .where(F.col("isbn_count") >= 2)
+    )
+
+
 def publisher_year_ratings(books: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per publisher and publication year (books with a known year, not 0): explicit
     ratings (rating > 0) of its books and their mean. Ratings are summed per ISBN before
@@ -238,6 +251,10 @@ def publisher_year_ratings_from_tables(spark: SparkSession, folder: str) -> Data
     return publisher_year_ratings(_t(spark, folder, "books"), _t(spark, folder, "book_ratings"))
 
 
+def book_title_duplicates_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return book_title_duplicates(_t(spark, folder, "books"))
+
+
 # -- reference SQL (DuckDB, over views named after the tables) ---------------------------
 
 #: Lenient reading of a reader's age: trimmed decimal text truncated toward zero.
@@ -301,3 +318,10 @@ FROM book_ratings r JOIN books b ON r.isbn = b.isbn
 WHERE r.rating > 0 AND b.year IS NOT NULL AND b.year <> 0
 GROUP BY b.publisher, b.year
 """
+
+#: Titles shared by several ISBNs after trimming spaces and folding case.
+BOOK_TITLE_DUPLICATES_SQL = """
+SELECT lower(trim(title)) AS title_key, COUNT(DISTINCT isbn) AS isbn_count, COUNT(DISTINCT title) AS spelling_count
+FROM books WHERE title IS NOT NULL
+GROUP BY 1 HAVING COUNT(DISTINCT isbn) >= 2
+"""

@@ -229,6 +229,26 @@ def rater_genre_affinity(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+def movie_release_years(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per release year read from the '(YYYY)' ending of the title (NULL when a title has
+    none): catalogue movies, their rating rows and the mean of those ratings.
+
+    Ratings are totalled per movie before the join with the catalogue.
+    """
+    year = F.regexp_extract(F.col("title"), r"\(([0-9]{4})\)\s*\z", 1)
+    catalogue = movies.select("movie_id", F.when(year != "", year.cast("int")).alias("year"))
+    totals = movie_rating_totals(ratings)
+    return (
+        catalogue.join(totals, on="movie_id", how="left")
+        .groupBy("year")
+        .agg(
+            F.count(F.lit(1)).alias("movie_count"),
+            F.coalesce(F.sum("rating_rows"), F.lit(0)).cast("long").alias("rating_count"),
+            F.try_divide(F.sum("rating_sum"), F.sum("rated")).alias("avg_rating"),
+        )
+    )
+
+
 def rating_distribution(ratings: DataFrame) -> DataFrame:
     """How ratings spread over the scale: rows and distinct raters per rating value, and
     each value's share of all rating rows (the total is a scalar subquery)."""
@@ -347,6 +367,10 @@ def rater_genre_affinity_from_tables(spark: SparkSession, folder: str) -> DataFr
     return rater_genre_affinity(_movies(spark, folder), _ratings(spark, folder))
 
 
+def movie_release_years_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return movie_release_years(_movies(spark, folder), _ratings(spark, folder))
+
+
 def _saved(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write ``df`` as a CSV folder under the session's checkpoint root; return ``df``."""
     write_csv(df, scratch_path(spark, name))
@@ -473,3 +497,15 @@ SELECT rating, COUNT(*) AS rating_count, COUNT(DISTINCT user_id) AS user_count,
        COUNT(*) / (SELECT COUNT(*) FROM movie_ratings) AS share
 FROM movie_ratings GROUP BY rating
 """
+
+#: Catalogue movies, rating rows and mean rating per release year from the title.
+MOVIE_RELEASE_YEARS_SQL = """
+WITH m AS (
+  SELECT movie_id, TRY_CAST(NULLIF(regexp_extract(title, '\\(([0-9]{4})\\)\\s*$', 1), '') AS INTEGER) AS year
+  FROM movies),
+t AS (SELECT movie_id, COUNT(*) AS n, SUM(rating) AS s, COUNT(rating) AS k FROM movie_ratings GROUP BY movie_id)
+SELECT m.year, COUNT(*) AS movie_count, CAST(COALESCE(SUM(t.n), 0) AS BIGINT) AS rating_count,
+       SUM(t.s) / NULLIF(SUM(t.k), 0) AS avg_rating
+FROM m LEFT JOIN t ON m.movie_id = t.movie_id
+GROUP BY m.year
+"""

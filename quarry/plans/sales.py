@@ -112,6 +112,17 @@ def product_pair_counts(order_lines: DataFrame) -> DataFrame:
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
 
 
+def order_basket_sizes(order_lines: DataFrame) -> DataFrame:
+    """How many orders hold 0, 1, 2, ... distinct products (exact text, NULL not counted);
+    lines without an order number are left out."""
+    baskets = (
+        order_lines.where(F.col("order_number").isNotNull())
+        .groupBy("order_number")
+        .agg(F.count_distinct("product").alias("basket_size"))
+    )
+    return baskets.groupBy("basket_size").agg(F.count(F.lit(1)).alias("orders"))
+
+
 def _address_piece(i: int):
     return F.trim(F.get(F.split(F.col("purchase_address"), ","), i))
 
@@ -204,6 +215,10 @@ def hourly_order_counts_from_tables(spark: SparkSession, folder: str) -> DataFra
     return hourly_order_counts(_lines(spark, folder))
 
 
+def order_basket_sizes_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return order_basket_sizes(_lines(spark, folder))
+
+
 # -- reference SQL (DuckDB, over views named after the tables) ---------------------------
 
 #: Revenue ranking with exact decimal arithmetic.
@@ -267,3 +282,11 @@ SELECT hour, COUNT(DISTINCT order_number) AS orders, CAST(SUM(quantity) AS BIGIN
 FROM l WHERE hour IS NOT NULL AND amount IS NOT NULL
 GROUP BY hour
 """
+
+#: Orders per number of distinct products.
+ORDER_BASKET_SIZES_SQL = """
+SELECT basket_size, COUNT(*) AS orders FROM (
+  SELECT order_number, COUNT(DISTINCT product) AS basket_size FROM order_lines
+  WHERE order_number IS NOT NULL GROUP BY order_number)
+GROUP BY basket_size
+"""

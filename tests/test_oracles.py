@@ -90,6 +90,9 @@ CASES = {
     "show_score_agreement": (shows.show_score_agreement_from_tables, shows.SHOW_SCORE_AGREEMENT_SQL),
     "customer_cohort_retention": (shop.customer_cohort_retention_from_tables, shop.CUSTOMER_COHORT_RETENTION_SQL),
     "rater_genre_affinity": (movies.rater_genre_affinity_from_tables, movies.RATER_GENRE_AFFINITY_SQL),
+    "order_basket_sizes": (sales.order_basket_sizes_from_tables, sales.ORDER_BASKET_SIZES_SQL),
+    "movie_release_years": (movies.movie_release_years_from_tables, movies.MOVIE_RELEASE_YEARS_SQL),
+    "book_title_duplicates": (books.book_title_duplicates_from_tables, books.BOOK_TITLE_DUPLICATES_SQL),
 }
 
 ORDERED = {"top_products_by_revenue", "top_grounds", "top_rated_movies", "top_rated_movies_min_votes", "top_cities"}
