@@ -249,6 +249,14 @@ def movie_release_years(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+def rating_time_of_day(ratings: DataFrame) -> DataFrame:
+    """Ratings and mean rating per UTC hour of the day (0-23) of rated_at."""
+    hour = F.call_function("div", F.pmod(F.col("rated_at"), F.lit(86400)), F.lit(3600)).cast("int")
+    return ratings.groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("avg_rating")
+    )
+
+
 def rating_distribution(ratings: DataFrame) -> DataFrame:
     """How ratings spread over the scale: rows and distinct raters per rating value, and
     each value's share of all rating rows (the total is a scalar subquery)."""
@@ -371,6 +379,10 @@ def movie_release_years_from_tables(spark: SparkSession, folder: str) -> DataFra
     return movie_release_years(_movies(spark, folder), _ratings(spark, folder))
 
 
+def rating_time_of_day_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return rating_time_of_day(_ratings(spark, folder))
+
+
 def _saved(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write ``df`` as a CSV folder under the session's checkpoint root; return ``df``."""
     write_csv(df, scratch_path(spark, name))
@@ -509,3 +521,10 @@ SELECT m.year, COUNT(*) AS movie_count, CAST(COALESCE(SUM(t.n), 0) AS BIGINT) AS
 FROM m LEFT JOIN t ON m.movie_id = t.movie_id
 GROUP BY m.year
 """
+
+#: Ratings and mean rating per UTC hour of the day.
+RATING_TIME_OF_DAY_SQL = """
+SELECT CAST(((rated_at % 86400 + 86400) % 86400) // 3600 AS INTEGER) AS hour, COUNT(*) AS rating_count,
+       AVG(rating) AS avg_rating
+FROM movie_ratings GROUP BY 1
+"""

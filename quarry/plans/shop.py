@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.temporal import as_utc_timestamp, format_duration, seconds_between, utc_date
@@ -205,6 +205,24 @@ def customer_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFr
     )
 
 
+def state_monthly_order_share(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer state and UTC purchase month: joined orders and their share of all
+    joined orders of that month. Orders without a readable purchase time are left out.
+
+    The month totals come from a window over the (state, month) counts, which hold one
+    row per state and month, so no window ever sees individual orders.
+    """
+    joined = with_customers(orders, customers)
+    purchased = _ts(joined, "purchased_at")
+    counts = (
+        joined.where(purchased.isNotNull())
+        .groupBy("customer_state", F.date_format(utc_date(purchased), "yyyy-MM").alias("month"))
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    month_total = F.sum("orders").over(Window.partitionBy("month"))
+    return counts.withColumn("share", F.col("orders") / month_total)
+
+
 def approx_customer_count(customers: DataFrame) -> DataFrame:
     """Sketch estimate of distinct customer_unique_id values (within 5%)."""
     return customers.agg(approx_distinct("customer_unique_id").alias("customer_count_estimate"))
@@ -339,6 +357,10 @@ def customer_cohort_retention_from_tables(spark: SparkSession, folder: str) -> D
     return customer_cohort_retention(_orders(spark, folder), _customers(spark, folder))
 
 
+def state_monthly_order_share_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return state_monthly_order_share(_orders(spark, folder), _customers(spark, folder))
+
+
 def order_status_distribution_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Status distribution stored as an ORC table in the scratch database."""
     df = order_status_distribution(_orders(spark, folder))
@@ -465,3 +487,13 @@ SELECT c.customer_unique_id, COUNT(DISTINCT o.order_id) AS order_count,
 FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id
 GROUP BY c.customer_unique_id HAVING COUNT(DISTINCT o.order_id) >= 2
 """
+
+#: Orders per state and purchase month, with the share of the month's orders.
+STATE_MONTHLY_ORDER_SHARE_SQL = f"""
+WITH c AS (
+  SELECT s.customer_state, strftime({_ts_sql('o.purchased_at')}, '%Y-%m') AS month, COUNT(*) AS orders
+  FROM shop_orders o JOIN shop_customers s ON o.customer_id = s.customer_id
+  WHERE {_ts_sql('o.purchased_at')} IS NOT NULL
+  GROUP BY 1, 2)
+SELECT customer_state, month, orders, orders / SUM(orders) OVER (PARTITION BY month) AS share FROM c
+"""
