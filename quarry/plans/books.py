@@ -172,6 +172,15 @@ def book_title_duplicates(books: DataFrame) -> DataFrame:
     )
 
 
+def publisher_author_counts(books: DataFrame) -> DataFrame:
+    """Per publisher (exact text; NULL is its own row), over books with a known year (not
+    0): distinct authors and distinct ISBNs."""
+    dated = books.where(F.col("year").isNotNull() & (F.col("year") != 0))
+    return dated.groupBy("publisher").agg(
+        F.count_distinct("author").alias("author_count"), F.count_distinct("isbn").alias("book_count")
+    )
+
+
 def publisher_year_ratings(books: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per publisher and publication year (books with a known year, not 0): explicit
     ratings (rating > 0) of its books and their mean. Ratings are summed per ISBN before
@@ -255,6 +264,10 @@ def book_title_duplicates_from_tables(spark: SparkSession, folder: str) -> DataF
     return book_title_duplicates(_t(spark, folder, "books"))
 
 
+def publisher_author_counts_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return publisher_author_counts(_t(spark, folder, "books"))
+
+
 # -- reference SQL (DuckDB, over views named after the tables) ---------------------------
 
 #: Lenient reading of a reader's age: trimmed decimal text truncated toward zero.
@@ -325,3 +338,9 @@ SELECT lower(trim(title)) AS title_key, COUNT(DISTINCT isbn) AS isbn_count, COUN
 FROM books WHERE title IS NOT NULL
 GROUP BY 1 HAVING COUNT(DISTINCT isbn) >= 2
 """
+
+#: Distinct authors and ISBNs per publisher, over books with a known year.
+PUBLISHER_AUTHOR_COUNTS_SQL = """
+SELECT publisher, COUNT(DISTINCT author) AS author_count, COUNT(DISTINCT isbn) AS book_count
+FROM books WHERE year IS NOT NULL AND year <> 0 GROUP BY publisher
+"""

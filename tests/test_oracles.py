@@ -95,6 +95,7 @@ CASES = {
     "book_title_duplicates": (books.book_title_duplicates_from_tables, books.BOOK_TITLE_DUPLICATES_SQL),
     "rating_time_of_day": (movies.rating_time_of_day_from_tables, movies.RATING_TIME_OF_DAY_SQL),
     "state_monthly_order_share": (shop.state_monthly_order_share_from_tables, shop.STATE_MONTHLY_ORDER_SHARE_SQL),
+    "publisher_author_counts": (books.publisher_author_counts_from_tables, books.PUBLISHER_AUTHOR_COUNTS_SQL),
 }
 
 ORDERED = {"top_products_by_revenue", "top_grounds", "top_rated_movies", "top_rated_movies_min_votes", "top_cities"}
