@@ -14,7 +14,6 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, Window
@@ -52,14 +51,17 @@ def _token_bytes(rank_file: str) -> tuple[np.ndarray, np.ndarray]:
 def decode_batch(lists: pa.ListArray, rank_file: str) -> pa.Array:
     """The joined bytes of each list of token ids; a null list gives null."""
     joined, starts = _token_bytes(rank_file)
-    offsets = lists.offsets.to_numpy()
-    ids = lists.values.to_numpy()[offsets[0] : offsets[-1]]
-    ends = np.concatenate([[0], np.cumsum(starts[ids + 1] - starts[ids])])
-    source = np.repeat(starts[ids] - ends[:-1], np.diff(ends)) + np.arange(ends[-1])
-    text = pa.py_buffer(joined[source])
-    limits = pa.py_buffer(ends[offsets - offsets[0]].astype(np.int64))
-    out = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, limits, text])
-    return pc.if_else(lists.is_null(), None, out).cast(pa.binary())
+    out = []
+    for ids in lists:
+        ids = None if not ids.is_valid else ids.values.to_numpy()
+        if ids is not None:
+            sizes = starts[ids + 1] - starts[ids]
+            source = np.repeat(starts[ids] - np.cumsum(sizes) + sizes, sizes)
+            source += np.arange(len(source))
+            out.append(joined[source].tobytes())
+        else:
+            out.append(None)
+    return pa.array(out, pa.binary())
 
 
 def boundaries(text: str, pattern: str = SPLIT_PATTERN) -> list[int]:
