@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import byte_pairs, packing, quality_model, quality_rules, toxicity
+from quarry.llm import byte_pairs, packing, quality_model, quality_rules, repeats, similar_sets, toxicity, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +59,22 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
     """Every document's pieces with their places in sequences of 1024 tokens."""
     ranks = f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
     return packing.pack_documents(_table(spark, folder, "documents"), ranks)
+
+
+def repeated_passages_cut(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages of 400 bytes that occur again are cut."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return repeats.cut_repeats(docs).select(
+        "doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256")
+    )
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group by 90 per cent equal sets of three-word shingles."""
+    return similar_sets.similar_documents(_table(spark, folder, "documents"), shingle_words=3, percent=90)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    vectors = _table(spark, folder, "embeddings")
+    return vector_search.top_k_products(vectors.where("vec_id % 100 = 0"), vectors)
