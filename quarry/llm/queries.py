@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import byte_pairs, packing, quality_model, quality_rules, repeats, similar_sets, toxicity, vector_search
+from quarry.llm import byte_pairs, packing, quality_model, quality_rules, repeats, similar_sets, toxicity, vector_search, web_archives
+from quarry.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +79,20 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches of every hundredth vector among all others."""
     vectors = _table(spark, folder, "embeddings")
     return vector_search.top_k_products(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives, read them back and look up what revisits refer to."""
+    path = scratch_path(spark, "archive")
+    web_archives.write_archive(_table(spark, folder, "pages"), path, date="2024-01-01T00:00:00Z")
+    read = web_archives.read_archive(spark, path).select(
+        F.col("page").cast("long").alias("page_id"), F.octet_length("payload").cast("long").alias("own_bytes"),
+        "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"),
+    )
+    stored = scratch_path(spark, "archive-index")
+    read.write.parquet(stored)
+    read = spark.read.parquet(stored)
+    originals = read.where("record_type = 'response'").groupBy("payload_digest").agg(F.max("own_bytes").alias("full_bytes"))
+    return read.join(originals, "payload_digest", "left").select(
+        "page_id", F.coalesce("own_bytes", "full_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
+    )
