@@ -1,10 +1,10 @@
 """N-gram Jaccard join: group documents whose sets of word n-grams are nearly the same.
 
-N-grams are hashed into groups. Two sets that differ in at most d n-grams agree on one of
-any d + 1 groups, so documents that agree on a whole group meet in a block and no link is
-lost. Inside a block the numbers of n-grams per group are points of an R-tree: the overlap
-of two sets, or of any two below two tree nodes, is at most the sum of the smaller counts.
-Pairs that pass this bound are verified on the sets themselves.
+Two sets that are similar enough share two of their rarest n-grams, so documents meet in a
+block by those and no link is lost. Inside a block the n-grams are hashed into groups, and
+the numbers per group are points of an R-tree: the overlap of two sets, or of any two below
+two tree nodes, is at most the sum of the smaller counts. Pairs that pass this bound are
+verified on the sets themselves.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from quarry.session import scratch_path
 #: Coordinates of a point and children of a tree node.
 GROUPS = 32
 FAN = 16
-_BAND = 1.25
 
 
 def shingle_set(text: bytes | None, size: int) -> np.ndarray:
@@ -37,31 +36,20 @@ def shingle_set(text: bytes | None, size: int) -> np.ndarray:
     return np.unique(W.window_hashes(words, min(size, len(words)))) if len(words) else words
 
 
-def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which any two sets with the wanted similarity share at least one.
+def prefix_length(n: int, percent: int) -> int:
+    """How many leading members, in any order that all sets share, hold two of a partner's."""
+    return min(n - -(-n * percent // 100) + 2, n)
 
-    Sets are filed by size band, also in the next band when a partner may be there. While
-    so many groups are empty that the agreeing ones might all be, more groups are tried.
+
+def block_keys(shingles: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
+    """Members of which any two sets with the wanted similarity share at least two.
+
+    The common order puts members that are in the filter `frequent` last, so that passages
+    found in many texts don't bring those texts together.
     """
-    n, out = len(shingles), []
-    band = int(np.log(n) / np.log(_BAND)) if n else 0
-    band += n >= _BAND ** (band + 1)
-    spread = W.mix(shingles + np.uint64(5))
-    for level_band in (band, band + 1):
-        if not n or (level_band > band and 100 * n < percent * np.ceil(_BAND**level_band)):
-            break
-        largest = int(np.ceil(_BAND ** (level_band + 1)))
-        differences = 2 * largest * (100 - percent) // (100 + percent)
-        groups, filled = differences + 1, 0
-        while filled <= min(differences, n - 1):
-            sums = np.zeros(groups, np.uint64)
-            group = (shingles % np.uint64(groups)).astype(np.int64)
-            np.add.at(sums, group, spread)
-            used = np.flatnonzero(np.bincount(group, minlength=groups))
-            out.append(W.mix(sums[used] + W.mix(used.astype(np.uint64) + np.uint64((level_band << 40) + groups))))
-            filled = len(used)
-            groups *= 2
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+    keys = shingles.view(np.int64)
+    late = holds(frequent, keys)
+    return np.concatenate([keys[~late], keys[late]])[: prefix_length(len(keys), percent)]
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -129,49 +117,84 @@ def _stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
-def _block_edges(keys: DataFrame) -> DataFrame:
-    """Link every set that has a key to the first one met with it; `keys`: set_id and key."""
-
-    def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_key, last_first = None, None
-        for batch in batches:
-            key, own = batch["key"].to_numpy(), batch["set_id"].to_numpy()
-            if not len(key):
-                continue
-            heads = np.concatenate([[True], key[1:] != key[:-1]])
-            first = own[np.flatnonzero(heads)]
-            if key[0] == last_key:
-                first[0] = last_first
-            first = first[np.cumsum(heads) - 1]
-            last_key, last_first = key[-1], first[-1]
-            yield pd.DataFrame({"a": own, "b": first})[own != first].drop_duplicates()
-
-    return keys.repartition("key").sortWithinPartitions("key").mapInPandas(chain, "a long, b long")
+def _block_edges(keys: DataFrame, many: int) -> DataFrame:
+    """Pairs of sets (a, b) that share two keys; `keys` has set_id and key.
 
+    Sets that share a key of fewer than `many` sets are paired and counted. Where more share a
+    key, each is tied to the first of them at once, so no task emits all pairs of a large group.
+    """
 
-def similar_documents(docs: DataFrame, *, shingle_words: int = 5, percent: int = 80, tile_bytes: int = 24_000_000) -> DataFrame:
+    def pair(rows: pd.DataFrame) -> pd.DataFrame:
+        key, own = rows["key"].to_numpy(), rows["set_id"].to_numpy()
+        if not len(key):
+            return pd.DataFrame({"a": key, "b": key, "shared": key})
+        heads = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        sizes = np.diff(np.append(heads, len(key)))
+        first, size = np.repeat(heads, sizes), np.repeat(sizes, sizes)
+        large = np.flatnonzero((size >= many) & (np.arange(len(key)) > first))
+        left, right, shared = [own[first[large]]], [own[large]], [np.full(len(large), 2)]
+        for step in range(1, many - 1):
+            at = np.flatnonzero((key[step:] == key[:-step]) & (size[step:] < many))
+            left, right, shared = [*left, own[at]], [*right, own[at + step]], [*shared, np.ones(len(at), np.int64)]
+        pairs = pd.DataFrame({"a": np.concatenate(left), "b": np.concatenate(right), "shared": np.concatenate(shared)})
+        return pairs.groupby(["a", "b"], as_index=False, sort=False)["shared"].sum()
+
+    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            rows = (batch if held is None else pd.concat([held, batch])).drop_duplicates()
+            last = rows["key"] == rows["key"].iloc[-1] if len(rows) else []
+            held = rows[last]
+            if len(held) > many:  # a large group goes on: keep just enough to know it
+                yield pair(held)
+                held = held.iloc[:many]
+            yield pair(rows[~last]) if len(rows) else pair(rows)
+        if held is not None and len(held):
+            yield pair(held)
+
+    sorted_keys = keys.repartition("key").sortWithinPartitions("key", "set_id")
+    pairs = sorted_keys.mapInPandas(meet, "a long, b long, shared long")
+    return pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared")).where("shared > 1").select("a", "b")
+
+
+def similar_documents(
+    docs: DataFrame, *, shingle_words: int = 5, percent: int = 80, frequent_from: int = 5, tile_bytes: int = 24_000_000,
+) -> DataFrame:
     """Per document: doc_id, n_shingles and component_id, the smallest doc_id it is linked to.
 
     Two documents link when the Jaccard similarity of their sets is `percent` or more.
-    Documents with equal sets are one point. A document without words has an empty set and
+    Documents with equal sets are one point. N-grams of `frequent_from` or more documents count
+    as frequent, which changes the work but no result. A document without words has an empty set and
     links with nothing. Rows without doc_id never name a component.
     """
+    if not 67 <= percent <= 100:
+        raise ValueError("percent must be from 67 to 100: less similar sets may share a single n-gram")
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("data"))
 
+    def leading(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The members that can come to stand first in a set: those with small hashes."""
+        limit = np.uint64(min(1.5 * (1 - percent / 100), 1) * (2**64 - 2**12))
+        for batch in batches:
+            found = [s[: np.searchsorted(s, limit)] for s in (shingle_set(text, shingle_words) for text in batch["data"])]
+            for part in range(0, len(found), 1_000):
+                yield pd.DataFrame({"key": np.concatenate(found[part : part + 1_000]).view(np.int64)})
+
+    frequent = filter_of(texts.mapInPandas(leading, "key long").groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= frequent_from))
+
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["data"], strict=True):
                 found = shingle_set(text, shingle_words)
-                rows.append((doc_id, len(found), _set_id(found), block_keys(found, percent).view(np.int64)))
+                rows.append((doc_id, len(found), _set_id(found), block_keys(found, percent, frequent)))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "keys"])
 
     described = _stored(texts.mapInPandas(describe, f"doc_id {kind}, n_shingles long, set_id long, keys array<long>"), "shingle-sets")
     distinct = described.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")
     )
-    blocks = components(_block_edges(described.select("set_id", F.explode("keys").alias("key"))))
+    blocks = components(_block_edges(described.select("set_id", F.explode("keys").alias("key")), frequent_from))
     blocks = _stored(blocks.select(F.col("node").alias("set_id"), F.col("root").alias("block")).join(distinct, "set_id"), "blocks")
     wanted = filter_of(blocks.select(F.col("set_id").alias("key")))
 
