@@ -55,6 +55,10 @@ def find_anchors(data: np.ndarray, length: int) -> pd.DataFrame:
     })
 
 
+class _Collision(Exception):
+    """The bytes contradict what equal hashes claimed."""
+
+
 class _Suffixes:
     """Suffixes of one buffer, compared by prefix hashes up to a given reach each."""
 
@@ -79,6 +83,16 @@ class _Suffixes:
         y = np.where(n < self.reach[b], self.data[self.at[b] + n].astype(np.int64), -1)
         return np.sign(x - y)
 
+    def verify(self, a: np.ndarray, b: np.ndarray, common: np.ndarray) -> None:
+        """Check on the bytes that neighbours share what they should and stand in order."""
+        for part in np.array_split(np.arange(len(a)), len(a) // 10_000 + 1):
+            x, y, n = self.at[a[part]], self.at[b[part]], common[part]
+            step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            same = np.array_equal(self.data[np.repeat(x, n) + step], self.data[np.repeat(y, n) + step])
+            after = [np.where(n < self.reach[i[part]], self.data[at + n].astype(np.int64), -1) for i, at in ((a, x), (b, y))]
+            if not same or (after[0] > after[1]).any() or ((after[0] == after[1]) & (after[0] >= 0)).any():
+                raise _Collision
+
     def sorted_in_groups(self, groups: np.ndarray) -> np.ndarray:
         """Order of the suffixes within each run of equal `groups`: all merges of a level at once."""
         order = np.arange(len(groups))
@@ -110,6 +124,7 @@ class _Suffixes:
         shared = np.zeros(len(order) + 1, np.int64)
         pairs = np.flatnonzero(groups[order[1:]] == groups[order[:-1]]) + 1
         shared[pairs] = self.common(order[pairs - 1], order[pairs])
+        self.verify(order[pairs - 1], order[pairs], shared[pairs])
         out = np.empty(len(order), np.int64)
         out[order] = np.maximum(shared[:-1], shared[1:])
         return out
@@ -125,8 +140,11 @@ def repeated_windows(texts: list[bytes], keys: np.ndarray, rel: np.ndarray, wind
     data = W.as_bytes(b"".join(texts))
     offsets = np.cumsum(sizes) - sizes
     anchors = offsets + rel
-    right = _Suffixes(data, anchors, np.minimum(sizes - rel, length), seed).longest_shared(keys)
-    left = _Suffixes(data[::-1], len(data) - anchors, np.minimum(rel, length), seed).longest_shared(keys)
+    try:
+        right = _Suffixes(data, anchors, np.minimum(sizes - rel, length), seed).longest_shared(keys)
+        left = _Suffixes(data[::-1], len(data) - anchors, np.minimum(rel, length), seed).longest_shared(keys)
+    except _Collision:
+        return repeated_windows(texts, keys, rel, windows, length, seed + 1)
     low, high = np.maximum(rel - left, 0), np.minimum(windows - 1, rel - length + right)
     counts = np.maximum(high - low + 1, 0)
     owner = np.repeat(np.arange(len(texts)), counts)

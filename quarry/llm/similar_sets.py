@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import words as W
 from quarry.llm.graphs import components, filter_of, holds, whole_groups
-from quarry.session import scratch_path
+from quarry.session import stored
 
 #: Coordinates of a point and children of a tree node.
 GROUPS = 32
@@ -110,13 +110,6 @@ def _set_id(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.md5(shingles.tobytes()).digest()[:8], "little", signed=True)
 
 
-def _stored(frame: DataFrame, name: str) -> DataFrame:
-    """Write to the shared scratch folder and read back, so that nothing is computed twice."""
-    path = scratch_path(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
-
-
 def _block_edges(keys: DataFrame, many: int) -> DataFrame:
     """Pairs of sets (a, b) that share two keys; `keys` has set_id and key.
 
@@ -190,12 +183,12 @@ def similar_documents(
                 rows.append((doc_id, len(found), _set_id(found), block_keys(found, percent, frequent)))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "keys"])
 
-    described = _stored(texts.mapInPandas(describe, f"doc_id {kind}, n_shingles long, set_id long, keys array<long>"), "shingle-sets")
+    described = stored(texts.mapInPandas(describe, f"doc_id {kind}, n_shingles long, set_id long, keys array<long>"), "shingle-sets")
     distinct = described.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")
     )
     blocks = components(_block_edges(described.select("set_id", F.explode("keys").alias("key")), frequent_from))
-    blocks = _stored(blocks.select(F.col("node").alias("set_id"), F.col("root").alias("block")).join(distinct, "set_id"), "blocks")
+    blocks = stored(blocks.select(F.col("node").alias("set_id"), F.col("root").alias("block")).join(distinct, "set_id"), "blocks")
     wanted = filter_of(blocks.select(F.col("set_id").alias("key")))
 
     def ship(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -221,7 +214,7 @@ def similar_documents(
             group = linked_groups([np.frombuffer(s, np.uint64) for s in rows["shingles"]], percent)
             yield pd.DataFrame({"a": ids, "b": ids[group]})
 
-    links = _stored(meetings.repartition("meeting").sortWithinPartitions("meeting").mapInPandas(link, "a long, b long"), "links")
+    links = stored(meetings.repartition("meeting").sortWithinPartitions("meeting").mapInPandas(link, "a long, b long"), "links")
     if tiles.where("tiles > 1").isEmpty():
         roots = links.select(F.col("a").alias("set_id"), F.col("b").alias("root"))
     else:
