@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from quarry.functions._util import as_col
 
 #: Decimal type that holds a unit price exactly.
-PRICE_DECIMAL = "decimal(28,10)"
+PRICE_DECIMAL = "decimal(27,15)"
 
 
 def exact_amount(quantity, price) -> Column:
-    """quantity × price as an exact decimal; NULL if either is NULL."""
-    return as_col(quantity).cast("decimal(20,0)") * as_col(price).cast(PRICE_DECIMAL)
+    """quantity × price as an exact decimal; NULL if either is NULL.
+
+    The two types are as wide as Spark can multiply without cutting decimals.
+    """
+    return as_col(quantity).cast("decimal(10,0)") * as_col(price).cast(PRICE_DECIMAL)
 
 
 def rounded_double(col, scale: int = 2) -> Column:

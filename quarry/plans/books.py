@@ -20,6 +20,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from quarry.functions.text import truncated_int_from_text
 from quarry.operators.quality import age_bands
+from quarry.session import stored
 from quarry.sources.files import read_csv_typed, read_parquet_table
 from quarry.sources.tables import write_table
 
@@ -56,17 +57,15 @@ def best_books(books: DataFrame, ratings: DataFrame, users: DataFrame) -> DataFr
     with a known year (not 0, not NULL), best first.
 
     Equivalent to inner-joining ratings with books on isbn and with readers on user_id,
-    then grouping by exact title text; ratings of 0 count. Reader rows are reduced to a
-    multiplicity per user_id first, so the result keeps inner-join counting even if a
-    reader appears twice.
+    then grouping by exact title text; ratings of 0 count. The readers are joined as they
+    are, so Spark can split the ratings of a very active one over several tasks.
     """
-    readers = users.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("copies"))
     per_isbn = (
-        ratings.join(readers, on="user_id", how="inner")
+        ratings.join(users.select("user_id"), on="user_id", how="inner")
         .groupBy("isbn")
         .agg(
-            F.sum("copies").alias("n"),
-            F.sum(F.col("rating").cast("long") * F.col("copies")).alias("total"),
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.col("rating").cast("long")).alias("total"),
         )
     )
     dated = books.where(F.col("year").isNotNull() & (F.col("year") != 0)).select("isbn", "title", "year")
@@ -233,8 +232,9 @@ def user_age_segments_job(spark: SparkSession, users_path: str, table: str) -> A
     """Read the reader export, count missing ages, and store banded readers as an ORC
     table partitioned by band (``table`` may be ``database.table``; it is overwritten)."""
     users = read_users(spark, users_path)
+    missing_counts = stored(user_age_missing_counts(users), "missing_ages")
     write_table(user_age_segments(users), table, format="orc", partition_by=["customer_category"])
-    return AgeSegmentResult(missing_counts=user_age_missing_counts(users), segments=spark.table(table))
+    return AgeSegmentResult(missing_counts=missing_counts, segments=spark.table(table))
 
 
 # -- runs over a folder of Parquet tables --------------------------------------------------

@@ -384,9 +384,10 @@ def rating_time_of_day_from_tables(spark: SparkSession, folder: str) -> DataFram
 
 
 def _saved(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    """Write ``df`` as a CSV folder under the session's checkpoint root; return ``df``."""
-    write_csv(df, scratch_path(spark, name))
-    return df
+    """Write ``df`` as a CSV folder under the session's checkpoint root; return what was stored."""
+    path = scratch_path(spark, name)
+    write_csv(df, path)
+    return read_csv_typed(spark, path, df.schema)
 
 
 def movie_avg_ratings_from_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -394,11 +395,13 @@ def movie_avg_ratings_from_tables(spark: SparkSession, folder: str) -> DataFrame
 
 
 def top_rated_movies_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return _saved(top_rated_movies(_movies(spark, folder), _ratings(spark, folder)), spark, "top_rated_movies")
+    best = top_rated_movies(_movies(spark, folder), _ratings(spark, folder))
+    return _saved(best.coalesce(1), spark, "top_rated_movies")  # one file keeps the ranking
 
 
 def user_rating_activity_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return _saved(user_rating_activity(_ratings(spark, folder)), spark, "user_rating_activity")
+    saved = _saved(user_rating_activity(_ratings(spark, folder)), spark, "user_rating_activity")
+    return saved.orderBy(F.col("rating_sum").desc_nulls_last(), F.col("user_id").asc_nulls_last())
 
 
 def genre_avg_ratings_from_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from quarry.functions.numeric import exact_amount, rounded_double
 from quarry.operators.relational import row_count, top_k
+from quarry.session import stored
 from quarry.sources.files import read_csv_typed, read_parquet_table
 from quarry.sources.tables import write_table
 
@@ -68,12 +69,17 @@ def order_amount_stats(order_lines: DataFrame) -> DataFrame:
     )
 
 
+def _order_time() -> Column:
+    """The order time read as UTC, whatever the session's zone; NULL if it isn't valid."""
+    return F.try_to_timestamp(F.concat("order_date", F.lit(" +0000")), F.lit(f"{ORDER_DATE_FORMAT} Z"))
+
+
 def monthly_product_revenue(order_lines: DataFrame) -> DataFrame:
     """Units and revenue per product and calendar month ('YYYY-MM') of the order date.
 
     Lines missing product, quantity, price or a valid 'MM/DD/YY HH:MM' date are skipped.
     """
-    ts = F.try_to_timestamp(F.col("order_date"), F.lit(ORDER_DATE_FORMAT))
+    ts = _order_time()
     valid = order_lines.where(
         F.col("product").isNotNull()
         & F.col("quantity").isNotNull()
@@ -81,7 +87,7 @@ def monthly_product_revenue(order_lines: DataFrame) -> DataFrame:
         & ts.isNotNull()
     )
     return (
-        valid.withColumn("month", F.date_format(ts, "yyyy-MM"))
+        valid.withColumn("month", F.substring(F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(ts) / 86_400).cast("int")).cast("string"), 1, 7))
         .groupBy("month", "product")
         .agg(
             F.sum(F.col("quantity").cast("long")).alias("units"),
@@ -155,9 +161,9 @@ def hourly_order_counts(order_lines: DataFrame) -> DataFrame:
 
     Only lines with a valid 'MM/DD/YY HH:MM' time and known quantity and price count.
     """
-    ts = F.try_to_timestamp(F.col("order_date"), F.lit(ORDER_DATE_FORMAT))
+    ts = _order_time()
     timed = order_lines.select(
-        F.hour(ts).alias("hour"), "order_number", "quantity", line_amount().alias("amount")
+        F.pmod(F.floor(F.unix_seconds(ts) / 3_600), F.lit(24)).cast("int").alias("hour"), "order_number", "quantity", line_amount().alias("amount")
     ).where(F.col("hour").isNotNull() & F.col("amount").isNotNull())
     return timed.groupBy("hour").agg(
         F.count_distinct("order_number").alias("orders"),
@@ -189,7 +195,8 @@ def order_amount_job(spark: SparkSession, export_path: str, table: str) -> Order
     """
     lines = read_csv_typed(spark, export_path, ORDER_LINES_SCHEMA, sep=",")
     write_table(order_amount_stats(lines), table)
-    return OrderAmountResult(line_count=row_count(lines, "line_count"), stats=spark.table(table))
+    line_count = stored(row_count(lines, "line_count"), "order_line_count")
+    return OrderAmountResult(line_count=line_count, stats=spark.table(table))
 
 
 # -- runs over a folder of Parquet tables --------------------------------------------------

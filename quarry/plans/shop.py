@@ -370,8 +370,8 @@ def order_status_distribution_from_tables(spark: SparkSession, folder: str) -> D
 def top_cities_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Top ten cities stored as an ORC table in the scratch database (returned ordered)."""
     df = top_cities(_orders(spark, folder), _customers(spark, folder))
-    save_as_orc_table(df, scratch_table_name(spark, "top_cities"))
-    return df
+    saved = save_as_orc_table(df, scratch_table_name(spark, "top_cities"))
+    return saved.orderBy(F.col("order_count").desc(), F.col("customer_city").asc_nulls_last())
 
 
 def top_state_from_tables(spark: SparkSession, folder: str) -> DataFrame:

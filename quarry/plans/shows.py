@@ -23,7 +23,7 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType,
 from quarry.functions.text import parse_score
 from quarry.operators.quality import conform_schema, null_profile, validate_schema
 from quarry.operators.relational import filter_all_flags
-from quarry.session import scratch_path
+from quarry.session import scratch_path, stored
 from quarry.sources.files import read_parquet_table
 from quarry.sources.tables import CatalogTable, JdbcTable, overwrite_table, read_table
 
@@ -157,10 +157,12 @@ def clean_shows_job(
     """
     staging = read_table(spark, source)
     parsed = parse_show_scores(staging)
+    null_counts = stored(null_profile(parsed), "staging_nulls")
+    type_report = stored(validate_schema(parsed, CLEAN_SCHEMA), "staging_types")
     overwrite_table(clean_shows(staging), target)
     return CleanResult(
-        null_counts=null_profile(parsed),
-        type_report=validate_schema(parsed, CLEAN_SCHEMA),
+        null_counts=null_counts,
+        type_report=type_report,
         clean=read_table(spark, target),
     )
 

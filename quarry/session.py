@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings a job session should carry. Timestamps are parsed as explicit UTC
 #: instants by the library, so the zone only affects how results are displayed.
@@ -58,6 +58,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/quarry/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` to a fresh shared folder and read it back, so it is computed once."""
+    path = scratch_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def scratch_database(spark: SparkSession, name: str = "quarry_scratch") -> str:
     """A catalog database stored under the checkpoint root, created on first use."""
     if not spark.catalog.databaseExists(name):

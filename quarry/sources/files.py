@@ -38,13 +38,13 @@ def read_csv_typed(
     cast leniently to its types (:func:`quarry.functions.casts.lenient_cast`): '3.0' in an
     integer column is 3, and text that does not fit a type becomes NULL instead of
     failing the job. No inference pass runs. Without ``schema`` Spark infers the types
-    from the data, which costs a full extra pass.
+    from the data, which costs a full extra pass; times are read as UTC.
     """
     from quarry.functions.casts import lenient_cast
 
     reader = spark.read.options(**_READ).option("sep", sep).option("mode", "PERMISSIVE")
     if schema is None:
-        return reader.option("inferSchema", "true").csv(path)
+        return reader.option("inferSchema", "true").option("timeZone", "UTC").csv(path)
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     text = StructType([StructField(f.name, StringType()) for f in schema.fields])
