@@ -9,7 +9,7 @@ to one row per movie before any join with the catalogue or any genre explode.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -86,6 +86,18 @@ def user_rating_activity(ratings: DataFrame) -> DataFrame:
     )
 
 
+def user_rating_streaks(ratings: DataFrame) -> DataFrame:
+    """Per user, the longest run of consecutive UTC days with at least one rating.
+
+    Days that follow each other keep the same distance to their rank, which names the run.
+    """
+    day = F.floor(F.col("rated_at") / 86_400)
+    days = ratings.select("user_id", day.alias("day")).where("day is not null").distinct()
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy("day"))
+    runs = days.select("user_id", (F.col("day") - rank).alias("run")).groupBy("user_id", "run").agg(F.count("*").alias("days"))
+    return runs.groupBy("user_id").agg(F.max("days").alias("streak_days"))
+
+
 def genre_avg_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Mean rating per genre token, each rating counted once per token of its movie.
 
@@ -383,6 +395,10 @@ def rating_time_of_day_from_tables(spark: SparkSession, folder: str) -> DataFram
     return rating_time_of_day(_ratings(spark, folder))
 
 
+def user_rating_streaks_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return user_rating_streaks(_ratings(spark, folder))
+
+
 def _saved(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write ``df`` as a CSV folder under the session's checkpoint root; return what was stored."""
     path = scratch_path(spark, name)

@@ -83,3 +83,21 @@ def test_only_bounded_broadcast_hints(spark, folder):
     logical = movies.top_rated_movies(m, r)._jdf.queryExecution().analyzed().toString()
     hints = logical.count("strategy=broadcast")
     assert hints == 1 and "GlobalLimit 10" in logical
+
+
+def test_user_rating_streaks(spark):
+    from quarry.plans.movies import user_rating_streaks
+
+    day = 86_400
+    first = 1_577_664_000  # 30 December 2019, 00:00 UTC
+    times = [first, first + day, first + 2 * day - 1, first + 2 * day, first + 6 * day]
+    rows = [(1, t) for t in times] + [(2, first + 5)]
+    found = user_rating_streaks(spark.createDataFrame(rows, "user_id long, rated_at long")).collect()
+    assert {r.user_id: r.streak_days for r in found} == {1: 3, 2: 1}
+
+
+def test_amounts_keep_every_decimal(spark):
+    from quarry.functions.numeric import exact_amount, rounded_double
+
+    row = spark.createDataFrame([(1, 1.0049999)], "q int, p double").select(rounded_double(exact_amount("q", "p"))).first()
+    assert row[0] == 1.0
