@@ -55,6 +55,22 @@ def find_anchors(data: np.ndarray, length: int) -> pd.DataFrame:
     })
 
 
+def split_own_repeats(found: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The distinct stretches of one text, and the runs of windows that it holds several times.
+
+    A text that says the same over and over has as many stretches as repetitions. It takes no
+    other text to see that they repeat, and others need only one of each to compare with.
+    Runs look like stretches, with a `rel` of -1.
+    """
+    if len(set(found["seg"].tolist())) == len(found):
+        return found, found.iloc[:0]
+    again = found[found.duplicated(["key", "seg"], keep=False)]
+    lo, ends = again["lo"].to_numpy(), (again["lo"] + again["windows"]).to_numpy()
+    starts = np.flatnonzero(np.concatenate([[True], lo[1:] != ends[:-1]])) if len(again) else np.zeros(0, np.int64)
+    runs = again.iloc[starts].assign(windows=ends[np.append(starts[1:], len(again))[: len(starts)] - 1] - lo[starts], rel=-1)
+    return found.drop_duplicates(["key", "seg"]), runs
+
+
 class _Collision(Exception):
     """The bytes contradict what equal hashes claimed."""
 
@@ -172,10 +188,11 @@ def repeated_windows(texts: list[bytes], keys: np.ndarray, rel: np.ndarray, wind
 
 def _solve(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     """Runs of repeated windows (text, first, last) among all rows of some keys."""
-    rows = rows.sort_values(["key", "seg"], kind="stable").reset_index(drop=True)
+    known = rows[rows["rel"] < 0]
+    rows = rows[rows["rel"] >= 0].sort_values(["key", "seg"], kind="stable").reset_index(drop=True)
     group = rows.groupby(["key", "seg"], sort=False)
     number, copies = group.ngroup().to_numpy(), group["lo"].transform("size").to_numpy()
-    copied = rows[copies > 1]
+    copied = pd.concat([known, rows[copies > 1]])
     out = [pd.DataFrame({"text_id": copied["text_id"], "first": copied["lo"], "last": copied["lo"] + copied["windows"] - 1})]
     distinct = rows[(~rows.duplicated(["key", "seg"])) & rows["stretch"].notna()]
     distinct = distinct[distinct.duplicated("key", keep=False)]
@@ -194,14 +211,14 @@ def _solve(rows: pd.DataFrame, length: int) -> pd.DataFrame:
 def find_repeats(docs: DataFrame, *, length: int = 400, max_stretches: int = 50_000) -> DataFrame:
     """Repeated windows per distinct text: text_id (MD5 of its bytes) and `runs` of (first, last).
 
-    Anchors that occur more than `max_stretches` times are spread: their windows are filed
+    Anchors of more than `max_stretches` stretches, equal ones of a text counted once, are spread: their windows are filed
     one by one under their own hashes instead, which gives the same result.
     """
     data = docs.select(F.col("text").cast("binary").alias("data"))
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [find_anchors(W.as_bytes(text), length)[["key", "seg"]] for text in batch["data"]]
+            found = [split_own_repeats(find_anchors(W.as_bytes(text), length))[0][["key", "seg"]] for text in batch["data"]]
             if found:
                 yield pd.concat(found)
 
@@ -217,9 +234,9 @@ def find_repeats(docs: DataFrame, *, length: int = 400, max_stretches: int = 50_
         for batch in batches:
             out, waiting = [], 0
             for text in batch["data"]:
-                found = find_anchors(W.as_bytes(text), length)
+                found, runs = split_own_repeats(find_anchors(W.as_bytes(text), length))
                 found = found[holds(again, found["key"].to_numpy())]
-                if not len(found):
+                if not len(found) and not len(runs):
                     continue
                 spread = holds(frequent, found["key"].to_numpy())
                 if spread.any():
@@ -232,6 +249,8 @@ def find_repeats(docs: DataFrame, *, length: int = 400, max_stretches: int = 50_
                 found["stretch"] = [
                     text[lo : lo + n + length - 1] if s else None for lo, n, s in zip(found["lo"], found["windows"], ship, strict=True)
                 ]
+                if len(runs):
+                    found = pd.concat([found, runs.assign(stretch=None)])
                 found["text_id"] = hashlib.md5(text).digest()
                 out.append(found)
                 waiting += int(found["windows"].sum()) + length * len(found)

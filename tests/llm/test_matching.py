@@ -80,6 +80,19 @@ def test_cut_repeats(spark, max_stretches):
     assert [(found[i].n_bytes, found[i].n_removed, found[i].n_spans, bytes(found[i].kept)) for i in range(len(texts))] == wanted
 
 
+def test_lines_repeated_inside_texts(spark):
+    rng = random.Random(9)
+    lines = [f"{rng.randrange(10**6)} is it." for _ in range(3)]
+    texts = [f"{rng.random()} {rng.choice(lines) * rng.choice([1, 3, 9, 30])} {rng.random()}" * rng.choice([1, 1, 2]) for _ in range(60)]
+    alone = "only here, over and over; " * 12
+    for some in (texts, [alone], [alone, None, alone[3:90]]):
+        docs = spark.createDataFrame(list(enumerate(some)), "doc_id int, text string").repartition(3)
+        wanted = list(_cut([(t or "").encode() for t in some], 60))
+        for most in (50_000, 5):
+            found = {r.doc_id: r.repeats for r in repeats.cut_repeats(docs, length=60, max_stretches=most).collect()}
+            assert [(found[i].n_bytes, found[i].n_removed, found[i].n_spans, bytes(found[i].kept)) for i in range(len(some))] == wanted
+
+
 def test_repeated_stretches_survive_hash_collisions(monkeypatch):
     real = repeats.W.span_hashes
     calls = iter(range(10**9))
