@@ -36,18 +36,25 @@ def build_session(app_name: str = "quarry", conf: dict | None = None) -> SparkSe
     return builder.getOrCreate()
 
 
+def is_local(master: str) -> bool:
+    """Whether a session with this master runs in one process, on one machine's disk."""
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When neither is
-    set, falls back to a ``_quarry_checkpoints`` folder under the session's warehouse
-    directory, which is shared storage wherever catalog tables are. The library never
-    invents a machine-local temporary folder.
+    set, a local session uses a ``_quarry_checkpoints`` folder under its warehouse
+    directory; on a cluster that is an error, since executors would each write to a disk of
+    their own.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not is_local(spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_quarry_checkpoints"
     return root.rstrip("/")

@@ -132,30 +132,55 @@ def _marks(topic: FileTopic) -> str:
     return f"{topic.path.rstrip('/')}/_offsets"
 
 
+def _published_tags(spark: SparkSession, topic: FileTopic) -> set[str]:
+    """Tags of the publishes that have a folder in the topic."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(topic.path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(root)]
+    return {name.removeprefix("publish-") for name in names if name.startswith("publish-")}
+
+
+def _publish_folder(topic: FileTopic, tag: str) -> str:
+    return f"{topic.path.rstrip('/')}/publish-{tag}"
+
+
 def _next_offset(spark: SparkSession, topic: FileTopic) -> int:
     """One more than the largest offset in the topic, or 0 for a new topic.
 
     Every publish leaves a one-row mark with its last offset, so this reads the marks,
-    not the messages. Only a topic folder this module has never published to is scanned,
-    once, for its largest offset. Read before the write starts.
+    not the messages. Messages are scanned only where a mark is missing: in a folder whose
+    publish stopped before leaving one, or in a topic without any marks.
     """
+    if not _path_exists(spark, topic.path):
+        return 0
+    top, marked = None, []
     if _path_exists(spark, _marks(topic)):
-        marks = spark.read.schema("end long").option("recursiveFileLookup", "true").json(_marks(topic))
-        top = marks.agg(F.max("end")).first()[0]
-    elif _path_exists(spark, topic.path):
+        marks = spark.read.schema("tag string, end long").option("recursiveFileLookup", "true").json(_marks(topic))
+        top, marked = marks.agg(F.max("end"), F.collect_set("tag")).first()
+    if top is None:
         top = read_topic(spark, topic).agg(F.max("offset")).first()[0]
-    else:
-        top = None
+    elif lost := _published_tags(spark, topic) - set(marked):
+        found = spark.read.schema(ENVELOPE).parquet(*[_publish_folder(topic, tag) for tag in sorted(lost)])
+        top = max(top, found.agg(F.coalesce(F.max("offset"), F.lit(-1))).first()[0])
     return 0 if top is None else int(top) + 1
 
 
+def _leave_mark(spark: SparkSession, topic: FileTopic, tag: str, base: int) -> None:
+    """Record the last offset of a publish; an empty one repeats the end before it."""
+    end = F.greatest(F.max("offset"), F.lit(base - 1).cast("long")).alias("end")
+    last = spark.read.schema(ENVELOPE).parquet(_publish_folder(topic, tag)).agg(end)
+    last.select(F.lit(tag).alias("tag"), "end").coalesce(1).write.mode("overwrite").json(f"{_marks(topic)}/{tag}")
+
+
 def publish(messages: DataFrame, topic: Topic, batch_tag: str | None = None) -> None:
     """Publish every row of ``messages`` (a ``value`` column, optional ``key``).
 
     Keys are sent only if the frame has a ``key`` column; rows keep their order in the
     frame. For a file topic the rows go into their own sub-folder named by ``batch_tag``
-    (written with overwrite, so republishing the same tag replaces rather than repeats),
-    and offsets continue above every offset already in the topic.
+    and offsets continue above every offset already in the topic. A tag whose folder is
+    complete is not written again, so a replay neither repeats its messages nor shows them
+    to running subscribers as new; an unfinished folder is replaced.
     """
     key = F.col("key").cast("string") if "key" in messages.columns else F.lit(None).cast("string")
     if isinstance(topic, KafkaTopic):
@@ -172,7 +197,12 @@ def publish(messages: DataFrame, topic: Topic, batch_tag: str | None = None) ->
     if topic.glob:
         raise ValueError("a topic selected by a file-name pattern is read-only; publish to a topic folder")
     spark = messages.sparkSession
+    tag = batch_tag or uuid.uuid4().hex
     base = _next_offset(spark, topic)
+    if _path_exists(spark, f"{_publish_folder(topic, tag)}/_SUCCESS"):
+        if not _path_exists(spark, f"{_marks(topic)}/{tag}/_SUCCESS"):
+            _leave_mark(spark, topic, tag, base)
+        return
     envelope = messages.select(
         key.alias("key"),
         F.col("value").cast("string").alias("value"),
@@ -182,12 +212,8 @@ def publish(messages: DataFrame, topic: Topic, batch_tag: str | None = None) ->
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestamp_type"),
     )
-    tag = batch_tag or uuid.uuid4().hex
-    folder = f"{topic.path.rstrip('/')}/publish-{tag}"
-    envelope.write.mode("overwrite").parquet(folder)
-    spark.read.parquet(folder).agg(F.max("offset").alias("end")).where(F.col("end").isNotNull()).coalesce(
-        1
-    ).write.mode("overwrite").json(f"{_marks(topic)}/{tag}")
+    envelope.write.mode("overwrite").parquet(_publish_folder(topic, tag))
+    _leave_mark(spark, topic, tag, base)
 
 
 def publish_stream(
@@ -196,7 +222,7 @@ def publish_stream(
     """Publish a streaming DataFrame; returns the started ``StreamingQuery``.
 
     Each micro-batch is published with a tag made of the checkpoint folder and the batch
-    id, so a batch replayed after a failure replaces its own earlier copy.
+    id, so a batch replayed after a failure is published once.
     """
     if isinstance(topic, KafkaTopic):
         key = F.col("key").cast("string") if "key" in messages.columns else F.lit(None).cast("string")

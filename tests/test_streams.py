@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import data_dir
+from quarry.session import is_local
 from quarry.sources.files import read_parquet_table, stream_parquet_table
 from quarry.sources.tables import CatalogTable, read_table
 from quarry.streaming import runs
@@ -261,3 +262,31 @@ def test_dedupe_does_not_depend_on_batching(spark, scratch):
     got = show_streams.read_show_dedupe(spark, out)
     want = show_streams.first_per_show(valid).select(got.columns)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_offsets_survive_a_lost_mark_and_replays_add_nothing(spark, scratch):
+    topic = FileTopic(path=f"{scratch}/topic")
+    values = spark.createDataFrame([("a",), ("b",)], "value string").coalesce(1)
+    publish(values, topic, "first")
+    publish(values.limit(0), topic, "empty")
+
+    def read_new():
+        copy = show_streams.stream_subscribe_copy(spark, topic, f"{scratch}/copy", f"{scratch}/ckpt")
+        copy.awaitTermination()
+        return spark.read.parquet(f"{scratch}/copy").count()
+
+    assert read_new() == 2
+    # A publish that stopped before it left its mark: the messages are there, the mark is not.
+    stopped = read_topic(spark, topic).withColumn("offset", F.col("offset") + 2)
+    stopped.coalesce(1).write.parquet(f"{topic.path}/publish-stopped")
+    publish(values, topic, "next")
+    assert read_new() == 6
+    for tag in ("first", "stopped", "next"):
+        publish(values, topic, tag)
+    assert read_new() == 6
+    assert sorted(r.offset for r in read_topic(spark, topic).collect()) == list(range(6))
+
+
+def test_cluster_sessions_need_a_shared_folder():
+    assert is_local("local") and is_local("local[8]")
+    assert not is_local("local-cluster[3,2,1024]") and not is_local("yarn") and not is_local("spark://host:7077")
