@@ -64,14 +64,28 @@ def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _locate(spark: SparkSession, path: str):
+    """The path and the Hadoop file system that holds it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _locate(spark, path)
+    return fs.exists(hpath)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, asked of the Hadoop file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _locate(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` ran to its end."""
+    return path_exists(spark, f"{folder}/_SUCCESS")
+
+
 def stream_parquet_table(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
     """Table ``name`` of a table folder read as a stream: each new file is new input.
 

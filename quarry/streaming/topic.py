@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from quarry.sources.files import is_complete, path_exists
+
 ENVELOPE = StructType(
     [
         StructField("key", StringType()),
@@ -119,13 +121,6 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     return _file_reader(spark.read, topic).parquet(topic.path)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _marks(topic: FileTopic) -> str:
     # A folder whose name starts with '_' is skipped by Spark's file listing, so the
     # marks never show up as messages.
@@ -152,10 +147,10 @@ def _next_offset(spark: SparkSession, topic: FileTopic) -> int:
     not the messages. Messages are scanned only where a mark is missing: in a folder whose
     publish stopped before leaving one, or in a topic without any marks.
     """
-    if not _path_exists(spark, topic.path):
+    if not path_exists(spark, topic.path):
         return 0
     top, marked = None, []
-    if _path_exists(spark, _marks(topic)):
+    if path_exists(spark, _marks(topic)):
         marks = spark.read.schema("tag string, end long").option("recursiveFileLookup", "true").json(_marks(topic))
         top, marked = marks.agg(F.max("end"), F.collect_set("tag")).first()
     if top is None:
@@ -199,8 +194,8 @@ def publish(messages: DataFrame, topic: Topic, batch_tag: str | None = None) ->
     spark = messages.sparkSession
     tag = batch_tag or uuid.uuid4().hex
     base = _next_offset(spark, topic)
-    if _path_exists(spark, f"{_publish_folder(topic, tag)}/_SUCCESS"):
-        if not _path_exists(spark, f"{_marks(topic)}/{tag}/_SUCCESS"):
+    if is_complete(spark, _publish_folder(topic, tag)):
+        if not is_complete(spark, f"{_marks(topic)}/{tag}"):
             _leave_mark(spark, topic, tag, base)
         return
     envelope = messages.select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -200,6 +201,45 @@ def test_staging_append_skips_known_ids_and_replays(spark, scratch):
     assert result.where(F.col("title").contains("'")).count() == earlier.where(F.col("title").contains("'")).count()
 
 
+def _show_message(partition, offset, show_id, title):
+    """A message made up for the test."""
+    value = json.dumps({**dict.fromkeys(KEYS, "1"), "id": str(show_id), "title": title})
+    return (None, value, "shows", partition, offset, None, 0)
+
+
+def test_staging_keeps_the_lowest_message_whatever_the_batching(spark, scratch):
+    target = CatalogTable(f"staging_{abs(hash(scratch)) % 10**8}_order")
+    columns = "rowid long, id long, title string, year int, age string, imdb string, rottentomatoes string, isnetflix int, ishulu int, isprimevideo int"
+    earlier = [(0, 1, "it's here", 2000, "", "", "", 0, 0, 0), (0, None, "no id", 2000, "", "", "", 0, 0, 0)]
+    spark.createDataFrame([*earlier, earlier[0]], columns).write.saveAsTable(target.name)
+    topic = FileTopic(path=f"{scratch}/topic", name="shows")
+
+    def ingest(name, *messages, **options):
+        spark.createDataFrame(messages, ENVELOPE).coalesce(1).write.parquet(f"{topic.path}/{name}")
+        return resume(f"{scratch}/ckpt", **options)
+
+    def resume(checkpoint, **options):
+        show_streams.stream_topic_to_staging(spark, topic, target, f"{scratch}/rejects", checkpoint, **options).awaitTermination()
+        return sorted(((r.id or 0, r.title) for r in read_table(spark, target).collect()))
+
+    def replay(batch):
+        """Run a batch again, as after a stop between its writes and its commit."""
+        commits = Path(f"{scratch}/ckpt/commits".removeprefix("file:"))
+        (commits / f".{batch}.crc").unlink(missing_ok=True)
+        (commits / str(batch)).unlink()
+        return resume(f"{scratch}/ckpt")
+
+    old = [(0, "no id"), (1, "it's here"), (1, "it's here")]
+    assert ingest("a", _show_message(3, 0, 7, "third"), _show_message(3, 1, 8, "other")) == [*old, (7, "third"), (8, "other")]
+    assert replay(0) == [*old, (7, "third"), (8, "other")]
+    lower = ingest("b", _show_message(0, 5, 7, "first"), _show_message(0, 6, 1, "late"), _show_message(0, 7, 9, "new"))
+    assert lower == [*old, (7, "first"), (8, "other"), (9, "new")]
+    assert replay(1) == lower
+    assert ingest("c", _show_message(1, 0, 7, "second")) == lower
+    assert ingest("d", _show_message(0, 0, 8, "ranked last"), keep_added=True) == lower
+    assert resume(f"{scratch}/another") == lower
+
+
 def test_running_movie_averages_match_batch(spark):
     folder = data_dir("odd")
     streamed = runs.stream_movie_avg_ratings_from_tables(spark, folder)
