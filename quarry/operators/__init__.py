@@ -12,24 +12,14 @@ from quarry.operators.quality import (
 )
 from quarry.operators.relational import (
     count_where,
-    derive_columns,
     distinct_count,
     distinct_count_expr,
     filter_all_flags,
     filter_any_equals,
-    filter_compare,
-    group_avg,
     group_conditional_rate,
     group_count,
-    group_min_max,
-    group_sum,
-    join_aggregates,
-    join_chain,
-    join_inner,
     most_frequent,
-    project_rename,
     row_count,
-    sort_rows,
     top_k,
     top_k_lookup,
 )
@@ -41,7 +31,6 @@ __all__ = [
     "approx_quantiles",
     "conform_schema",
     "count_where",
-    "derive_columns",
     "describe_columns",
     "distinct_count",
     "distinct_count_expr",
@@ -49,21 +38,12 @@ __all__ = [
     "drop_sentinel",
     "filter_all_flags",
     "filter_any_equals",
-    "filter_compare",
-    "group_avg",
     "group_conditional_rate",
     "group_count",
-    "group_min_max",
-    "group_sum",
-    "join_aggregates",
-    "join_chain",
-    "join_inner",
     "most_frequent",
     "null_profile",
-    "project_rename",
     "row_count",
     "schema_mismatches",
-    "sort_rows",
     "top_k",
     "top_k_lookup",
     "validate_schema",

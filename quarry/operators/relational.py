@@ -1,4 +1,4 @@
-"""Relational building blocks: projections, filters, joins, grouped aggregates and top-k.
+"""Relational building blocks: filters, a top-k lookup, counts and top-k.
 
 Each returns a lazy DataFrame. Nothing is collected; scalar answers are one-row frames.
 Grouped aggregates are plain ``groupBy().agg()`` so Spark does map-side partial
@@ -7,7 +7,7 @@ aggregation before the shuffle, which also absorbs hot keys.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,33 +21,7 @@ def _cols(names) -> list[Column]:
     return [as_col(n) for n in names]
 
 
-# -- projections and filters -----------------------------------------------------------
-
-
-def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Keep the listed columns under new names, in the mapping's order; duplicates stay."""
-    return df.select(*[as_col(src).alias(dst) for src, dst in mapping.items()])
-
-
-def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Add or replace columns in one projection; NULL inputs give NULL."""
-    return df.withColumns(dict(exprs))
-
-
-_OPS = {
-    ">": lambda c, v: c > v,
-    ">=": lambda c, v: c >= v,
-    "<": lambda c, v: c < v,
-    "<=": lambda c, v: c <= v,
-    "=": lambda c, v: c == v,
-    "==": lambda c, v: c == v,
-    "!=": lambda c, v: c != v,
-}
-
-
-def filter_compare(df: DataFrame, col, op: str, value) -> DataFrame:
-    """Keep rows where ``col op value`` is true; NULL never passes."""
-    return df.where(_OPS[op](as_col(col), F.lit(value)))
+# -- filters ---------------------------------------------------------------------------
 
 
 def filter_any_equals(df: DataFrame, cols: Sequence[str], value) -> DataFrame:
@@ -69,28 +43,6 @@ def filter_all_flags(df: DataFrame, flags: Sequence[str]) -> DataFrame:
 # -- joins -------------------------------------------------------------------------------
 
 
-def join_inner(left: DataFrame, right: DataFrame, key) -> DataFrame:
-    """Inner equi-join on same-named columns; the key appears once and NULL never matches.
-
-    No hint is given: with AQE, Spark picks broadcast-hash only when the runtime size of
-    a side is under the broadcast threshold, and splits skewed partitions otherwise.
-    """
-    return left.join(right, on=key, how="inner")
-
-
-def join_chain(first: DataFrame, steps: Sequence[tuple[DataFrame, object]]) -> DataFrame:
-    """Join several tables in turn, each step on its own key."""
-    out = first
-    for other, key in steps:
-        out = out.join(other, on=key, how="inner")
-    return out
-
-
-def join_aggregates(left: DataFrame, right: DataFrame, keys) -> DataFrame:
-    """Line up two grouped results on their keys; groups present on one side only vanish."""
-    return left.join(right, on=keys, how="inner")
-
-
 def top_k_lookup(df: DataFrame, order: Sequence[Column], k: int, dim: DataFrame, key: str) -> DataFrame:
     """Take the first ``k`` rows of ``df`` in ``order``, then attach ``dim``'s columns.
 
@@ -130,23 +82,6 @@ def group_count(df: DataFrame, keys, col=None, name: str = "count") -> DataFrame
     return df.groupBy(*_cols(keys)).agg(counted.alias(name))
 
 
-def group_sum(df: DataFrame, keys, expr: Column, name: str = "total", scale: int | None = None) -> DataFrame:
-    """Sum per group, rounding after the sum when ``scale`` is given."""
-    total = F.sum(expr)
-    if scale is not None:
-        total = F.round(total, scale)
-    return df.groupBy(*_cols(keys)).agg(total.alias(name))
-
-
-def group_avg(df: DataFrame, keys, col, name: str = "avg") -> DataFrame:
-    """Unrounded mean per group, skipping NULLs."""
-    return df.groupBy(*_cols(keys)).agg(F.avg(as_col(col)).alias(name))
-
-
-def group_min_max(df: DataFrame, keys, expr: Column, prefix: str = "") -> DataFrame:
-    return df.groupBy(*_cols(keys)).agg(F.min(expr).alias(f"{prefix}min"), F.max(expr).alias(f"{prefix}max"))
-
-
 def group_conditional_rate(df: DataFrame, keys, predicate: Column) -> DataFrame:
     """Rows, hits and hit ratio per group; a NULL predicate is a miss."""
     hits = F.count_if(F.coalesce(predicate, F.lit(False)))
@@ -160,11 +95,6 @@ def group_conditional_rate(df: DataFrame, keys, predicate: Column) -> DataFrame:
 # -- ordering ----------------------------------------------------------------------------
 
 
-def sort_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Global sort (range-partitioned by Spark, not collected)."""
-    return df.orderBy(*order)
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int | None) -> DataFrame:
     """First ``k`` rows of an ordering; the order must end in a unique tie-breaker.
 

@@ -17,7 +17,7 @@ from quarry.functions.numeric import exact_amount, rounded_double
 from quarry.operators.relational import row_count, top_k
 from quarry.session import stored
 from quarry.sources.files import read_csv_typed, read_parquet_table
-from quarry.sources.tables import write_table
+from quarry.sources.tables import sql_over_views, write_table
 
 #: Column layout of the sales export.
 ORDER_LINES_SCHEMA = StructType(
@@ -51,6 +51,19 @@ def top_products_by_revenue(order_lines: DataFrame, k: int | None = 10) -> DataF
     return top_k(ranked, order, k)
 
 
+#: Lines, distinct known unit prices and their range, per product.
+PRODUCT_PRICE_RANGE_SQL = """
+SELECT product, COUNT(*) AS line_count, COUNT(DISTINCT price) AS price_count,
+       MIN(price) AS lowest_price, MAX(price) AS highest_price
+FROM order_lines GROUP BY product
+"""
+
+
+def product_price_range(order_lines: DataFrame) -> DataFrame:
+    """How unit prices vary per product, in SQL over a view; a NULL product is a group."""
+    return sql_over_views(order_lines.sparkSession, PRODUCT_PRICE_RANGE_SQL, order_lines=order_lines)
+
+
 def order_amount_stats(order_lines: DataFrame) -> DataFrame:
     """Per order: total amount and smallest and largest line amount, rounded to cents.
 
@@ -222,6 +235,10 @@ def hourly_order_counts_from_tables(spark: SparkSession, folder: str) -> DataFra
     return hourly_order_counts(_lines(spark, folder))
 
 
+def product_price_range_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return product_price_range(_lines(spark, folder))
+
+
 def order_basket_sizes_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return order_basket_sizes(_lines(spark, folder))
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.streaming.changes import changes_writer, read_changes
+
 
 def running_movie_totals(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("movie_id").agg(
@@ -21,13 +23,21 @@ def running_movie_totals(ratings: DataFrame) -> DataFrame:
     )
 
 
-def stream_movie_avg_ratings(ratings: DataFrame, output: str, checkpoint: str, available_now: bool = True):
+def _latest_totals(changes: DataFrame) -> DataFrame:
+    """Each movie's totals as the last micro-batch that changed them left them."""
+    totals = F.struct("rating_count", "rating_sum", "rated", "batch_id")
+    latest = F.max_by(totals, F.col("batch_id")).alias("latest")
+    return changes.groupBy("movie_id").agg(latest).select("movie_id", "latest.*")
+
+
+def stream_movie_avg_ratings(
+    ratings: DataFrame, output: str, checkpoint: str, available_now: bool = True, fold_every: int = 100
+):
     """Start the running aggregate over a streaming ratings frame; returns the query."""
+    sink = changes_writer(output, _latest_totals, fold_every)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{output.rstrip('/')}/batch={batch_id}"
-        )
+        sink(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     writer = (
         running_movie_totals(ratings)
@@ -42,10 +52,6 @@ def stream_movie_avg_ratings(ratings: DataFrame, output: str, checkpoint: str, a
 
 def read_running_movie_averages(spark: SparkSession, output: str) -> DataFrame:
     """Current count and mean rating per movie from the stream's output folders."""
-    changes = spark.read.parquet(output)
-    latest = F.max_by(F.struct("rating_count", "rating_sum", "rated"), F.col("batch_id")).alias("latest")
-    return changes.groupBy("movie_id").agg(latest).select(
-        "movie_id",
-        F.col("latest.rating_count").alias("rating_count"),
-        F.try_divide(F.col("latest.rating_sum"), F.col("latest.rated")).alias("avg_rating"),
+    return _latest_totals(read_changes(spark, output)).select(
+        "movie_id", "rating_count", F.try_divide(F.col("rating_sum"), F.col("rated")).alias("avg_rating")
     )

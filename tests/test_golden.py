@@ -203,3 +203,61 @@ def test_latency_by_group_and_unknown_band(spark):
     users = spark.createDataFrame([(1, "L", "n/a"), (2, "L", "70")], "user_id long, location string, age string")
     bands = _rows(books.user_age_segments(users, unknown_label="Unknown").orderBy("user_id").select("customer_category"))
     assert bands == [("Unknown",), ("Senior",)]
+
+
+def test_wins_per_team(abc_matches):
+    # The match without a margin was dropped before.
+    assert sorted(_rows(matches.wins_per_team(abc_matches))) == [("A", 2), ("B", 1)]
+
+
+def test_movie_figures(spark):
+    m = spark.createDataFrame([(1, "M1", "a"), (2, "M2", "a")], "movie_id long, title string, genres string")
+    new_year_2001 = 978307200
+    r = spark.createDataFrame(
+        [(1, 1, 4.0, new_year_2001 - 1), (2, 1, 5.0, new_year_2001), (1, 2, 5.0, new_year_2001), (1, 2, 5.0, new_year_2001)],
+        "user_id long, movie_id long, rating double, rated_at long",
+    )
+    assert sorted(_rows(movies.movie_avg_ratings(r).select("movie_id", "avg_rating"))) == [(1, 4.5), (2, 5.0)]
+    years = {row[0]: row[1] for row in movies.ratings_per_year(r).collect()}
+    assert years == {2000: 1, 2001: 3}
+
+
+def test_places_with_most_orders(spark):
+    orders = spark.createDataFrame(
+        [(f"o{i}", c, "delivered", None, None) for i, c in enumerate(["c1", "c2", "c3", "c3", "gone"])],
+        "order_id string, customer_id string, order_status string, purchased_at string, approved_at string",
+    )
+    customers = spark.createDataFrame(
+        [("c1", "u1", "Y", "S1"), ("c2", "u2", "X", "S1"), ("c3", "u3", "Z", "S2")],
+        "customer_id string, customer_unique_id string, customer_city string, customer_state string",
+    )
+    assert _rows(shop.top_cities(orders, customers)) == [("Z", 2), ("X", 1), ("Y", 1)]
+    assert _rows(shop.top_state(orders, customers)) == [("S1", 2)]
+
+
+def test_show_rankings_job_writes_six_outputs(spark, scratch):
+    rows = [
+        (1, 1, "All", 2000, "7+", 7.0, 50, True, True, True),
+        (2, 2, "Netflix", 2000, "7+", 9.0, None, True, False, False),
+        (3, 3, "Hulu", 2001, "", 8.0, 70, False, True, False),
+        (4, 4, "Prime", 2001, None, 6.5, 10, False, False, True),
+    ]
+    name = f"clean_{abs(hash(scratch)) % 10**8}"
+    spark.createDataFrame(rows, shows.CLEAN_SCHEMA).write.saveAsTable(name)
+    assert sorted(_rows(shows.show_rankings_job(spark, name, scratch))) == [(2000, 2), (2001, 2)]
+    stored = {
+        "top_shows": [("Netflix", 9.0, 2000, "7+"), ("Hulu", 8.0, 2001, ""), ("All", 7.0, 2000, "7+"), ("Prime", 6.5, 2001, None)],
+        "platform_counts": [(True, 2), (False, 2)],
+        "top_shows_on_all_platforms": [("All", 7.0, 2000)],
+        "top_shows_on_isnetflix": [("Netflix", 9.0, 2000), ("All", 7.0, 2000)],
+        "top_shows_on_ishulu": [("Hulu", 8.0, 2001), ("All", 7.0, 2000)],
+        "top_shows_on_isprimevideo": [("All", 7.0, 2000), ("Prime", 6.5, 2001)],
+    }
+    for output, want in stored.items():
+        assert sorted(_rows(spark.read.parquet(f"{scratch}/{output}")), key=str) == sorted(want, key=str), output
+
+
+def test_product_price_range(spark):
+    lines = spark.createDataFrame([("a", 1.5), ("a", 2.0), ("a", 2.0), ("b", None), (None, 3.0)], "product string, price double")
+    got = sorted(_rows(sales.product_price_range(lines)), key=str)
+    assert got == sorted([("a", 3, 2, 1.5, 2.0), ("b", 1, 0, None, None), (None, 1, 1, 3.0, 3.0)], key=str)

@@ -9,27 +9,17 @@ from quarry.operators import (
     age_bands,
     conform_schema,
     count_where,
-    derive_columns,
     describe_columns,
     distinct_count,
     drop_nulls,
     drop_sentinel,
     filter_all_flags,
     filter_any_equals,
-    filter_compare,
-    group_avg,
     group_conditional_rate,
     group_count,
-    group_min_max,
-    group_sum,
-    join_aggregates,
-    join_chain,
-    join_inner,
     most_frequent,
     null_profile,
-    project_rename,
     row_count,
-    sort_rows,
     top_k,
     top_k_lookup,
     validate_schema,
@@ -40,14 +30,10 @@ def _rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def test_projection_and_filters(spark):
+def test_filters(spark):
     df = spark.createDataFrame(
         [("a", 1, True, True), ("b", None, True, False), ("a", 3, None, True)], "`Team 1` string, n int, f1 boolean, f2 boolean"
     )
-    assert project_rename(df, {"Team 1": "team", "n": "count"}).columns == ["team", "count"]
-    assert _rows(derive_columns(df, {"twice": F.col("n") * 2}).select("twice")) == [(2,), (None,), (6,)]
-    assert _rows(filter_compare(df, "n", ">", 1).select("n")) == [(3,)]
-    assert _rows(filter_compare(df, "Team 1", "!=", "a").select("n")) == [(None,)]
     assert len(_rows(filter_any_equals(df.withColumn("t2", F.lit("b")), ["Team 1", "t2"], "a"))) == 2
     assert len(_rows(filter_any_equals(df.withColumn("t2", F.lit(None).cast("string")), ["Team 1", "t2"], "b"))) == 1
     assert _rows(filter_all_flags(df, ["f1", "f2"]).select("n")) == [(1,)]
@@ -67,15 +53,7 @@ def test_age_bands(spark):
     assert df.select(age_bands("a", unknown_label="Unknown")).collect()[-1][0] == "Unknown"
 
 
-def test_joins(spark):
-    facts = spark.createDataFrame([(1, "x"), (2, "y"), (None, "z")], "k int, v string")
-    dim = spark.createDataFrame([(1, "one"), (None, "none")], "k int, name string")
-    assert _rows(join_inner(facts, dim, "k")) == [(1, "x", "one")]
-    other = spark.createDataFrame([("x", 9)], "v string, w int")
-    assert _rows(join_chain(facts, [(dim, "k"), (other, "v")])) == [("x", 1, "one", 9)]
-    left = spark.createDataFrame([("a", "g", 1), ("b", "g", 2)], "team string, ground string, p1 long")
-    right = spark.createDataFrame([("a", "g", 5)], "team string, ground string, p2 long")
-    assert _rows(join_aggregates(left, right, ["team", "ground"])) == [("a", "g", 1, 5)]
+def test_top_k_lookup(spark):
     scores = spark.createDataFrame([(1, 5.0), (2, 4.0), (3, 5.0)], "k int, s double")
     names = spark.createDataFrame([(1, "one"), (3, "three")], "k int, name string")
     top = top_k_lookup(scores, [F.col("s").desc(), F.col("k").asc()], 2, names, "k")
@@ -89,16 +67,12 @@ def test_aggregates(spark):
     assert _rows(count_where(df, F.col("x") > 1)) == [(3,)]
     assert sorted(_rows(group_count(df, "g")), key=str) == sorted([("a", 3), ("b", 1), (None, 1)], key=str)
     assert sorted(_rows(group_count(df, "g", "x")), key=str) == sorted([("a", 3), ("b", 0), (None, 1)], key=str)
-    assert sorted(_rows(group_sum(df, "g", F.col("x") / 3, scale=2)), key=str) == sorted([("a", 1.67), ("b", None), (None, 1.33)], key=str)
-    assert sorted(_rows(group_avg(df, "g", "x")), key=str) == sorted([("a", 5 / 3), ("b", None), (None, 4.0)], key=str)
-    assert sorted(_rows(group_min_max(df, "g", F.col("x"))), key=str) == sorted([("a", 1.0, 2.0), ("b", None, None), (None, 4.0, 4.0)], key=str)
     rate = {r.g: (r.rows, r.hits, r.rate) for r in group_conditional_rate(df, "g", F.col("x") >= 2).collect()}
     assert rate["a"] == (3, 2, 2 / 3) and rate["b"] == (1, 0, 0.0)
 
 
 def test_ordering(spark):
     df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 1), (None, 2)], "k string, n int")
-    assert _rows(sort_rows(df, [F.col("n").desc(), F.col("k").asc_nulls_last()])) == [("a", 2), ("b", 2), (None, 2), ("c", 1)]
     assert _rows(top_k(df, [F.col("n").desc(), F.col("k").asc_nulls_last()], 2)) == [("a", 2), ("b", 2)]
     assert _rows(most_frequent(df, "n")) == [(2, 3)]
 

@@ -129,6 +129,8 @@ def test_clean_job_keeps_definition(spark, scratch):
     folder = data_dir("odd")
     read_parquet_table(spark, folder, "show_staging").write.saveAsTable("staging_for_clean")
     target = CatalogTable("clean_for_clean")
+    shows.clean_from_tables(spark, folder).limit(1).write.saveAsTable(target.name)
+    spark.sql("ALTER TABLE clean_for_clean SET TBLPROPERTIES ('owner_team' = 'catalogue')")
     for _ in range(2):
         result = shows.clean_shows_job(spark, CatalogTable("staging_for_clean"), target)
     assert result.clean.schema == shows.CLEAN_SCHEMA
@@ -138,6 +140,7 @@ def test_clean_job_keeps_definition(spark, scratch):
     assert years.count() == shows.shows_per_year_from_tables(spark, folder).count()
     overwrite_table(shows.clean_from_tables(spark, folder).limit(3), target)
     assert read_table(spark, target).count() == 3
+    assert spark.sql("SHOW TBLPROPERTIES clean_for_clean ('owner_team')").first()["value"] == "catalogue"
 
 
 def test_sql_over_views(spark):

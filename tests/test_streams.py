@@ -273,11 +273,11 @@ def test_running_averages_resume_across_files(spark, scratch):
         .option("recursiveFileLookup", "true")
         .parquet(src)
     )
-    rating_streams.stream_movie_avg_ratings(stream, out, ckpt).awaitTermination()
+    rating_streams.stream_movie_avg_ratings(stream, out, ckpt, fold_every=2).awaitTermination()
     parts[1].write.mode("append").parquet(f"{src}/b")
     parts[2].write.mode("append").parquet(f"{src}/c")
     for _ in range(2):  # resume, then a restart with nothing new
-        rating_streams.stream_movie_avg_ratings(stream, out, ckpt).awaitTermination()
+        rating_streams.stream_movie_avg_ratings(stream, out, ckpt, fold_every=2).awaitTermination()
     got = rating_streams.read_running_movie_averages(spark, out)
     want = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("a"))
     bad = got.join(want, "movie_id", "full").where("n is null or rating_count is null or rating_count != n or abs(avg_rating - a) > 1e-9")
@@ -292,13 +292,8 @@ def test_dedupe_does_not_depend_on_batching(spark, scratch):
         messages.where(F.col("partition") == p).coalesce(1).write.parquet(f"{topic.path}/p{p}")
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
     valid = show_streams.decode_show_messages(messages).where("status = 'valid'")
-    decoded_stream = show_streams.decode_show_messages(subscribe(spark, topic, max_files_per_trigger=1))
-    firsts = show_streams.first_per_show(decoded_stream.where("status = 'valid'"))
-    writer = firsts.writeStream.outputMode("update").foreachBatch(
-        lambda b, i: b.write.mode("overwrite").parquet(f"{out}/batch={i}")
-    ).option("checkpointLocation", ckpt).trigger(availableNow=True)
-    writer.start().awaitTermination()
-    assert spark.read.parquet(out).select("batch").distinct().count() > 1
+    show_streams.stream_show_dedupe(spark, topic, out, ckpt, max_files_per_trigger=1, fold_every=2).awaitTermination()
+    assert spark.read.parquet(out).select("generation").distinct().count() > 1
     got = show_streams.read_show_dedupe(spark, out)
     want = show_streams.first_per_show(valid).select(got.columns)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
