@@ -46,11 +46,11 @@ def filter_all_flags(df: DataFrame, flags: Sequence[str]) -> DataFrame:
 def top_k_lookup(df: DataFrame, order: Sequence[Column], k: int, dim: DataFrame, key: str) -> DataFrame:
     """Take the first ``k`` rows of ``df`` in ``order``, then attach ``dim``'s columns.
 
-    The limit comes first, so ids missing from ``dim`` leave fewer than ``k`` rows. The
-    limited side holds at most ``k`` rows, a proven bound, so it is broadcast.
+    The limit comes first, so ids missing from ``dim`` leave fewer than ``k`` rows. Spark
+    sees how small the limited side is and broadcasts it where it fits.
     """
     top = df.orderBy(*order).limit(k)
-    return dim.join(F.broadcast(top), on=key, how="inner")
+    return dim.join(top, on=key, how="inner")
 
 
 # -- aggregates --------------------------------------------------------------------------

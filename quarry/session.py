@@ -15,8 +15,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Start shuffles wide and let AQE coalesce them, so no partition outgrows memory.
-    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Stream state (first record per show id, running per-movie totals) never expires;
     # RocksDB keeps it off the JVM heap.
@@ -28,10 +26,22 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(app_name: str = "quarry", conf: dict | None = None) -> SparkSession:
-    """Session for the command-line entry points; the master comes from spark-submit."""
+def build_session(
+    app_name: str = "quarry", conf: dict | None = None, *, shuffle_partitions: int = 8192, stream_partitions: int = 200
+) -> SparkSession:
+    """Session for the command-line entry points; the master comes from spark-submit.
+
+    Batch shuffles start with ``shuffle_partitions``, which Spark merges where they turn out
+    small but never splits for an aggregate. The default suits shuffles up to some 4 TB;
+    for larger ones allow a partition per 500 MB. A stream keeps the ``stream_partitions``
+    of its first start for good. Entries of ``conf`` win.
+    """
+    sizes = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shuffle_partitions),
+        "spark.sql.shuffle.partitions": str(stream_partitions),
+    }
     builder = SparkSession.builder.appName(app_name)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    for key, value in {**RECOMMENDED_CONF, **sizes, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

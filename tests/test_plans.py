@@ -1,5 +1,5 @@
 """Physical plans: pruned and filtered scans, fused top-k, no Python in batch analyses,
-one scan per single-pass statistic, bounded broadcasts only."""
+one scan per single-pass statistic, no forced broadcasts."""
 
 from __future__ import annotations
 
@@ -77,12 +77,11 @@ def test_aggregate_before_dimension_join(spark, folder):
     assert join_at > 0 and "HashAggregate" in plan[join_at:]
 
 
-def test_only_bounded_broadcast_hints(spark, folder):
+def test_no_broadcast_is_forced(spark, folder):
     m = read_parquet_table(spark, folder, "movies")
     r = read_parquet_table(spark, folder, "movie_ratings")
     logical = movies.top_rated_movies(m, r)._jdf.queryExecution().analyzed().toString()
-    hints = logical.count("strategy=broadcast")
-    assert hints == 1 and "GlobalLimit 10" in logical
+    assert "strategy=broadcast" not in logical and "GlobalLimit 10" in logical
 
 
 def test_user_rating_streaks(spark):
