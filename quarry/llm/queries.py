@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import byte_pairs, packing, quality_model, quality_rules, repeats, similar_sets, toxicity, vector_search, web_archives
+from quarry.llm import (
+    byte_pairs, packing, quality_model, quality_rules, repeats, sentence_pieces, similar_sets, toxicity, vector_search, web_archives, whitening,
+)
 from quarry.session import scratch_path
 
 
@@ -96,3 +98,27 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read.join(originals, "payload_digest", "left").select(
         "page_id", F.coalesce("own_bytes", "full_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
     )
+
+
+def sentence_piece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    model = f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    encoded = sentence_pieces.encode_pieces(docs, model).select("doc_id", "ids")
+    return sentence_pieces.decode_pieces(encoded, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four strongest components, scaled to unit variance.
+
+    A deviation beyond 64 bits is null; the operator itself gives it as a decimal.
+    """
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model, error = whitening.fit_whitening(vectors)
+    return whitening.whiten(vectors, model).select(
+        "vec_id", "component", F.lit(model.count).cast("long").alias("n"), F.expr("try_cast(deviation as long)").alias("deviation"),
+        "whitened", "explained", F.lit(error).cast("double").alias("identity_error"),
+    )
