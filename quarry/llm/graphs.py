@@ -16,17 +16,17 @@ FILTER_BITS = 1 << 26
 _ROW_BITS = 32_768
 
 
-def filter_of(keys: DataFrame) -> np.ndarray:
-    """A bit set of fixed size over the numbers in column `key`.
+def filter_of(keys: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
+    """A bit set of a given size, a power of two, over the numbers in column `key`.
 
     Tasks that rescan a corpus use it to leave out what surely has no partner. A false hit
     only costs work, so results don't depend on how full it is.
     """
-    bit = F.pmod("key", F.lit(FILTER_BITS))
+    bit = F.pmod("key", F.lit(bits))
     rows = keys.groupBy((bit / _ROW_BITS).cast("int").alias("row")).agg(
         F.expr(f"bitmap_construct_agg(pmod(key, {_ROW_BITS}))").alias("bits")
     )
-    out = np.zeros((FILTER_BITS // _ROW_BITS, _ROW_BITS // 8), np.uint8)
+    out = np.zeros((bits // _ROW_BITS, _ROW_BITS // 8), np.uint8)
     for row in rows.collect():
         out[row["row"]] = np.frombuffer(row["bits"], np.uint8)
     return out.ravel()
@@ -34,7 +34,7 @@ def filter_of(keys: DataFrame) -> np.ndarray:
 
 def holds(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which of the keys may be in the filter."""
-    bit = keys % FILTER_BITS
+    bit = keys % (8 * len(bits))
     return (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
 
 

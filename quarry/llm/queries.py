@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (
-    byte_pairs, packing, quality_model, quality_rules, repeats, sentence_pieces, similar_sets, toxicity, vector_search, web_archives, whitening,
+    byte_pairs, collocations, packing, quality_model, quality_rules, repeats, sentence_pieces, similar_sets, toxicity,
+    vector_search, web_archives, whitening,
 )
 from quarry.session import scratch_path
 
@@ -100,6 +101,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best phrases of two to five words of each language."""
+    return collocations.mine_collocations(_table(spark, folder, "documents"))
+
+
 def sentence_piece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text decoded from them."""
     model = f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
