@@ -28,8 +28,8 @@ _IS_BREAK = np.zeros(256, dtype=bool)
 _IS_BREAK[list(BREAKS)] = True
 _IN_WORD = ~_IS_BREAK
 _IN_WORD[list(b" \t")] = False
-_PART_BYTES = 6_000_000
-_PART_ROWS = 1_000_000
+_PART_BYTES = 2_000_000
+_PART_ROWS = 300_000
 
 
 class Tokens:
