@@ -175,15 +175,29 @@ def count_phrases(docs: DataFrame, *, longest: int = 5, minimum: int = 100, crow
     crowded = np.sort(np.array([row[0] for row in pairs.where(F.col("n") > crowd).select("key").collect()], dtype=np.int64))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, tokens in read_tokens(batches):
-            phrases, counts, route = tokens.phrases(frequent, longest)
+        # Suffixes that a task meets again are shipped once, as long as they fit in memory.
+        held: dict[tuple[str, bytes], int] = {}
+        routes: dict[tuple[str, bytes], int] = {}
+
+        def shipped() -> pa.RecordBatch:
+            route = np.fromiter(map(routes.__getitem__, held), np.int64, len(held))
             spread = np.isin(route, crowded)
-            route[spread] = [zlib.crc32(phrase) for phrase, own in zip(phrases, spread.tolist(), strict=True) if own]
-            yield pa.RecordBatch.from_pydict({
-                "route": route, "spread": spread, "lang": pa.array([lang] * len(phrases), pa.string()),
-                "phrase": pa.array(phrases, pa.binary()).cast(pa.string()), "n": counts,
+            route[spread] = [zlib.crc32(phrase) for (_, phrase), own in zip(held, spread.tolist(), strict=True) if own]
+            return pa.RecordBatch.from_pydict({
+                "route": route, "spread": spread, "lang": pa.array([lang for lang, _ in held], pa.string()),
+                "phrase": pa.array([phrase for _, phrase in held], pa.binary()).cast(pa.string()), "n": np.fromiter(held.values(), np.int64, len(held)),
             })
 
+        for lang, tokens in read_tokens(batches):
+            for phrase, n, route in zip(*(x if isinstance(x, list) else x.tolist() for x in tokens.phrases(frequent, longest)), strict=True):
+                key = (lang, phrase)
+                held[key] = held.get(key, 0) + n
+                routes[key] = route
+            if len(held) > _PART_ROWS:
+                yield shipped()
+                held, routes = {}, {}
+        yield shipped()
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def solved(rows: pa.Table) -> Iterator[pa.RecordBatch]:
             for spread in (False, True):
