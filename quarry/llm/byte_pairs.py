@@ -120,14 +120,15 @@ def encode_texts(
 
     A null or empty text has no tokens. Texts of more than `chunk_chars` bytes are encoded
     in chunks, each distinct text once; chunks whose overlap holds no common boundary are
-    encoded together with the one before. Other columns and repeated rows pass unchanged.
+    encoded together with the one before. Other columns and repeated rows pass unchanged; a
+    column that is already called `column` is replaced.
     """
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         return encode_batch(texts.to_pylist(), rank_file, pattern)
 
-    key = "_text_digest"
+    docs, key = docs.drop(column), "_text_digest"
     is_long = F.coalesce(F.octet_length("text") > chunk_chars, F.lit(False))
     short = docs.where(~is_long).withColumn(column, encode("text"))
     long = docs.where(is_long).withColumn(key, F.sha2("text", 256))

@@ -22,7 +22,8 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, base rules and the trees' verdict for every document."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     model = quality_rules.fit_quality_trees(docs, _table(spark, folder, "labels"))
-    return quality_rules.apply_quality_rules(docs, model).select("doc_id", "quality_rules.*")
+    counts = [f"quality_rules.{name}" for name in (*quality_rules.COUNTS, "base_failed", "kept", "score")]
+    return quality_rules.apply_quality_rules(docs, model).select("doc_id", *counts)
 
 
 def _remainder(divisor: int) -> Column:
@@ -69,7 +70,7 @@ def repeated_passages_cut(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once passages of 400 bytes that occur again are cut."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return repeats.cut_repeats(docs).select(
-        "doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256")
+        "doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256"), "repeats.text"
     )
 
 

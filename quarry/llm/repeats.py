@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from quarry.llm import words as W
 from quarry.llm.graphs import filter_of, holds
 
 GRAM = 32
-_BATCH_BYTES = 6_000_000
+_BATCH_BYTES = 1_500_000
 
 
 def find_anchors(data: np.ndarray, length: int) -> pd.DataFrame:
@@ -157,6 +158,7 @@ def repeated_windows(texts: list[bytes], keys: np.ndarray, rel: np.ndarray, wind
     offsets = np.cumsum(sizes) - sizes
     anchors = offsets + rel
     try:
+        # One direction's arrays are freed before the other's are made.
         right = _Suffixes(data, anchors, np.minimum(sizes - rel, length), seed).longest_shared(keys)
         left = _Suffixes(data[::-1], len(data) - anchors, np.minimum(rel, length), seed).longest_shared(keys)
     except _Collision:
@@ -172,7 +174,7 @@ def repeated_windows(texts: list[bytes], keys: np.ndarray, rel: np.ndarray, wind
     a, b = order[pairs], order[pairs + 1]
 
     # Verify on the bytes: in full where a run of matches begins, then one more byte a step.
-    partner = np.full(len(data) + 1, -2)
+    partner = np.full(len(data) + 1, -2, np.int32)
     partner[start[a]] = start[b]
     head = partner[start[a] - 1] != start[b] - 1
     same = bool((data[start[a] + length - 1] == data[start[b] + length - 1]).all())
@@ -284,26 +286,39 @@ def find_repeats(docs: DataFrame, *, length: int = 400, max_stretches: int = 50_
 
 
 def cut_repeats(docs: DataFrame, *, length: int = 400, column: str = "repeats", **options: int) -> DataFrame:
-    """Add a struct column: n_bytes, n_removed, n_spans, removed (start and end of each span), kept.
+    """Add a struct column: n_bytes, n_removed, n_spans, removed (start and end of each span), kept, text.
 
     Every byte covered by a repeated window is removed; windows are judged on the input, not
-    on what is left. `kept` holds the other bytes joined, which may end inside a character.
-    A null text counts as an empty one. Other columns and repeated rows pass unchanged.
+    on what is left. `kept` holds the other bytes joined. `text` has them as characters, without
+    the bytes of characters that a cut went through. A null text counts as an empty one. Other
+    columns and repeated rows pass unchanged; a column that is already called `column` is replaced.
     """
-    runs = find_repeats(docs, length=length, **options).select(F.col("text_id").alias("_text_id"), F.col("runs").alias("_runs"))
-    fields = "n_bytes long, n_removed long, n_spans long, removed array<struct<start: long, end: long>>, kept binary"
-
-    @F.udf(fields, useArrow=False)
-    def cut(text: bytes | None, found: list | None) -> tuple:
-        text, spans = bytes(text or b""), []
-        for first, last in found or ():
+    runs = find_repeats(docs, length=length, **options)
+    fields = "n_bytes long, n_removed long, n_spans long, removed array<struct<start: long, end: long>>, kept binary, text string"
+    layout = pa.struct([
+        ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
+        ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept", pa.binary()), ("text", pa.string()),
+    ])
+
+    def cut_one(text: bytes, found: list[dict[str, int]]) -> tuple:
+        spans: list[list[int]] = []
+        for first, last in map(dict.values, found):
             if spans and first <= spans[-1][1]:
                 spans[-1][1] = max(spans[-1][1], last + length)
             else:
                 spans.append([first, last + length])
         kept = [text[a:b] for a, b in zip([0, *(s[1] for s in spans)], [*(s[0] for s in spans), len(text)], strict=True)]
-        return len(text), sum(b - a for a, b in spans), len(spans), spans, b"".join(kept)
-
-    keyed = docs.withColumn("_text_id", F.unhex(F.md5(F.col("text").cast("binary"))))
-    joined = keyed.join(runs, "_text_id", "left")
-    return joined.withColumn(column, cut(F.col("text").cast("binary"), "_runs")).select(*docs.columns, column)
+        removed = [{"start": a, "end": b} for a, b in spans]
+        return len(text), sum(b - a for a, b in spans), len(spans), removed, b"".join(kept), "".join(part.decode(errors="ignore") for part in kept)
+
+    @F.arrow_udf(fields)
+    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
+        rows = (cut_one(text.as_py() or b"", runs.as_py() or []) for text, runs in zip(texts, found, strict=True))
+        return pa.array([dict(zip(layout.names, row, strict=True)) for row in rows], layout)
+
+    # The table's own columns travel in a struct, where no added name can clash with theirs.
+    rows = docs.select(F.struct("*").alias("row"))
+    text = F.col("row.text").cast("binary")
+    joined = rows.withColumn("text_id", F.unhex(F.md5(text))).join(runs, "text_id", "left").select("row", cut(text, "runs").alias("cut"))
+    others = [F.col("row")[c].alias(c) for c in docs.columns if c != column]
+    return joined.select(*others, F.col("cut").alias(column))

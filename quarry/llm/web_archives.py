@@ -13,9 +13,11 @@ import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Marks revisit records whose payload equals that of another record.
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Ends the header and every record, so archives can be written and read as "lines".
 _END = b"\r\n\r\n"
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
@@ -55,27 +57,31 @@ def write_archive(pages: DataFrame, path: str, *, date: str, segment_bytes: int
     Of pages with equal payloads of at least `min_revisit_bytes` bytes, the one with the
     largest page_id is a response and the others revisit it. A null html is an empty payload.
     Record blocks above `segment_bytes` are split. Every row gets a record, repeated or not.
+    Records are named by page and place in `pages`, which should be a stored table so that
+    reading it again gives the same places.
     """
-    rows = pages.select("page_id", "url", F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
+    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
+    rows = pages.select("page_id", "url", payload.alias("payload"), F.monotonically_increasing_id().alias("row"))
     digest = F.sha1("payload")
-    largest = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy(digest.alias("digest")).agg(F.max("page_id").alias("first_id"))
-    rows = rows.withColumn("digest", digest).join(largest, "digest", "left").withColumn("row", F.monotonically_increasing_id())
+    original = F.max(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "row"))).alias("original")
+    largest = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy(digest.alias("digest")).agg(original)
+    rows = rows.withColumn("digest", digest).join(largest, "digest", "left")
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for page, first, row, url, payload in zip(
-                batch["page"], batch["first"], batch["row"], batch["url"], batch["payload"], strict=True
+            for page, first, first_row, row, url, payload in zip(
+                *(batch[c] for c in ("page", "first", "first_row", "row", "url", "payload")), strict=True
             ):
                 name = f"<urn:page:{page or ''}:{row}>"
+                target = "".join(c if c.isprintable() else "%20" for c in url) if url is not None else None
                 headers = {
-                    "WARC-Type": "response", "WARC-Record-ID": name, "WARC-Date": date,
-                    "WARC-Target-URI": "".join(c if c.isprintable() else "%20" for c in url) if url is not None else None,
+                    "WARC-Type": "response", "WARC-Record-ID": name, "WARC-Date": date, "WARC-Target-URI": target,
                     "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
                     "Content-Type": "application/http;msgtype=response",
                 }
                 if first is not None and first != page:
-                    revisit = {"WARC-Type": "revisit", "WARC-Refers-To": f"<urn:page:{first}>"}
+                    revisit = {"WARC-Type": "revisit", "WARC-Profile": _SAME_PAYLOAD, "WARC-Refers-To": f"<urn:page:{first}:{int(first_row)}>"}
                     out.append(_record(headers | revisit, b""))
                     continue
                 block = _HTTP + chunked(payload)
@@ -83,13 +89,16 @@ def write_archive(pages: DataFrame, path: str, *, date: str, segment_bytes: int
                 out.append(_record(headers | ({"WARC-Segment-Number": 1} if len(parts) > 1 else {}), parts[0]))
                 for number, part in enumerate(parts[1:], start=2):
                     out.append(_record({
-                        "WARC-Type": "continuation", "WARC-Record-ID": f"{name[:-1]}:{number}>", "WARC-Date": date,
+                        "WARC-Type": "continuation", "WARC-Record-ID": f"{name[:-1]}:{number}>", "WARC-Date": date, "WARC-Target-URI": target,
                         "WARC-Segment-Origin-ID": name, "WARC-Segment-Number": number,
                         "WARC-Segment-Total-Length": len(block) if number == len(parts) else None,
                     }, part))
             yield pd.DataFrame({"record": out})
 
-    texts = rows.select(F.col("page_id").cast("string").alias("page"), F.col("first_id").cast("string").alias("first"), "row", "url", "payload")
+    texts = rows.select(
+        F.col("page_id").cast("string").alias("page"), F.col("original.page_id").cast("string").alias("first"),
+        F.col("original.row").alias("first_row"), "row", "url", "payload",
+    )
     made = texts.mapInPandas(records, "record binary").select(F.col("record").cast("string").alias("value"))
     made.write.option("lineSep", _END.decode()).option("compression", "gzip").text(path)
 
@@ -117,7 +126,7 @@ def _parse(lines: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Records of the archives under `path`: page, record_type, url, payload_digest, refers_to, payload.
+    """Records of the archives under `path`: page, record_type, url, payload_digest, refers_to, payload, record_id, refers_to_record.
 
     Segmented records come back whole. A record whose segments are missing, or whose payload
     contradicts its digest, has a null payload. Revisits have none of their own.
@@ -163,8 +172,11 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
             out.append(found if found is not None and payload_digest(found) == digest else None)
         return pd.Series(out, dtype=object)
 
-    page = F.regexp_extract("record_id", "^<urn:page:([^:]*):", 1)
+    def page(name: str) -> Column:
+        found = F.regexp_extract(name, "^<urn:page:([^:]*):", 1)
+        return F.when(found != "", found)
+
     return records.select(
-        F.when(page != "", page).alias("page"), "record_type", "url", "payload_digest",
-        F.regexp_extract("refers_to", "^<urn:page:(.*)>$", 1).alias("refers_to"), payload("block", "payload_digest").alias("payload"),
+        page("record_id").alias("page"), "record_type", "url", "payload_digest", page("refers_to").alias("refers_to"),
+        payload("block", "payload_digest").alias("payload"), "record_id", F.col("refers_to").alias("refers_to_record"),
     )

@@ -74,10 +74,13 @@ def test_cut_repeats(spark, max_stretches):
     shared = [prose(rng.randint(8, 50)) for _ in range(6)]
     texts = [prose(rng.randrange(40)) + rng.choice(shared)[rng.randrange(9) :] + prose(rng.randrange(20)) for _ in range(80)]
     texts += [*texts[:5], "a" * 300, "ab" * 150, "", None, "b" * 59, "c" * 60, texts[3][:70]]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(4)
+    docs = spark.createDataFrame([(i, t, i, 0) for i, t in enumerate(texts)], "doc_id int, text string, `runs` int, `repeats` int").repartition(4)
     found = {r.doc_id: r.repeats for r in repeats.cut_repeats(docs, length=60, max_stretches=max_stretches).collect()}
     wanted = list(_cut([(t or "").encode() for t in texts], 60))
     assert [(found[i].n_bytes, found[i].n_removed, found[i].n_spans, bytes(found[i].kept)) for i in range(len(texts))] == wanted
+    assert all(found[i].text == bytes(found[i].kept).decode(errors="ignore") for i in range(len(texts)) if found[i].n_spans == 0)
+    empty = repeats.cut_repeats(docs.limit(0), length=60)
+    assert empty.columns == ["doc_id", "text", "runs", "repeats"] and empty.count() == 0
 
 
 def test_lines_repeated_inside_texts(spark):

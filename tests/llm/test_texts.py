@@ -93,9 +93,16 @@ def test_packed_sequences_are_gapless(spark, odd):
 def test_archive_round_trip(spark, scratch):
     pages = [(1, "http://a/ b\r\n", "x\r\n\r\n" * 3), (2, None, "same"), (5, "u", "same"), (7, "u", None), (8, "u", "é" * 5_000), (8, "u", "é" * 5_000)]
     web_archives.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), scratch, date="2024-01-01T00:00:00Z", segment_bytes=700)
-    rows = [(int(r.page), r.record_type, None if r.payload is None else bytes(r.payload).decode()) for r in web_archives.read_archive(spark, scratch).collect()]
+    read = web_archives.read_archive(spark, scratch).collect()
+    rows = [(int(r.page), r.record_type, None if r.payload is None else bytes(r.payload).decode()) for r in read]
     wanted = [(i, "response", html or "") for i, _, html in pages if i != 2] + [(2, "revisit", None)]
     assert sorted(rows, key=str) == sorted(wanted, key=str)
+    names = {r.record_id: r for r in read}
+    assert len(names) == len(pages)
+    for r in read:
+        assert r.payload_digest == web_archives.payload_digest((dict((i, html) for i, _, html in pages)[int(r.page)] or "").encode())
+    revisit = next(r for r in read if r.record_type == "revisit")
+    assert (revisit.refers_to, names[revisit.refers_to_record].record_type, names[revisit.refers_to_record].page) == ("5", "response", "5")
 
 
 def test_license_scan(spark):
