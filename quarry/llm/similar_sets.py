@@ -106,6 +106,13 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return out
 
 
+def _in_parts(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """Smaller frames, so that only a few texts' sets are in memory at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start : start + rows]
+
+
 def _set_id(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.md5(shingles.tobytes()).digest()[:8], "little", signed=True)
 
@@ -168,15 +175,14 @@ def similar_documents(
     def leading(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The members that can come to stand first in a set: those with small hashes."""
         limit = np.uint64(min(1.5 * (1 - percent / 100), 1) * (2**64 - 2**12))
-        for batch in batches:
-            found = [s[: np.searchsorted(s, limit)] for s in (shingle_set(text, shingle_words) for text in batch["data"])]
-            for part in range(0, len(found), 1_000):
-                yield pd.DataFrame({"key": np.concatenate(found[part : part + 1_000]).view(np.int64)})
+        for part in _in_parts(batches):
+            found = [s[: np.searchsorted(s, limit)] for s in (shingle_set(text, shingle_words) for text in part["data"])]
+            yield pd.DataFrame({"key": np.concatenate(found).view(np.int64)})
 
     frequent = filter_of(texts.mapInPandas(leading, "key long").groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= frequent_from))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _in_parts(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["data"], strict=True):
                 found = shingle_set(text, shingle_words)
@@ -192,7 +198,7 @@ def similar_documents(
     wanted = filter_of(blocks.select(F.col("set_id").alias("key")))
 
     def ship(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _in_parts(batches):
             sets = [shingle_set(text, shingle_words) for text in batch["data"]]
             ids = np.array([_set_id(s) for s in sets], dtype=np.int64)
             chosen = np.flatnonzero(holds(wanted, ids))
