@@ -237,6 +237,42 @@ def user_age_segments_job(spark: SparkSession, users_path: str, table: str) -> A
     return AgeSegmentResult(missing_counts=missing_counts, segments=spark.table(table))
 
 
+def match_ratings(books: DataFrame, users: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The ratings with ``book``, the ISBN under which the catalogue has theirs, and a reason to reject them.
+
+    An exact ISBN wins. Otherwise spaces, hyphens and case are ignored, and of several books
+    the smallest ISBN is taken. Every distinct ISBN is looked up once. ``reason`` is NULL for
+    ratings whose book and reader are known.
+    """
+    plain = F.upper(F.regexp_replace("isbn", "[ -]", ""))
+    exact = books.select("isbn", F.col("isbn").alias("exact")).distinct()
+    repaired = books.where(plain != "").groupBy(plain.alias("plain")).agg(F.min("isbn").alias("repaired"))
+    found = ratings.select("isbn").distinct().withColumn("plain", plain).join(exact, "isbn", "left").join(repaired, "plain", "left")
+    found = found.select("isbn", F.coalesce("exact", "repaired").alias("book"))
+    readers = users.select("user_id").distinct().withColumn("reader", F.lit(True))
+    reason = F.when(F.col("book").isNull(), "unknown_book").when(F.col("reader").isNull(), "unknown_user")
+    return ratings.join(found, "isbn", "left").join(readers, "user_id", "left").select("user_id", "isbn", "rating", "book", reason.alias("reason"))
+
+
+@dataclass
+class BookRatingsLoad:
+    ratings: DataFrame
+    rejected: DataFrame
+
+
+def book_ratings_load_job(
+    spark: SparkSession, books_path: str, users_path: str, ratings_path: str, table: str, quarantine: str
+) -> BookRatingsLoad:
+    """Load the three semicolon exports: ratings of known books and readers go to ``table``,
+    under the catalogue's ISBN, the others unchanged to ``quarantine`` with a reason. Both
+    tables are overwritten and returned."""
+    matched = match_ratings(read_books(spark, books_path), read_users(spark, users_path), read_ratings(spark, ratings_path))
+    matched = stored(matched, "matched-ratings")
+    write_table(matched.where("reason is null").select("user_id", F.col("book").alias("isbn"), "rating"), table)
+    write_table(matched.where("reason is not null").select("user_id", "isbn", "rating", "reason"), quarantine)
+    return BookRatingsLoad(spark.table(table), spark.table(quarantine))
+
+
 # -- runs over a folder of Parquet tables --------------------------------------------------
 
 
@@ -344,3 +380,13 @@ PUBLISHER_AUTHOR_COUNTS_SQL = """
 SELECT publisher, COUNT(DISTINCT author) AS author_count, COUNT(DISTINCT isbn) AS book_count
 FROM books WHERE year IS NOT NULL AND year <> 0 GROUP BY publisher
 """
+
+#: Ratings stored under the catalogue's ISBN.
+BOOK_RATINGS_LOAD_SQL = """
+WITH b AS (SELECT isbn, upper(replace(replace(isbn, ' ', ''), '-', '')) AS plain FROM books),
+p AS (SELECT plain, MIN(isbn) AS isbn FROM b WHERE plain <> '' GROUP BY plain),
+r AS (SELECT *, upper(replace(replace(isbn, ' ', ''), '-', '')) AS plain FROM book_ratings)
+SELECT r.user_id, COALESCE(e.isbn, p.isbn) AS isbn, r.rating
+FROM r LEFT JOIN (SELECT DISTINCT isbn FROM books) e ON e.isbn = r.isbn LEFT JOIN p ON p.plain = r.plain
+WHERE COALESCE(e.isbn, p.isbn) IS NOT NULL AND r.user_id IN (SELECT user_id FROM book_users)
+"""

@@ -6,6 +6,10 @@ and a quoted empty field ("") is ''. (Spark's reader would turn both into NULL,
 quoted empty field equals the default null text; reading with a null text that never
 occurs keeps them apart.) Pass an explicit schema wherever it is known: schema
 inference costs a full extra pass over the input.
+
+A quoted field may hold line breaks. To find where its record ends, one task reads each file
+from the start; a few huge files that are known to have one record per line are read in
+parallel with ``multiline=False``.
 """
 
 from __future__ import annotations
@@ -24,13 +28,13 @@ _COMMON = {
 _READ = {**_COMMON, "nullValue": "\u0000"}
 
 
-def read_csv_text(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, sep: str = ",", multiline: bool = True) -> DataFrame:
     """A CSV export with a header; every column is a string."""
-    return spark.read.options(**_READ).option("sep", sep).csv(path)
+    return spark.read.options(**_READ).option("sep", sep).option("multiLine", multiline).csv(path)
 
 
 def read_csv_typed(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, sep: str = ","
+    spark: SparkSession, path: str, schema: StructType | str | None = None, sep: str = ",", multiline: bool = True
 ) -> DataFrame:
     """A CSV export with a header and typed columns.
 
@@ -42,7 +46,7 @@ def read_csv_typed(
     """
     from quarry.functions.casts import lenient_cast
 
-    reader = spark.read.options(**_READ).option("sep", sep).option("mode", "PERMISSIVE")
+    reader = spark.read.options(**_READ).option("sep", sep).option("mode", "PERMISSIVE").option("multiLine", multiline)
     if schema is None:
         return reader.option("inferSchema", "true").option("timeZone", "UTC").csv(path)
     if isinstance(schema, str):

@@ -87,6 +87,29 @@ def overwrite_keeping_definition(df: DataFrame, name: str, format: str | None =
         write_table(df, name, format=format)
 
 
+def replace_partitions(df: DataFrame, name: str, column: str, values: Sequence[str], format: str | None = None) -> None:
+    """Replace the partitions of a catalog table whose text ``column`` has one of ``values``.
+
+    ``df`` holds all their new rows; a value without any is left empty. Other partitions keep
+    their files. The table is created if it is missing.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(name):
+        write_table(df, name, format=format, partition_by=[column])
+        return
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        df.select(*[quote(c) for c in spark.table(name).columns]).write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(setting, before)
+    filled = {row[0] for row in df.select(column).distinct().collect()}
+    for value in set(values) - filled:
+        text = value.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {_qualified(name)} DROP IF EXISTS PARTITION ({quote(column)} = '{text}')")
+
+
 def read_jdbc(spark: SparkSession, ref: JdbcTable) -> DataFrame:
     """Read a whole database table, in parallel ranges when bounds are given."""
     reader = spark.read.format("jdbc").option("url", ref.url).option("dbtable", ref.table)

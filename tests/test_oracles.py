@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import compare_with_sql, data_dir
-from quarry.plans import books, matches, movies, sales, shop, shows
+from quarry.plans import books, matches, movies, profiles, sales, shop, shows
 from quarry.sources.files import read_parquet_table
 
 
@@ -95,6 +95,7 @@ CASES = {
     "book_title_duplicates": (books.book_title_duplicates_from_tables, books.BOOK_TITLE_DUPLICATES_SQL),
     "rating_time_of_day": (movies.rating_time_of_day_from_tables, movies.RATING_TIME_OF_DAY_SQL),
     "state_monthly_order_share": (shop.state_monthly_order_share_from_tables, shop.STATE_MONTHLY_ORDER_SHARE_SQL),
+    "broken_link_counts": (profiles.broken_link_counts_from_tables, profiles.BROKEN_LINK_COUNTS_SQL),
     "publisher_author_counts": (books.publisher_author_counts_from_tables, books.PUBLISHER_AUTHOR_COUNTS_SQL),
 }
 
