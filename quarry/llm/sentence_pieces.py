@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 #: How the library writes a space.
 SPACE = "▁"
 #: Words whose ids a process keeps, and the longest ones that are merged side by side.
-_KEPT_WORDS = 300_000
+_KEPT_WORDS = 600_000
 _SHORT = 32
 _PART_CHARS = 3_000_000
 _NEVER = np.iinfo(np.int32).max
@@ -151,13 +151,13 @@ class PieceModel:
         found: dict[str, bytes] = {}
         for size, group in alike.items():
             found.update(zip(group, self.merge_side_by_side(group) if size else map(self.merge, group), strict=True))
-        line = self.byte_ids[10]
-        text = "".join(f"\n{word}" for word in found)
-        # The library may put a space before the first line.
-        checked = self.library.encode(text.replace(SPACE, " "))
-        checked = np.array(checked[checked.index(line) :], dtype=np.int32)
-        if checked.tobytes() != b"".join(chain.from_iterable((line.tobytes(), ids) for ids in found.values())):
-            raise ValueError(f"merging gives other ids than the library for one of {len(found)} words, such as {next(iter(found))!r}")
+        # The library may put a space before the first line. Short texts keep its own agenda small.
+        line, items = self.byte_ids[10].tobytes(), list(found.items())
+        for start in range(0, len(items), 500):
+            part = items[start : start + 500]
+            checked = self.library.encode("".join(f"\n{word}" for word, _ in part).replace(SPACE, " "))
+            if not np.array(checked, dtype=np.int32).tobytes().endswith(line + line.join([ids for _, ids in part])):
+                raise ValueError(f"merging gives other ids than the library for one of {len(part)} words, such as {part[0][0]!r}")
         self.known.update(found)
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
