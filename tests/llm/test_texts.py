@@ -106,12 +106,27 @@ def test_archive_round_trip(spark, scratch):
 
 
 def test_license_scan(spark):
+    gpl = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published " \
+        "by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    words = " ".join(f"word{i}" for i in range(20))
     files = [
         ("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.txt", "plain"), ("a/b/y.txt", "one\nLicensed under the Apache License, Version 2.0."),
         ("z.txt", None), (None, "plain"), ("d/COPYING", "This work is licensed under the GNU General Public License, version 3."), ("d/e/f", ""),
-    ]
-    rows = licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()
-    assert {r.path: (r.license, r.license_origin) for r in rows} == {
+        ("a/own.txt", f"{words}\n(c) 2020 Somebody. All rights reserved."), ("g3", gpl.format(3)), ("g2", gpl.format(2)),
+        ("s", f"# SPDX-License-Identifier: MIT\n{words}"), ("p", f"{words} Released under the MIT License. {words}"),
+        ("m", "Copyright 2020\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\")"),
+        ("a/v/LICENSE", "Proprietary software"), ("a/v/w/a.c", "int x;"), ("/abs", "x"), ("w", "a license to drive under the bridge"),
+    ] + [(f"plain/{i}", words) for i in range(60)]
+    docs = spark.createDataFrame([(*f, "old", 1) for f in files], "path string, text string, license string, folder int")
+    found = licenses.scan_licenses(docs)
+    assert found.columns == ["path", "text", "folder", "license", "license_score", "license_origin"]
+    rows = found.collect()
+    assert len(rows) == len(files)
+    assert {r.path: (r.license, r.license_origin) for r in rows if not (r.path or "").startswith("plain/")} == {
         "a/LICENSE": ("MIT", "notice"), "a/b/c/x.txt": ("MIT", "directory"), "a/b/y.txt": ("Apache-2.0", "notice"), "z.txt": (None, "none"),
         None: (None, "none"), "d/COPYING": ("GPL-3.0", "notice"), "d/e/f": ("GPL-3.0", "directory"),
+        "a/own.txt": ("LicenseRef-reserved", "notice"), "g3": ("GPL-3.0", "notice"), "g2": ("GPL-2.0", "notice"), "s": ("MIT", "notice"),
+        "p": ("MIT", "notice"), "m": ("MIT", "notice"), "a/v/LICENSE": (None, "directory"), "a/v/w/a.c": (None, "directory"),
+        "/abs": (None, "none"), "w": (None, "none"),
     }
+    assert licenses.scan_licenses(docs.limit(0)).count() == 0
