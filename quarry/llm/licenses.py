@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import stored
+
 #: Notices by SPDX identifier: short forms, standard headers and the telling sentences of full texts.
 TEMPLATES = {
     "Apache-2.0": [
@@ -105,7 +107,7 @@ def match_notices(files: DataFrame, templates: DataFrame, *, threshold: float =
     starts = F.filter(F.sequence(F.lit(1), F.size("terms")), lambda i: F.array_contains(telling, F.element_at("terms", i)))
     speaking = texts.where(F.size(F.array_intersect("terms", telling)) > 1).select("path", "terms", F.explode(starts).alias("start"))
     runs = speaking.select("path", F.explode(F.transform(lengths, lambda n: F.slice("terms", F.col("start"), n))).alias("run"))
-    runs = runs.where(F.size(F.array_intersect("run", telling)) > 1).distinct()
+    runs = stored(runs.where(F.size(F.array_intersect("run", telling)) > 1).distinct(), "notice-runs")
     vectors = runs.select("run").distinct().select("run", F.explode("run").alias("term")).groupBy("run", "term").agg(F.count("*").alias("tf"))
     weight = F.col("tf") * F.coalesce(F.try_element_at(weight_of, F.col("term")), F.lit(average))
     vectors = vectors.select("run", "term", weight.alias("w"))
