@@ -8,22 +8,20 @@ Two transports share one interface:
 * :class:`FileTopic` keeps messages as Parquet files with the envelope columns (key,
   value, topic, partition, offset, timestamp, timestamp_type) under one folder. New
   files are new messages, so Spark's file stream source reads it incrementally and its
-  checkpoint records which files were consumed. Publishing assigns offsets above the
-  topic's current maximum; with ``partitions=1`` the offsets follow publish order.
+  checkpoint records which files were consumed. Spark's file sink writes it. Where a
+  message's place matters, the job that publishes it derives partition and offset from
+  its source, such as file and line.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from quarry.sources.files import is_complete, path_exists
-
 ENVELOPE = StructType(
     [
         StructField("key", StringType()),
@@ -42,14 +40,12 @@ class FileTopic:
     """A topic stored as Parquet files under ``path``.
 
     ``glob`` restricts the files that belong to the topic by name (for a topic kept as a
-    single file next to other tables). ``partitions`` is the number of partitions new
-    messages are spread over.
+    single file next to other tables).
     """
 
     path: str
     name: str = "topic"
     glob: str | None = None
-    partitions: int = 1
 
 
 @dataclass(frozen=True)
@@ -63,6 +59,7 @@ Topic = FileTopic | KafkaTopic
 
 
 def _file_reader(reader, topic: FileTopic):
+    # Files that the sink did not commit are hidden by its log, which Spark finds by itself.
     reader = reader.schema(ENVELOPE).option("recursiveFileLookup", "true")
     if topic.glob:
         reader = reader.option("pathGlobFilter", topic.glob)
@@ -121,94 +118,47 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     return _file_reader(spark.read, topic).parquet(topic.path)
 
 
-def _marks(topic: FileTopic) -> str:
-    # A folder whose name starts with '_' is skipped by Spark's file listing, so the
-    # marks never show up as messages.
-    return f"{topic.path.rstrip('/')}/_offsets"
+def _position(messages: DataFrame) -> list[Column]:
+    """Partition and offset as the frame gives them, NULL where it gives none."""
+    kinds = {"partition": "int", "offset": "long"}
+    return [(F.col(c) if c in messages.columns else F.lit(None)).cast(kind).alias(c) for c, kind in kinds.items()]
 
 
-def _published_tags(spark: SparkSession, topic: FileTopic) -> set[str]:
-    """Tags of the publishes that have a folder in the topic."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(topic.path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [status.getPath().getName() for status in fs.listStatus(root)]
-    return {name.removeprefix("publish-") for name in names if name.startswith("publish-")}
+def _key(messages: DataFrame) -> Column:
+    return (F.col("key") if "key" in messages.columns else F.lit(None)).cast("string").alias("key")
 
 
-def _publish_folder(topic: FileTopic, tag: str) -> str:
-    return f"{topic.path.rstrip('/')}/publish-{tag}"
+def _envelope(messages: DataFrame, topic: FileTopic) -> DataFrame:
+    return messages.select(
+        _key(messages),
+        F.col("value").cast("string").alias("value"),
+        F.lit(topic.name).alias("topic"),
+        *_position(messages),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestamp_type"),
+    )
 
 
-def _next_offset(spark: SparkSession, topic: FileTopic) -> int:
-    """One more than the largest offset in the topic, or 0 for a new topic.
+def _kafka_writer(writer, topic: KafkaTopic):
+    writer = writer.format("kafka").option("kafka.bootstrap.servers", topic.bootstrap_servers).option("topic", topic.name)
+    for k, v in topic.options.items():
+        writer = writer.option(k, v)
+    return writer
 
-    Every publish leaves a one-row mark with its last offset, so this reads the marks,
-    not the messages. Messages are scanned only where a mark is missing: in a folder whose
-    publish stopped before leaving one, or in a topic without any marks.
-    """
-    if not path_exists(spark, topic.path):
-        return 0
-    top, marked = None, []
-    if path_exists(spark, _marks(topic)):
-        marks = spark.read.schema("tag string, end long").option("recursiveFileLookup", "true").json(_marks(topic))
-        top, marked = marks.agg(F.max("end"), F.collect_set("tag")).first()
-    if top is None:
-        top = read_topic(spark, topic).agg(F.max("offset")).first()[0]
-    elif lost := _published_tags(spark, topic) - set(marked):
-        found = spark.read.schema(ENVELOPE).parquet(*[_publish_folder(topic, tag) for tag in sorted(lost)])
-        top = max(top, found.agg(F.coalesce(F.max("offset"), F.lit(-1))).first()[0])
-    return 0 if top is None else int(top) + 1
-
-
-def _leave_mark(spark: SparkSession, topic: FileTopic, tag: str, base: int) -> None:
-    """Record the last offset of a publish; an empty one repeats the end before it."""
-    end = F.greatest(F.max("offset"), F.lit(base - 1).cast("long")).alias("end")
-    last = spark.read.schema(ENVELOPE).parquet(_publish_folder(topic, tag)).agg(end)
-    last.select(F.lit(tag).alias("tag"), "end").coalesce(1).write.mode("overwrite").json(f"{_marks(topic)}/{tag}")
-
-
-def publish(messages: DataFrame, topic: Topic, batch_tag: str | None = None) -> None:
-    """Publish every row of ``messages`` (a ``value`` column, optional ``key``).
-
-    Keys are sent only if the frame has a ``key`` column; rows keep their order in the
-    frame. For a file topic the rows go into their own sub-folder named by ``batch_tag``
-    and offsets continue above every offset already in the topic. A tag whose folder is
-    complete is not written again, so a replay neither repeats its messages nor shows them
-    to running subscribers as new; an unfinished folder is replaced.
+
+def publish(messages: DataFrame, topic: Topic) -> None:
+    """Publish every row of ``messages`` (a ``value`` column, optional ``key``) in one batch.
+
+    A file topic is written whole, so its folder must not exist yet; messages without an
+    ``offset`` column are numbered in the order of the frame. Later messages come by
+    :func:`publish_stream`.
     """
-    key = F.col("key").cast("string") if "key" in messages.columns else F.lit(None).cast("string")
     if isinstance(topic, KafkaTopic):
-        writer = (
-            messages.select(key.alias("key"), F.col("value").cast("string").alias("value"))
-            .write.format("kafka")
-            .option("kafka.bootstrap.servers", topic.bootstrap_servers)
-            .option("topic", topic.name)
-        )
-        for k, v in topic.options.items():
-            writer = writer.option(k, v)
-        writer.save()
-        return
-    if topic.glob:
-        raise ValueError("a topic selected by a file-name pattern is read-only; publish to a topic folder")
-    spark = messages.sparkSession
-    tag = batch_tag or uuid.uuid4().hex
-    base = _next_offset(spark, topic)
-    if is_complete(spark, _publish_folder(topic, tag)):
-        if not is_complete(spark, f"{_marks(topic)}/{tag}"):
-            _leave_mark(spark, topic, tag, base)
+        _kafka_writer(messages.select(_key(messages), F.col("value").cast("string").alias("value")).write, topic).save()
         return
-    envelope = messages.select(
-        key.alias("key"),
-        F.col("value").cast("string").alias("value"),
-        F.lit(topic.name).alias("topic"),
-        F.pmod(F.spark_partition_id(), F.lit(topic.partitions)).cast("int").alias("partition"),
-        (F.lit(base).cast("long") + F.monotonically_increasing_id()).alias("offset"),
-        F.current_timestamp().alias("timestamp"),
-        F.lit(0).alias("timestamp_type"),
-    )
-    envelope.write.mode("overwrite").parquet(_publish_folder(topic, tag))
-    _leave_mark(spark, topic, tag, base)
+    if "offset" not in messages.columns:
+        messages = messages.withColumns({"partition": F.lit(0), "offset": F.monotonically_increasing_id()})
+    _envelope(messages, topic).write.mode("errorifexists").parquet(topic.path)
 
 
 def publish_stream(
@@ -216,29 +166,17 @@ def publish_stream(
 ):
     """Publish a streaming DataFrame; returns the started ``StreamingQuery``.
 
-    Each micro-batch is published with a tag made of the checkpoint folder and the batch
-    id, so a batch replayed after a failure is published once.
+    A file topic is written by Spark's file sink, whose log makes each micro-batch appear
+    whole and once, to batch readers and to subscribers. One stream with one checkpoint
+    feeds a file topic. ``partition`` and ``offset`` columns, if given, are kept.
     """
     if isinstance(topic, KafkaTopic):
-        key = F.col("key").cast("string") if "key" in messages.columns else F.lit(None).cast("string")
-        writer = (
-            messages.select(key.alias("key"), F.col("value").cast("string").alias("value"))
-            .writeStream.format("kafka")
-            .option("kafka.bootstrap.servers", topic.bootstrap_servers)
-            .option("topic", topic.name)
-            .option("checkpointLocation", checkpoint)
-        )
-        for k, v in topic.options.items():
-            writer = writer.option(k, v)
+        writer = _kafka_writer(messages.select(_key(messages), F.col("value").cast("string").alias("value")).writeStream, topic)
+    elif topic.glob:
+        raise ValueError("a topic selected by a file-name pattern is read-only; publish to a topic folder")
     else:
-        order = [c for c in ("file", "line_no") if c in messages.columns]
-
-        def write_batch(batch: DataFrame, batch_id: int) -> None:
-            ordered = batch.orderBy(*order) if order else batch
-            publish(ordered.select(*[c for c in ("key", "value") if c in batch.columns]), topic, f"{tag}-{batch_id}")
-
-        tag = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex[:16]
-        writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+        writer = _envelope(messages, topic).writeStream.format("parquet").option("path", topic.path)
+    writer = writer.option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:

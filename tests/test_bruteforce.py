@@ -140,13 +140,14 @@ def test_shows_end_to_end(spark, scratch):
     )
 
     topic = FileTopic(path=f"{scratch}/topic", name="show-catalog")
-    read_parquet_table(spark, folder, "show_messages").coalesce(1).write.parquet(f"{topic.path}/earlier")
     target = CatalogTable(f"e2e_staging_{abs(hash(scratch)) % 10**8}")
     staging.write.saveAsTable(target.name)
     clean = CatalogTable(f"e2e_clean_{abs(hash(scratch)) % 10**8}")
     drop = stream_parquet_table(spark, folder, "show_lines", show_streams.SHOW_LINES_SCHEMA)
-    ranked = show_streams.shows_end_to_end(spark, drop, topic, target, clean, f"{scratch}/work")
-    got = ranked.collect()
+    for _ in range(2):  # run again, every stage resumes and adds nothing
+        ranked = show_streams.shows_end_to_end(spark, drop, runs.table_topic(spark, folder), topic, target, clean, f"{scratch}/work")
+        got = ranked.collect()
+        assert len(got) == len(want)
     assert [r.imdb for r in got] == sorted((r.imdb for r in got), reverse=True)
     assert sorted(tuple(r) for r in got) == want
     assert spark.table(clean.name).schema == shows.CLEAN_SCHEMA

@@ -15,7 +15,7 @@ from quarry.sources.files import read_parquet_table, stream_parquet_table
 from quarry.sources.tables import CatalogTable, read_table
 from quarry.streaming import runs
 from quarry.streaming import shows as show_streams
-from quarry.streaming.topic import ENVELOPE, FileTopic, publish, read_topic, subscribe
+from quarry.streaming.topic import ENVELOPE, FileTopic, publish, publish_stream, read_topic, subscribe
 
 KEYS = ["rowID", "id", "title", "year", "age", "IMDb", "RottenTomatoes", "isNetflix", "isHulu", "isPrimeVideo"]
 INT_KEYS = {"rowID", "id", "year", "isNetflix", "isHulu", "isPrimeVideo"}
@@ -117,7 +117,7 @@ def test_parse_show_lines_handles_quotes_blank_and_header(spark):
     assert [r.line_no for r in rows] == [2, 5]
     assert rows[0].title == "Title, with comma" and rows[0].rottentomatoes == "" and rows[0].isprimevideo == "1"
     assert rows[1].age == "13+" and rows[1].imdb is None
-    messages = show_streams.show_lines_to_messages(lines).orderBy("line_no").collect()
+    messages = show_streams.show_lines_to_messages(lines).orderBy("offset").collect()
     short = json.loads(messages[1].value)
     assert list(short) == KEYS and short["IMDb"] == "" and messages[1].key is None
 
@@ -134,9 +134,11 @@ def test_drop_folder_gives_the_same_messages_as_the_lines(spark, scratch, tmp_pa
     topic = FileTopic(path=f"{scratch}/drop-topic", name="shows")
     for _ in range(2):  # the restart finds no new file and adds nothing
         show_streams.publish_show_drop(spark, str(drop), topic, f"{scratch}/ckpt-drop", max_files_per_trigger=1).awaitTermination()
-    got = sorted(json.dumps(json.loads(r.value), sort_keys=True) for r in read_topic(spark, topic).collect())
-    want = sorted(json.dumps(json.loads(r.value), sort_keys=True) for r in show_streams.show_lines_to_messages(lines).collect())
-    assert got == want
+    def in_order(messages):
+        rows = messages.orderBy("partition", "offset").collect()
+        return [json.dumps(json.loads(r.value), sort_keys=True) for r in rows]
+
+    assert in_order(read_topic(spark, topic)) == in_order(show_streams.show_lines_to_messages(lines))
 
 
 def test_one_trailing_carriage_return_is_removed(spark):
@@ -145,24 +147,31 @@ def test_one_trailing_carriage_return_is_removed(spark):
 
 
 def test_topic_publish_and_resume(spark, scratch):
-    topic = FileTopic(path=f"{scratch}/topic", name="lines")
     lines = spark.createDataFrame([(f"line {i}",) for i in range(20)] + [("  padded\r",), ("line 1",)], "value string")
-    publish(lines, topic)
-    got = read_topic(spark, topic)
-    assert got.count() == 22
-    assert got.select("partition", "offset").distinct().count() == 22
+    whole = FileTopic(path=f"{scratch}/whole", name="lines")
+    publish(lines, whole)
+    got = read_topic(spark, whole)
+    assert got.count() == 22 and got.select("partition", "offset").distinct().count() == 22
     assert sorted(r.value for r in got.collect()) == sorted(r.value for r in lines.collect())
-    publish(spark.createDataFrame([("later",)], "value string"), topic)
-    offsets = {r.value: r.offset for r in read_topic(spark, topic).collect()}
-    assert offsets["later"] > max(v for k, v in offsets.items() if k != "later")
-    out, ckpt = f"{scratch}/copy", f"{scratch}/ckpt"
-    for _ in range(3):
-        q = show_streams.stream_subscribe_copy(spark, topic, out, ckpt)
-        q.awaitTermination()
-    assert spark.read.parquet(out).count() == 23
-    publish(spark.createDataFrame([("newest",)], "value string"), topic)
-    show_streams.stream_subscribe_copy(spark, topic, out, ckpt).awaitTermination()
-    assert spark.read.parquet(out).count() == 24
+
+    topic = FileTopic(path=f"{scratch}/topic", name="lines")
+    lines.repartition(3).write.parquet(f"{scratch}/source/a")
+    source = spark.readStream.schema("value string").option("recursiveFileLookup", "true").option("maxFilesPerTrigger", "1").parquet(f"{scratch}/source")
+
+    def send_and_read():
+        for _ in range(2):  # a restart sends and reads nothing twice
+            publish_stream(source, topic, f"{scratch}/ckpt-send").awaitTermination()
+            show_streams.stream_subscribe_copy(spark, topic, f"{scratch}/copy", f"{scratch}/ckpt").awaitTermination()
+        return sorted(r.value for r in spark.read.parquet(f"{scratch}/copy").collect())
+
+    assert send_and_read() == sorted(r.value for r in lines.collect())
+    # A file that a stopped batch left behind without committing it is not a message.
+    got.limit(1).coalesce(1).write.mode("append").parquet(f"{scratch}/left")
+    left = next(Path(f"{scratch}/left".removeprefix("file:")).glob("part-*.parquet"))
+    (Path(topic.path.removeprefix("file:")) / left.name).write_bytes(left.read_bytes())
+    spark.createDataFrame([("newest",)], "value string").write.parquet(f"{scratch}/source/b")
+    assert send_and_read() == sorted([*(r.value for r in lines.collect()), "newest"])
+    assert read_topic(spark, topic).count() == 23
 
 
 def test_rejects_dedupe_and_counts(spark):
@@ -214,12 +223,12 @@ def test_staging_keeps_the_lowest_message_whatever_the_batching(spark, scratch):
     spark.createDataFrame([*earlier, earlier[0]], columns).write.saveAsTable(target.name)
     topic = FileTopic(path=f"{scratch}/topic", name="shows")
 
-    def ingest(name, *messages, **options):
+    def ingest(name, *messages):
         spark.createDataFrame(messages, ENVELOPE).coalesce(1).write.parquet(f"{topic.path}/{name}")
-        return resume(f"{scratch}/ckpt", **options)
+        return resume(f"{scratch}/ckpt")
 
-    def resume(checkpoint, **options):
-        show_streams.stream_topic_to_staging(spark, topic, target, f"{scratch}/rejects", checkpoint, **options).awaitTermination()
+    def resume(checkpoint):
+        show_streams.stream_topic_to_staging(spark, topic, target, f"{scratch}/rejects", checkpoint).awaitTermination()
         return sorted(((r.id or 0, r.title) for r in read_table(spark, target).collect()))
 
     def replay(batch):
@@ -236,7 +245,6 @@ def test_staging_keeps_the_lowest_message_whatever_the_batching(spark, scratch):
     assert lower == [*old, (7, "first"), (8, "other"), (9, "new")]
     assert replay(1) == lower
     assert ingest("c", _show_message(1, 0, 7, "second")) == lower
-    assert ingest("d", _show_message(0, 0, 8, "ranked last"), keep_added=True) == lower
     assert resume(f"{scratch}/another") == lower
 
 
@@ -299,29 +307,6 @@ def test_dedupe_does_not_depend_on_batching(spark, scratch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_offsets_survive_a_lost_mark_and_replays_add_nothing(spark, scratch):
-    topic = FileTopic(path=f"{scratch}/topic")
-    values = spark.createDataFrame([("a",), ("b",)], "value string").coalesce(1)
-    publish(values, topic, "first")
-    publish(values.limit(0), topic, "empty")
-
-    def read_new():
-        copy = show_streams.stream_subscribe_copy(spark, topic, f"{scratch}/copy", f"{scratch}/ckpt")
-        copy.awaitTermination()
-        return spark.read.parquet(f"{scratch}/copy").count()
-
-    assert read_new() == 2
-    # A publish that stopped before it left its mark: the messages are there, the mark is not.
-    stopped = read_topic(spark, topic).withColumn("offset", F.col("offset") + 2)
-    stopped.coalesce(1).write.parquet(f"{topic.path}/publish-stopped")
-    publish(values, topic, "next")
-    assert read_new() == 6
-    for tag in ("first", "stopped", "next"):
-        publish(values, topic, tag)
-    assert read_new() == 6
-    assert sorted(r.offset for r in read_topic(spark, topic).collect()) == list(range(6))
-
-
 def test_cluster_sessions_need_a_shared_folder():
     assert is_local("local") and is_local("local[8]")
     assert not is_local("local-cluster[3,2,1024]") and not is_local("yarn") and not is_local("spark://host:7077")
