@@ -58,6 +58,13 @@ SELECT product, COUNT(*) AS line_count, COUNT(DISTINCT price) AS price_count,
 FROM order_lines GROUP BY product
 """
 
+#: Totals of the sales export, whose rows also carry their exact ``amount``.
+SALES_TOTALS_SQL = """
+SELECT COALESCE(SUM(line_count), 0) AS line_count, COUNT(order_number) AS order_count,
+       AVG(CASE WHEN order_number IS NOT NULL THEN CAST(amount AS DOUBLE) END) AS avg_order_amount
+FROM (SELECT order_number, COUNT(*) AS line_count, SUM(amount) AS amount FROM order_lines GROUP BY order_number)
+"""
+
 
 def product_price_range(order_lines: DataFrame) -> DataFrame:
     """How unit prices vary per product, in SQL over a view; a NULL product is a group."""
@@ -82,7 +89,7 @@ def order_amount_stats(order_lines: DataFrame) -> DataFrame:
     )
 
 
-def _order_time() -> Column:
+def order_time() -> Column:
     """The order time read as UTC, whatever the session's zone; NULL if it isn't valid."""
     return F.try_to_timestamp(F.concat("order_date", F.lit(" +0000")), F.lit(f"{ORDER_DATE_FORMAT} Z"))
 
@@ -92,7 +99,7 @@ def monthly_product_revenue(order_lines: DataFrame) -> DataFrame:
 
     Lines missing product, quantity, price or a valid 'MM/DD/YY HH:MM' date are skipped.
     """
-    ts = _order_time()
+    ts = order_time()
     valid = order_lines.where(
         F.col("product").isNotNull()
         & F.col("quantity").isNotNull()
@@ -174,7 +181,7 @@ def hourly_order_counts(order_lines: DataFrame) -> DataFrame:
 
     Only lines with a valid 'MM/DD/YY HH:MM' time and known quantity and price count.
     """
-    ts = _order_time()
+    ts = order_time()
     timed = order_lines.select(
         F.pmod(F.floor(F.unix_seconds(ts) / 3_600), F.lit(24)).cast("int").alias("hour"), "order_number", "quantity", line_amount().alias("amount")
     ).where(F.col("hour").isNotNull() & F.col("amount").isNotNull())
@@ -194,6 +201,25 @@ class OrderAmountResult:
     stats: DataFrame
 
 
+@dataclass
+class SalesReport:
+    totals: DataFrame
+    amounts: DataFrame
+    top_products: DataFrame
+
+
+def sales_report_job(spark: SparkSession, export_path: str, table: str) -> SalesReport:
+    """Read the sales export, store per-order amounts as ``table``, rank products and sum up.
+
+    ``totals`` is one row: all lines, distinct order numbers, and the mean order amount over
+    orders with a known amount, from SQL over the export under the name ``order_lines``.
+    """
+    lines = read_csv_typed(spark, export_path, ORDER_LINES_SCHEMA, sep=",")
+    write_table(order_amount_stats(lines), table)
+    totals = sql_over_views(spark, SALES_TOTALS_SQL, order_lines=lines.withColumn("amount", line_amount()))
+    return SalesReport(totals=totals, amounts=spark.table(table), top_products=stored(top_products_by_revenue(lines), "top_products"))
+
+
 def revenue_ranking_job(spark: SparkSession, export_path: str, k: int | None = 10) -> DataFrame:
     """Read the comma-separated sales export and rank products by revenue."""
     lines = read_csv_typed(spark, export_path, ORDER_LINES_SCHEMA, sep=",")
@@ -314,3 +340,12 @@ SELECT basket_size, COUNT(*) AS orders FROM (
   WHERE order_number IS NOT NULL GROUP BY order_number)
 GROUP BY basket_size
 """
+
+#: Lines, orders and the mean order amount.
+SALES_REPORT_SQL = """
+SELECT COUNT(*) AS line_count, COUNT(DISTINCT order_number) AS order_count,
+       (SELECT AVG(total) FROM (
+          SELECT CAST(SUM(quantity * CAST(price AS DECIMAL(28,10))) AS DOUBLE) AS total
+          FROM order_lines WHERE order_number IS NOT NULL GROUP BY order_number)) AS avg_order_amount
+FROM order_lines
+"""
