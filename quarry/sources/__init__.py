@@ -2,6 +2,7 @@
 
 from quarry.sources.files import read_csv_text, read_csv_typed, read_parquet_table, write_csv
 from quarry.sources.tables import (
+    BucketedTable,
     CatalogTable,
     JdbcTable,
     append_table,
@@ -16,6 +17,7 @@ from quarry.sources.tables import (
 )
 
 __all__ = [
+    "BucketedTable",
     "CatalogTable",
     "JdbcTable",
     "append_table",

@@ -1,7 +1,8 @@
 """Named tables: catalog tables (Parquet or ORC, optionally partitioned) and JDBC tables.
 
 A job that reads or writes "the staging table" takes a :class:`CatalogTable` or a
-:class:`JdbcTable`, so the same code runs against the Spark catalog or a database.
+:class:`JdbcTable`, so the same code runs against the Spark catalog or a database. A table
+whose rows are replaced now and then is best a :class:`BucketedTable`.
 """
 
 from __future__ import annotations
@@ -9,7 +10,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.functions._util import quote
 
@@ -22,6 +24,27 @@ class CatalogTable:
     format: str | None = None
 
 
+@dataclass(frozen=True)
+class BucketedTable(CatalogTable):
+    """A catalog table whose rows lie in one of ``buckets`` partitions by their ``key``.
+
+    Replacing a row rewrites its bucket and leaves the files of the others. The functions here
+    hide the partition column ``bucket``. The number of buckets must stay as it was when the
+    table was made; choose it so that a bucket holds a few hundred megabytes.
+    """
+
+    key: str = "id"
+    buckets: int = 32
+
+    def bucket(self) -> Column:
+        """The bucket of a row, as text."""
+        return F.pmod(F.xxhash64(F.col(quote(self.key)).cast("string")), F.lit(self.buckets)).cast("string")
+
+    def split(self, df: DataFrame) -> DataFrame:
+        """Rows with their bucket, each bucket in one task, so that a write adds one file to it."""
+        return df.withColumn("bucket", self.bucket()).repartition("bucket")
+
+
 @dataclass(frozen=True)
 class JdbcTable:
     """A table in a relational database reached over JDBC.
@@ -157,13 +180,30 @@ def read_table(spark: SparkSession, ref: CatalogTable | JdbcTable | str) -> Data
     # Another session (a stream's micro-batch runs in a clone) may have written the table
     # since this session last listed its files.
     spark.catalog.refreshTable(name)
-    return spark.table(name)
+    table = spark.table(name)
+    return table.drop("bucket") if isinstance(ref, BucketedTable) else table
+
+
+def read_buckets(spark: SparkSession, ref: BucketedTable, buckets: Sequence[str]) -> DataFrame:
+    """The rows of some buckets; the files of the others aren't opened."""
+    spark.catalog.refreshTable(ref.name)
+    return spark.table(ref.name).where(F.col("bucket").isin(list(buckets))).drop("bucket")
+
+
+def replace_buckets(df: DataFrame, ref: BucketedTable, buckets: Sequence[str]) -> None:
+    """Replace all rows of some buckets by ``df``."""
+    replace_partitions(ref.split(df), ref.name, "bucket", buckets, ref.format)
 
 
 def overwrite_table(df: DataFrame, ref: CatalogTable | JdbcTable | str) -> None:
     """Replace the rows of a table, keeping its definition."""
     if isinstance(ref, JdbcTable):
         overwrite_jdbc(df, ref)
+    elif isinstance(ref, BucketedTable):
+        if df.sparkSession.catalog.tableExists(ref.name):
+            overwrite_keeping_definition(ref.split(df), ref.name)
+        else:
+            write_table(ref.split(df), ref.name, format=ref.format, partition_by=["bucket"])
     elif isinstance(ref, CatalogTable):
         overwrite_keeping_definition(df, ref.name, ref.format)
     else:
@@ -177,12 +217,15 @@ def append_table(df: DataFrame, ref: CatalogTable | JdbcTable | str) -> None:
         return
     name = ref.name if isinstance(ref, CatalogTable) else ref
     spark = df.sparkSession
+    bucketed = isinstance(ref, BucketedTable)
+    if bucketed:
+        df = ref.split(df)
     if spark.catalog.tableExists(name):
         target_cols = spark.table(name).columns
         df.select(*[quote(c) for c in target_cols]).write.insertInto(name)
     else:
         fmt = ref.format if isinstance(ref, CatalogTable) else None
-        write_table(df, name, format=fmt, mode="append")
+        write_table(df, name, format=fmt, partition_by=["bucket"] if bucketed else None, mode="append")
 
 
 def sql_over_views(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from helpers import data_dir
 from quarry.session import is_local
 from quarry.sources.files import read_parquet_table, stream_parquet_table
-from quarry.sources.tables import CatalogTable, read_table
+from quarry.sources.tables import BucketedTable, CatalogTable, append_table, read_table
 from quarry.streaming import runs
 from quarry.streaming import shows as show_streams
 from quarry.streaming.topic import ENVELOPE, FileTopic, publish, publish_stream, read_topic, subscribe
@@ -216,11 +216,12 @@ def _show_message(partition, offset, show_id, title):
     return (None, value, "shows", partition, offset, None, 0)
 
 
-def test_staging_keeps_the_lowest_message_whatever_the_batching(spark, scratch):
-    target = CatalogTable(f"staging_{abs(hash(scratch)) % 10**8}_order")
+@pytest.mark.parametrize("kind", [CatalogTable, BucketedTable])
+def test_staging_keeps_the_lowest_message_whatever_the_batching(spark, scratch, kind):
+    target = kind(f"staging_{abs(hash(scratch)) % 10**8}_order")
     columns = "rowid long, id long, title string, year int, age string, imdb string, rottentomatoes string, isnetflix int, ishulu int, isprimevideo int"
     earlier = [(0, 1, "it's here", 2000, "", "", "", 0, 0, 0), (0, None, "no id", 2000, "", "", "", 0, 0, 0)]
-    spark.createDataFrame([*earlier, earlier[0]], columns).write.saveAsTable(target.name)
+    append_table(spark.createDataFrame([*earlier, earlier[0]], columns), target)
     topic = FileTopic(path=f"{scratch}/topic", name="shows")
 
     def ingest(name, *messages):
@@ -241,7 +242,12 @@ def test_staging_keeps_the_lowest_message_whatever_the_batching(spark, scratch):
     old = [(0, "no id"), (1, "it's here"), (1, "it's here")]
     assert ingest("a", _show_message(3, 0, 7, "third"), _show_message(3, 1, 8, "other")) == [*old, (7, "third"), (8, "other")]
     assert replay(0) == [*old, (7, "third"), (8, "other")]
+    files = {(r.id or 0, r.file) for r in spark.table(target.name).select("id", F.input_file_name().alias("file")).collect()}
     lower = ingest("b", _show_message(0, 5, 7, "first"), _show_message(0, 6, 1, "late"), _show_message(0, 7, 9, "new"))
+    if kind is BucketedTable:  # only the files of the replaced show's bucket change
+        spark.catalog.refreshTable(target.name)
+        after = {(r.id or 0, r.file) for r in spark.table(target.name).select("id", F.input_file_name().alias("file")).collect()}
+        assert {show for show, _ in files - after} == {7}
     assert lower == [*old, (7, "first"), (8, "other"), (9, "new")]
     assert replay(1) == lower
     assert ingest("c", _show_message(1, 0, 7, "second")) == lower
