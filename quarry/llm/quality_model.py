@@ -57,7 +57,10 @@ def neighbour_sums(tokens: np.ndarray) -> np.ndarray:
 
 
 def learn_word_vectors(docs: DataFrame) -> np.ndarray:
-    """Word vectors from every text. Tasks add up tables of a fixed size, in shards."""
+    """Word vectors from every text. Tasks add up tables of a fixed size, in shards.
+
+    The tables of 64 tasks are added first, then those sums, so no task reads all tables of a shard.
+    """
 
     def count(batches):
         table, waiting, size = np.zeros((BUCKETS, SIZE)), [], 0
@@ -86,7 +89,9 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
     schema = "shard int, part binary"
     parts = docs.select(F.col("text").cast("binary").alias("data")).mapInPandas(count, schema)
     table = np.zeros((_SHARDS, BUCKETS // _SHARDS, SIZE), np.float32)
-    for row in parts.repartition("shard").mapInPandas(add, schema).collect():
+    parts = parts.withColumn("near", F.floor(F.spark_partition_id() / 64))
+    near = parts.repartition("shard", "near").mapInPandas(add, schema)
+    for row in near.repartition("shard").mapInPandas(add, schema).collect():
         table[row["shard"]] = np.frombuffer(row["part"], np.float32).reshape(-1, SIZE)
     vectors = table.reshape(BUCKETS, SIZE)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)

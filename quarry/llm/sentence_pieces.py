@@ -3,8 +3,8 @@
 Neighbouring symbols wait on an agenda in the order of the score that their union has in the
 vocabulary. The best pair is merged first, the leftmost of equal ones, and its new neighbours
 join the agenda. Where no piece of the vocabulary goes on past the end of a word, words are
-merged one by one and the ids of frequent words are kept. Every text's ids are compared with
-those of the sentencepiece library.
+merged one by one and the ids of frequent words are kept. The ids of each word that a process
+merges are compared with those of the sentencepiece library.
 """
 
 from __future__ import annotations
@@ -193,7 +193,7 @@ def encode_pieces(docs: DataFrame, model_file: str, *, column: str = "ids") -> D
 
     A null or empty text has no ids. Other columns and repeated rows pass unchanged; a column
     that is already called `column` is replaced. Should merging ever differ from the library,
-    the job stops with an error that shows the text's start.
+    the job stops with an error that shows one of the words.
     """
 
     @F.arrow_udf("array<int>")
