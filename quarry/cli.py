@@ -21,11 +21,11 @@ def _topic(args):
     return FileTopic(path=args.topic_path, name=args.topic)
 
 
-def _table(name: str, url: str | None, user: str | None, password_env: str | None):
-    from quarry.sources.tables import CatalogTable, JdbcTable
+def _table(name: str, url: str | None, user: str | None, password_env: str | None, buckets: int | None = None):
+    from quarry.sources.tables import BucketedTable, CatalogTable, JdbcTable
 
     if not url:
-        return CatalogTable(name)
+        return BucketedTable(name, buckets=buckets) if buckets else CatalogTable(name)
     props = {}
     if user:
         props["user"] = user
@@ -87,7 +87,7 @@ def _run(args) -> None:
     elif args.job == "ingest-shows":
         from quarry.streaming.shows import stream_topic_to_staging
 
-        target = _table(args.target, args.jdbc_url, args.jdbc_user, args.jdbc_password_env)
+        target = _table(args.target, args.jdbc_url, args.jdbc_user, args.jdbc_password_env, args.buckets)
         query = stream_topic_to_staging(
             spark, _topic(args), target, args.rejects, args.checkpoint, available_now=not args.continuous
         )
@@ -145,6 +145,7 @@ def parser() -> argparse.ArgumentParser:
             j.add_argument("--drop", required=True, help="folder the CSV files arrive in")
         else:
             j.add_argument("--target", required=True, help="staging table name")
+            j.add_argument("--buckets", type=int, help="buckets by id of the staging table, so that a late message rewrites one")
             j.add_argument("--rejects", required=True, help="folder for rejected messages")
             j.add_argument("--jdbc-url")
             j.add_argument("--jdbc-user")
