@@ -24,6 +24,10 @@ from quarry.session import stored
 #: Coordinates of a point and children of a tree node.
 GROUPS = 32
 FAN = 16
+#: Steps of frequency by which members are ordered, and what tells them apart in one filter.
+_LEVELS, _LEVEL_MARK = 3, 0x9E3779
+#: Sets that share a key are compared pair by pair below this number, and tied to one of them from it on.
+_TIED_FROM = 32
 
 
 def shingle_set(text: bytes | None, size: int) -> np.ndarray:
@@ -41,15 +45,20 @@ def prefix_length(n: int, percent: int) -> int:
     return min(n - -(-n * percent // 100) + 2, n)
 
 
+def group_counts(shingles: np.ndarray) -> np.ndarray:
+    """A set's point: how many members fall into each of the groups."""
+    return np.bincount((shingles >> np.uint64(40)) % np.uint64(GROUPS), minlength=GROUPS).astype(np.int32)
+
+
 def block_keys(shingles: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
     """Members of which any two sets with the wanted similarity share at least two.
 
-    The common order puts members that are in the filter `frequent` last, so that passages
-    found in many texts don't bring those texts together.
+    The common order puts members last that are in the filter `frequent`, the most frequent
+    at the very end, so that passages found in many texts don't bring those texts together.
     """
     keys = shingles.view(np.int64)
-    late = holds(frequent, keys)
-    return np.concatenate([keys[~late], keys[late]])[: prefix_length(len(keys), percent)]
+    level = sum(holds(frequent, keys ^ (step * _LEVEL_MARK)).astype(np.int8) for step in range(_LEVELS))
+    return keys[np.argsort(level, kind="stable")][: prefix_length(len(keys), percent)]
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -60,7 +69,7 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     verification, which keeps large groups of near copies cheap.
     """
     sizes = np.array([len(s) for s in sets], dtype=np.int64)
-    points = np.array([np.bincount((s >> np.uint64(40)) % np.uint64(GROUPS), minlength=GROUPS) for s in sets], dtype=np.int32)
+    points = np.array([group_counts(s) for s in sets])
     order = np.lexsort([*points.T[::-1], sizes])
     sizes, points = sizes[order], points[order]
     group = np.arange(len(sets))
@@ -118,11 +127,13 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def _block_edges(keys: DataFrame, many: int) -> DataFrame:
-    """Pairs of sets (a, b) that share two keys; `keys` has set_id and key.
+    """Pairs of sets (a, b) that share two keys, and whether they are tied; `keys` has set_id and key.
 
     Sets that share a key of fewer than `many` sets are paired and counted. Where more share a
     key, each is tied to the first of them at once, so no task emits all pairs of a large group.
+    A tie stands for other pairs too and must be kept, however different its two sets are.
     """
+    tie = 1 << 32
 
     def pair(rows: pd.DataFrame) -> pd.DataFrame:
         key, own = rows["key"].to_numpy(), rows["set_id"].to_numpy()
@@ -132,7 +143,7 @@ def _block_edges(keys: DataFrame, many: int) -> DataFrame:
         sizes = np.diff(np.append(heads, len(key)))
         first, size = np.repeat(heads, sizes), np.repeat(sizes, sizes)
         large = np.flatnonzero((size >= many) & (np.arange(len(key)) > first))
-        left, right, shared = [own[first[large]]], [own[large]], [np.full(len(large), 2)]
+        left, right, shared = [own[first[large]]], [own[large]], [np.full(len(large), tie)]
         for step in range(1, many - 1):
             at = np.flatnonzero((key[step:] == key[:-step]) & (size[step:] < many))
             left, right, shared = [*left, own[at]], [*right, own[at + step]], [*shared, np.ones(len(at), np.int64)]
@@ -154,7 +165,7 @@ def _block_edges(keys: DataFrame, many: int) -> DataFrame:
 
     sorted_keys = keys.repartition("key").sortWithinPartitions("key", "set_id")
     pairs = sorted_keys.mapInPandas(meet, "a long, b long, shared long")
-    return pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared")).where("shared > 1").select("a", "b")
+    return pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared")).where("shared > 1").select("a", "b", (F.col("shared") >= tie).alias("tied"))
 
 
 def similar_documents(
@@ -163,8 +174,8 @@ def similar_documents(
     """Per document: doc_id, n_shingles and component_id, the smallest doc_id it is linked to.
 
     Two documents link when the Jaccard similarity of their sets is `percent` or more.
-    Documents with equal sets are one point. N-grams of `frequent_from` or more documents count
-    as frequent, which changes the work but no result. A document without words has an empty set and
+    Documents with equal sets are one point. N-grams of about `frequent_from` or more different sets
+    count as frequent, which changes the work but no result. A document without words has an empty set and
     links with nothing. Rows without doc_id never name a component.
     """
     if not 67 <= percent <= 100:
@@ -173,27 +184,39 @@ def similar_documents(
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("data"))
 
     def leading(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The members that can come to stand first in a set: those with small hashes."""
-        limit = np.uint64(min(1.5 * (1 - percent / 100), 1) * (2**64 - 2**12))
+        """The members that can come to stand first in a set: those with its smallest hashes."""
         for part in _in_parts(batches):
-            found = [s[: np.searchsorted(s, limit)] for s in (shingle_set(text, shingle_words) for text in part["data"])]
-            yield pd.DataFrame({"key": np.concatenate(found).view(np.int64)})
+            sets = [shingle_set(text, shingle_words) for text in part["data"]]
+            found = [s[: 3 * prefix_length(len(s), percent) // 2 + 1] for s in sets]
+            marks = np.array([1 << (_set_id(s) & 63) for s in sets], dtype=np.uint64)
+            yield pd.DataFrame({"key": np.concatenate(found).view(np.int64), "mark": np.repeat(marks, [len(s) for s in found]).view(np.int64)})
 
-    frequent = filter_of(texts.mapInPandas(leading, "key long").groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= frequent_from))
+    # One of 64 marks per set: copies of one text leave the same mark, so they make nothing frequent.
+    marked = texts.mapInPandas(leading, "key long, mark long").groupBy("key").agg(F.bit_count(F.bit_or("mark")).alias("sets"))
+    steps = [F.when(F.col("sets") >= min(frequent_from * 3**step, 40), F.col("key").bitwiseXOR(F.lit(step * _LEVEL_MARK))) for step in range(_LEVELS)]
+    frequent = filter_of(marked.where(steps[0].isNotNull()).select(F.explode(F.array_compact(F.array(*steps))).alias("key")))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _in_parts(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["data"], strict=True):
                 found = shingle_set(text, shingle_words)
-                rows.append((doc_id, len(found), _set_id(found), block_keys(found, percent, frequent)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "keys"])
+                rows.append((doc_id, len(found), _set_id(found), group_counts(found), block_keys(found, percent, frequent)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "point", "keys"])
 
-    described = stored(texts.mapInPandas(describe, f"doc_id {kind}, n_shingles long, set_id long, keys array<long>"), "shingle-sets")
+    schema = f"doc_id {kind}, n_shingles long, set_id long, point array<int>, keys array<long>"
+    described = stored(texts.mapInPandas(describe, schema), "shingle-sets")
     distinct = described.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")
     )
-    blocks = components(_block_edges(described.select("set_id", F.explode("keys").alias("key")), frequent_from))
+    # Pairs whose points rule out a link join no block: chance pairs would chain most of a large corpus together.
+    pairs = stored(_block_edges(described.select("set_id", F.explode("keys").alias("key")), _TIED_FROM), "set-pairs")
+    points = described.where("n_shingles > 0").groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("point").alias("point"))
+    for side in ("a", "b"):
+        pairs = pairs.join(points.select(F.col("set_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("point").alias(f"point_{side}")), side)
+    overlap = F.aggregate(F.zip_with("point_a", "point_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
+    near = (100 + percent) * overlap >= percent * (F.col("n_a") + F.col("n_b"))
+    blocks = components(pairs.where(F.col("tied") | near).select("a", "b"))
     blocks = stored(blocks.select(F.col("node").alias("set_id"), F.col("root").alias("block")).join(distinct, "set_id"), "blocks")
     wanted = filter_of(blocks.select(F.col("set_id").alias("key")))
 
@@ -229,7 +252,7 @@ def similar_documents(
     named = roots.join(labelled.groupBy("root").agg(F.min("doc_id").alias("linked_id")), "root").select("set_id", "linked_id")
     named = distinct.select("set_id", F.col("doc_id").alias("copied_id")).join(named, "set_id", "left")
     own = F.when(F.col("n_shingles") > 0, F.coalesce("linked_id", "copied_id")).otherwise(F.col("doc_id"))
-    return described.drop("keys").join(named, "set_id", "left").select("doc_id", "n_shingles", own.alias("component_id"))
+    return described.drop("keys", "point").join(named, "set_id", "left").select("doc_id", "n_shingles", own.alias("component_id"))
 
 
 def keep_one_per_group(docs: DataFrame, **options: int) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from quarry.llm import repeats, similar_sets, vector_search
+from quarry.llm import graphs, repeats, similar_sets, vector_search
 
 
 def _groups(texts, size, percent):
@@ -42,6 +42,24 @@ def test_similar_documents(spark, size, percent, tile_bytes):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _groups(texts, size, percent)
 
 
+def test_copies_with_a_common_passage_stay_in_separate_blocks(spark, monkeypatch):
+    """Texts made up for the test: six copies each of 40 texts that share one passage."""
+    rng = random.Random(1)
+    common = [f"c{i}" for i in range(60)]
+    texts = [" ".join([*common, *(f"w{rng.randrange(10**6)}" for _ in range(60))]) for _ in range(40)] * 6
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    blocked = []
+
+    def components(edges):
+        blocked.append(edges.where("a != b").count())
+        return graphs.components(edges)
+
+    monkeypatch.setattr(similar_sets, "components", components)
+    found = similar_sets.similar_documents(docs, shingle_words=3, percent=90).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 40 for i in range(240)}
+    assert blocked[0] == 0
+
+
 def test_one_document_per_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(40))
     rows = [(1, text, "a"), (2, text + " end", "b"), (2, text + " end", "b"), (3, None, None), (None, text, "c"), (4, "other", "d")]
