@@ -1,10 +1,10 @@
 """Exact top-k search: the largest integer inner products of query vectors with all others.
 
-Candidates are filed in blocks. A block's index holds, per dimension, segments of vectors
-whose component has the same quantised level. A query opens segments by descending impact
-(its own component times the most a segment can still add beyond the level that all
-vectors reach) and adds it to their scores. It stops only when the segments not yet opened
-can no longer lift any further vector into its top k; those still possible are scored exactly.
+Candidates are filed in blocks. A block's index holds segments of vectors that have the same
+quantised level in the dimensions that vary most, with the range of each component. A segment's
+impact on a query is the most that any vector within these ranges could score. Segments are
+opened by descending impact, each for all queries at once whose top k it can still change,
+and its vectors are scored exactly.
 """
 
 from __future__ import annotations
@@ -18,61 +18,61 @@ from pyspark.sql import functions as F
 
 from quarry.llm.graphs import whole_groups
 
-LEVELS = 16
+#: Levels of a component and vectors of a segment.
+LEVELS = 4
+SEGMENT = 256
 
 
 class ImpactIndex:
-    """Postings of one block of vectors by dimension and quantised component."""
+    """One block of vectors in segments, each with the lowest and highest value per dimension."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], vectors[order]
-        self.low, self.high = self.vectors.min(axis=0), self.vectors.max(axis=0)
-        self.step = (self.high - self.low) // LEVELS + 1
-        levels = (self.vectors - self.low) // self.step
+        low, high = vectors.min(axis=0), vectors.max(axis=0)
+        widest = np.argsort(-vectors.std(axis=0), kind="stable")[:8]
+        levels = (vectors[:, widest] - low[widest]) // ((high - low)[widest] // LEVELS + 1)
+        order = np.lexsort([ids, *levels.T[::-1]])
         self.segments = []
-        for d in range(vectors.shape[1]):
-            by_level = np.argsort(levels[:, d], kind="stable")
-            cuts = np.searchsorted(levels[by_level, d], np.arange(LEVELS + 1))
-            self.segments.append([by_level[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
-
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k best (score, then smaller id) of the block without the query's own row."""
-        # What each segment can add at most over the least that any vector gets in its dimension.
-        floor = np.minimum(query * self.low, query * self.high)
-        levels = np.arange(LEVELS)
-        edge = np.where(query[:, None] > 0, np.minimum(self.low[:, None] + (levels + 1) * self.step[:, None] - 1, self.high[:, None]),
-                        self.low[:, None] + levels * self.step[:, None])
-        impact = np.maximum(query[:, None] * edge - floor[:, None], 0)
-        filled = np.array([[len(s) > 0 for s in per_level] for per_level in self.segments])
-        impact = np.where(filled, impact, 0)
-        order = np.argsort(-impact, axis=None, kind="stable")
-        order = order[impact.ravel()[order] > 0]
-        upper = np.zeros(len(self.ids), np.int64)
-        opened = np.zeros(len(query), np.int64)  # segments opened per dimension, best first
-        ranked = np.sort(impact, axis=1)[:, ::-1]
-        seen = np.zeros((len(query), len(self.ids)), dtype=bool)
-        possible = np.ones(len(self.ids), dtype=bool)
-        own = self.ids == query_id
-        for done, at in enumerate(order, start=1):
-            d, level = divmod(int(at), LEVELS)
-            members = self.segments[d][level]
-            upper[members] += impact[d, level]
-            seen[d, members] = True
-            opened[d] += 1
-            if done % 128 == 0 and len(self.ids) > 4 * k:
-                rest = np.where(opened < LEVELS, ranked[np.arange(len(query)), np.minimum(opened, LEVELS - 1)], 0)
-                bound = floor.sum() + upper + rest @ ~seen
-                leaders = np.argpartition(-(bound - 1e9 * own), k)[: k + 1]
-                exact = np.sort((self.vectors[leaders] @ query)[~own[leaders]])[::-1]
-                if len(exact) >= k:
-                    possible = bound >= exact[k - 1]
-                    if possible.sum() <= max(4 * k, len(self.ids) // 50):
-                        break
-        rows = np.flatnonzero(possible & ~own)
-        scores = self.vectors[rows] @ query
-        best = np.lexsort((self.ids[rows], -scores))[:k]
-        return self.ids[rows][best], scores[best]
+        for start in range(0, len(ids), SEGMENT):
+            rows = order[start : start + SEGMENT]
+            rows = rows[np.argsort(ids[rows], kind="stable")]
+            self.segments.append((ids[rows], vectors[rows]))
+        self.low = np.array([v.min(axis=0) for _, v in self.segments])
+        self.high = np.array([v.max(axis=0) for _, v in self.segments])
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows of (query_id, id, score): each query's k best of the block without its own row.
+
+        Equal scores go to the smaller id. Sums below 2**53 are exact in floating point, which
+        is much faster; larger ones are added up as integers.
+        """
+        largest = max(np.abs(self.low).max(), np.abs(self.high).max()).item() * np.abs(queries).max().item() * queries.shape[1]
+        kind = np.float64 if largest < 2**53 else np.int64
+        least = -np.inf if kind is np.float64 else np.iinfo(np.int64).min
+        queries = queries.astype(kind)
+        impact = np.maximum(queries, 0) @ self.high.T.astype(kind) + np.minimum(queries, 0) @ self.low.T.astype(kind)
+        top = np.full((len(queries), k), least, dtype=kind)
+        found = []
+        for at in np.argsort(-impact.max(axis=0), kind="stable"):
+            ids, vectors = self.segments[at]
+            asking = np.flatnonzero(impact[:, at] >= top[:, 0])
+            scores = queries[asking] @ vectors.T.astype(kind)
+            own = np.minimum(np.searchsorted(ids, query_ids[asking]), len(ids) - 1)
+            itself = np.flatnonzero(ids[own] == query_ids[asking])
+            scores[itself, own[itself]] = least
+            lifted = (scores >= top[asking, :1]).any(axis=1)
+            asking, scores = asking[lifted], scores[lifted]
+            best = np.partition(np.concatenate([top[asking], scores], axis=1), len(ids), axis=1)[:, len(ids) :]
+            top[asking] = np.sort(best, axis=1)
+            last = top[asking, :1]
+            equal = scores == last
+            keep = ((scores > last) | (equal & (np.cumsum(equal, axis=1) <= k))) & (scores > least)
+            row, column = np.nonzero(keep)
+            found.append((asking[row], ids[column], scores[row, column].astype(np.int64)))
+        row, ids, scores = (np.concatenate(part) for part in zip(*found, strict=True))
+        order = np.lexsort((ids, -scores, row))
+        row, ids, scores = row[order], ids[order], scores[order]
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        return query_ids[row][place < k], ids[place < k], scores[place < k]
 
 
 def top_k_products(
@@ -108,9 +108,10 @@ def top_k_products(
                 continue
             numbers, ids = np.stack(group["v"]).astype(np.int64), group["vec_id"].to_numpy()
             index = ImpactIndex(ids[~asks], numbers[~asks])
-            for query_id, query in zip(ids[asks], numbers[asks], strict=True):
-                found, scores = index.search(query_id, query, k)
-                yield pd.DataFrame({"query_id": query_id, "vec_id": found, "score": scores})
+            asking = np.flatnonzero(asks)
+            for part in np.array_split(asking, -(-len(asking) // 1_024)):
+                found = index.search(ids[part], numbers[part], k)
+                yield pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), found, strict=True)))
 
     parts = counts[0] * counts[1]
     met = rows.repartition(parts, "meeting").sortWithinPartitions("meeting")

@@ -141,3 +141,17 @@ def test_top_k_products(spark):
         mine = sorted((r["rank"], r.vec_id, r.score) for r in found if r.query_id == query)
         assert mine == [(n, i, scores[i]) for n, i in enumerate(best, start=1)]
     assert len(found) == 30
+
+
+@pytest.mark.parametrize("factor", [1, 10**7])
+def test_one_search_serves_many_queries(factor):
+    rng = np.random.default_rng(3)
+    ids, vectors = rng.permutation(2_000), rng.integers(-40, 40, (2_000, 5)) * factor
+    vectors[:600] = vectors[0]
+    index = vector_search.ImpactIndex(ids, vectors)
+    asked, found, scores = index.search(ids[500:700], vectors[500:700], 7)
+    expected = []
+    for i in range(500, 700):
+        exact = vectors @ vectors[i]
+        expected += [(ids[i], ids[j], exact[j]) for j in np.lexsort((ids, -exact)) if j != i][:7]
+    assert sorted(zip(asked, found, scores, strict=True)) == sorted(expected)
