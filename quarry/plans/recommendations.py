@@ -1,12 +1,14 @@
 """Movie recommendations from a factorised rating matrix.
 
 A rating is predicted as the overall mean, plus what the movie and the user tend to add, plus
-the product of their factors, which are learned from what is left. Movies are scored against
-users block by block, and only each block's best movies per user travel further.
+the product of their factors, which are learned from what is left. Movies meet users block by
+block, most promising first, until no movie left in the block can enter a user's best; only those
+travel further.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +22,7 @@ from quarry.session import scratch_path, stored
 from quarry.sources.files import read_parquet_table
 
 #: Users and movies of one scoring block.
-_USERS, _MOVIES = 2_000, 5_000
+_USERS, _MOVIES = 20_000, 100_000
 #: Ratings that a movie's or a user's own mean must outweigh.
 _PRIOR = 10
 
@@ -94,6 +96,54 @@ def withheld_errors(ratings: DataFrame, path: str, **options: float) -> DataFram
     return tested.agg(errors[0].alias("model_error"), errors[1].alias("movie_mean_error"), F.count("*").alias("withheld"))
 
 
+def _best_unseen(mean: float, k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """A function of a block's users and movies: each user's ``k`` best movies among those they never rated.
+
+    No product of factors exceeds that of their lengths. Users of similar length share an order
+    of the movies by that bound and leave it once their k-th best is above it.
+    """
+    def vectors(factors: pd.Series, size: int) -> np.ndarray:
+        return np.array([f if f is not None else np.zeros(size) for f in factors], dtype=np.float64).reshape(len(factors), size)
+
+    def score(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        size = max((len(f) for f in [*users["user_factors"], *items["movie_factors"]] if f is not None), default=0)
+        items = items.sort_values("movie_id")
+        ids, bias, factors = items["movie_id"].to_numpy(), items["movie_bias"].to_numpy(), vectors(items["movie_factors"], size)
+        lengths, tastes = np.linalg.norm(factors, axis=1), vectors(users["user_factors"], size)
+        reach, out = np.linalg.norm(tastes, axis=1), []
+        by_reach = np.argsort(reach)
+        for start in range(0, len(users) if len(ids) else 0, 500):
+            chosen = by_reach[start : start + 500]
+            part, taste = users.iloc[chosen], tastes[chosen]
+            rated = [np.asarray(r if r is not None else [], dtype=np.int64) for r in part["seen"]]
+            owner, movie = np.repeat(np.arange(len(part)), [len(r) for r in rated]), np.concatenate(rated)
+            place = np.minimum(np.searchsorted(ids, movie), len(ids) - 1)
+            seen = np.sort((owner * len(ids) + place)[ids[place] == movie])
+            bound = bias + reach[chosen].max() * lengths + 1e-9
+            order = np.argsort(-bound, kind="stable")
+            least, at, width = np.full(len(part), -np.inf), 0, 256
+            user, item, value = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+            while at < len(order) and len(active := np.flatnonzero(least <= bound[order[at]])):
+                offered = order[at : at + width]
+                scores = taste[active] @ factors[offered].T + bias[offered]
+                row, column = np.nonzero(scores >= least[active, None])
+                new_user, new_item = active[row], offered[column]
+                code = new_user * len(ids) + new_item
+                fresh = seen[np.minimum(np.searchsorted(seen, code), len(seen) - 1)] != code if len(seen) else np.ones(len(code), bool)
+                user, item, value = (np.concatenate(pair) for pair in ((user, new_user[fresh]), (item, new_item[fresh]), (value, scores[row, column][fresh])))
+                ranked = np.lexsort((item, -value, user))
+                user, item, value = user[ranked], item[ranked], value[ranked]
+                rank = np.arange(len(user)) - np.searchsorted(user, user)
+                least[user[rank == k - 1]] = value[rank == k - 1]
+                user, item, value = user[rank < k], item[rank < k], value[rank < k]
+                at, width = at + width, min(2 * width, 4096)
+            predicted = value + part["user_bias"].to_numpy()[user] + mean
+            out.append(pd.DataFrame({"user_id": part["user_id"].to_numpy()[user], "movie_id": ids[item], "predicted_rating": predicted}))
+        return pd.concat(out) if out else pd.DataFrame({"user_id": [], "movie_id": [], "predicted_rating": []}, dtype="int64")
+
+    return score
+
+
 def recommend(model: RatingModel, movies: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
     """Each rater's ``k`` movies with the highest predicted rating among those they never rated.
 
@@ -114,32 +164,10 @@ def recommend(model: RatingModel, movies: DataFrame, ratings: DataFrame, k: int
     people = model.users.select("*", block("user_id", user_blocks).alias("user_block"), F.explode(F.sequence(F.lit(0), F.lit(movie_blocks - 1))).alias("movie_block"))
     people = people.join(seen, ["user_id", "movie_block"], "left")
     offered = known.select("*", block("movie_id", movie_blocks).alias("movie_block"), F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1))).alias("user_block"))
-    mean = model.mean
-
-    def vectors(factors: pd.Series, size: int) -> np.ndarray:
-        return np.array([f if f is not None else np.zeros(size) for f in factors], dtype=np.float64).reshape(len(factors), size)
-
-    def score(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
-        items = items.sort_values("movie_id")
-        ids, out = items["movie_id"].to_numpy(), []
-        size = max((len(f) for f in [*users["user_factors"], *items["movie_factors"]] if f is not None), default=0)
-        factors = vectors(items["movie_factors"], size)
-        for start in range(0, len(users) if len(items) else 0, 200):
-            part = users.iloc[start : start + 200]
-            scores = vectors(part["user_factors"], size) @ factors.T + items["movie_bias"].to_numpy() + part["user_bias"].to_numpy()[:, None] + mean
-            for row, rated in enumerate(part["seen"]):
-                if rated is not None:
-                    scores[row, np.flatnonzero(np.isin(ids, rated))] = -np.inf
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            values = np.take_along_axis(scores, best, axis=1)
-            found = pd.DataFrame({
-                "user_id": np.repeat(part["user_id"].to_numpy(), best.shape[1]), "movie_id": ids[best].ravel(), "predicted_rating": values.ravel(),
-            })
-            out.append(found[np.isfinite(found["predicted_rating"])])
-        return pd.concat(out) if out else pd.DataFrame({"user_id": [], "movie_id": [], "predicted_rating": []}, dtype="int64")
-
     keys = ("user_block", "movie_block")
-    best = people.groupBy(*keys).cogroup(offered.drop("title").groupBy(*keys)).applyInPandas(score, "user_id long, movie_id long, predicted_rating double")
+    best = people.groupBy(*keys).cogroup(offered.drop("title").groupBy(*keys)).applyInPandas(
+        _best_unseen(model.mean, k), "user_id long, movie_id long, predicted_rating double"
+    )
     order = F.array_sort(F.collect_list(F.struct((-F.col("predicted_rating")).alias("below"), "movie_id")))
     ranked = best.groupBy("user_id").agg(F.slice(order, 1, k).alias("best")).select("user_id", F.posexplode("best").alias("place", "best"))
     return ranked.select(

@@ -6,6 +6,7 @@ import datetime as dt
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -186,6 +187,22 @@ def test_recommendations_follow_tastes(spark):
     assert recommendations.recommend(empty, movies, ratings.limit(0)).count() == 0
 
 
+def test_best_unseen_movies_without_scoring_all():
+    rng = np.random.default_rng(6)
+    movies = pd.DataFrame({"movie_id": rng.permutation(3_000), "movie_bias": rng.normal(size=3_000).round(1), "movie_factors": [*rng.normal(size=(3_000, 4)).round(1)]})
+    users = pd.DataFrame({"user_id": range(700), "user_bias": 0.5, "user_factors": [*(rng.normal(size=(700, 4)) * rng.random((700, 1))).round(1)]})
+    users["seen"] = [rng.integers(0, 3_100, 400) if u % 3 else None for u in range(700)]
+    users.at[1, "seen"] = np.arange(2, 3_000)
+    found = recommendations._best_unseen(3.0, 5)(users, movies).groupby("user_id")
+    movies = movies.sort_values("movie_id", ignore_index=True)
+    for user in users.itertuples():
+        scores = np.stack(movies["movie_factors"]) @ user.user_factors + movies["movie_bias"] + 3.5
+        left = scores.drop(user.seen, errors="ignore") if user.seen is not None else scores
+        want = left.sort_values(ascending=False).head(5)
+        assert np.allclose(found.get_group(user.user_id)["predicted_rating"], want)
+        assert set(found.get_group(user.user_id)["movie_id"]) <= set(left.index)
+
+
 def test_late_delivery_risk(spark):
     folder = data_dir("sf0.1")
     orders, customers = (read_parquet_table(spark, folder, name) for name in ("shop_orders", "shop_customers"))
