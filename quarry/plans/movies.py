@@ -33,6 +33,9 @@ MOVIE_RATINGS_SCHEMA = StructType(
     ]
 )
 
+#: Ratings of one part when they are dealt by user, and slices of a movie's ratings in a join.
+_PART_ROWS, _SLICES = 1_000_000, 16
+
 
 def movie_and_user_counts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Distinct movie ids in the catalogue and distinct raters; NULL counts as a value."""
@@ -197,22 +200,25 @@ def approx_raters_per_movie(ratings: DataFrame) -> DataFrame:
 def genre_ratings_per_year(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per genre token and UTC rating year: ratings, distinct raters and mean rating.
 
-    Each rating counts once per token of its movie (inner join with the catalogue).
-    Ratings are first reduced to one row per (movie, year, user), which keeps distinct
-    raters exact, before meeting the genre tokens.
+    Each rating counts once per token of its movie (inner join with the catalogue). Ratings
+    meet their movie's tokens in slices by user, so a movie with a large share of them is
+    spread, and are then dealt by user into parts of about ``_PART_ROWS``. A user's ratings
+    are in one part, which keeps distinct raters exact and a task's memory the same for any
+    number of ratings. The merge join keeps the sliced catalogue out of every task's memory.
     """
-    per_rater = ratings.groupBy("movie_id", utc_year_from_epoch("rated_at").alias("year"), "user_id").agg(
+    parts = -(-max(ratings.count(), 1) // _PART_ROWS)
+    tokens = movies.select("movie_id", split_tokens("genres", "|").alias("genres"), F.explode(F.sequence(F.lit(0), F.lit(_SLICES - 1))).alias("slice"))
+    sliced = ratings.select(
+        "user_id", "movie_id", "rating", utc_year_from_epoch("rated_at").alias("year"), F.pmod(F.hash("user_id"), F.lit(_SLICES)).alias("slice")
+    )
+    dealt = sliced.join(tokens.hint("merge"), on=["movie_id", "slice"], how="inner").select("user_id", "year", "rating", "genres").repartition(parts, "user_id")
+    per_rater = dealt.withColumn("genre", F.explode("genres")).groupBy("genre", "year", "user_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"), F.count("rating").alias("rated")
     )
-    tokens = movies.select("movie_id", F.explode(split_tokens("genres", "|")).alias("genre"))
-    return (
-        per_rater.join(tokens, on="movie_id", how="inner")
-        .groupBy("genre", "year")
-        .agg(
-            F.sum("n").alias("rating_count"),
-            F.count_distinct("user_id").alias("user_count"),
-            F.try_divide(F.sum("total"), F.sum("rated")).alias("avg_rating"),
-        )
+    return per_rater.groupBy("genre", "year").agg(
+        F.sum("n").alias("rating_count"),
+        F.count("user_id").alias("user_count"),
+        F.try_divide(F.sum("total"), F.sum("rated")).alias("avg_rating"),
     )
 
 

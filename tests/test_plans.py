@@ -100,3 +100,18 @@ def test_amounts_keep_every_decimal(spark):
 
     row = spark.createDataFrame([(1, 1.0049999)], "q int, p double").select(rounded_double(exact_amount("q", "p"))).first()
     assert row[0] == 1.0
+
+
+def test_genre_ratings_are_dealt_by_user(spark, monkeypatch):
+    monkeypatch.setattr(movies, "_PART_ROWS", 50)
+    catalogue = spark.createDataFrame([(1, "A", "a|b"), (2, "B", "b|b"), (3, "C", None)], "movie_id long, title string, genres string")
+    rows = [(u % 40, 1 + u % 3, float(u % 5), 0) for u in range(390)] + [(None, 1, None, 0)] * 10
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at long")
+    found = movies.genre_ratings_per_year(catalogue, ratings)
+    assert "hashpartitioning(user_id" in (plan := found._jdf.queryExecution().toString()) and ", 8), REPARTITION_BY_NUM" in plan
+    tokens = {1: ["a", "b"], 2: ["b", "b"], 3: []}
+    for row in found.collect():
+        own = [(u, r) for u, m, r, _ in rows for g in tokens[m] if g == row.genre]
+        rated = [r for _, r in own if r is not None]
+        assert (row.year, row.rating_count, row.user_count) == (1970, len(own), len({u for u, _ in own} - {None}))
+        assert abs(row.avg_rating - sum(rated) / len(rated)) < 1e-12
