@@ -3,8 +3,8 @@
 A word's embedding joins the vectors of several hash buckets, two of the word and two of
 its first four letters, so inflected forms share a part and one chance collision is not
 enough to look like another word. Filters of several widths slide over the words, each
-keeps its maximum over the text, and a logistic layer weighs the maxima. Everything is
-trained here in numpy. Thresholds are set per language, guessed from the text.
+keeps its maximum over the text, and a logistic layer weighs the maxima. Tasks train it in
+numpy on parts of the labelled texts, and their weights are averaged. Thresholds are set per language, guessed from the text.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm import words as W
+from quarry.llm.graphs import filter_of, holds
+from quarry.session import stored
 
 BUCKETS = 1 << 16
 TABLES = 4
@@ -59,6 +61,10 @@ def _language(buckets: np.ndarray) -> int:
     return int(hits.argmax()) if hits.any() else 0
 
 
+#: Where each table starts when all stand below one another.
+_FIRST_ROWS = np.arange(TABLES) * BUCKETS
+
+
 @dataclass
 class ConvModel:
     """Embedding tables, filters (width x embedding, filter) per width, output layer, thresholds."""
@@ -70,8 +76,11 @@ class ConvModel:
     thresholds: np.ndarray
 
     def embed(self, buckets: np.ndarray) -> np.ndarray:
-        padding = np.zeros((max(WIDTHS) - 1, TABLES * SIZE), np.float32)
-        return np.concatenate([np.concatenate([self.tables[t][b] for t, b in enumerate(buckets)], axis=1), padding])
+        """A row per word and empty ones for the widest filter to end on."""
+        embedded = np.zeros((buckets.shape[1] + max(WIDTHS) - 1, TABLES * SIZE), np.float32)
+        rows = buckets.T + _FIRST_ROWS
+        embedded[: len(rows)] = self.tables.reshape(-1, SIZE).take(rows.ravel(), axis=0).reshape(-1, TABLES * SIZE)
+        return embedded
 
     def pool(self, embedded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's rectified maximum over the text and where it stands."""
@@ -96,13 +105,29 @@ class ConvModel:
         return float(1 / (1 + np.exp(-np.clip(self.logit(buckets) - self.thresholds[_language(buckets)], -50, 50))))
 
 
-def _initial_tables(documents: list[np.ndarray], y: np.ndarray, seed: np.random.Generator) -> np.ndarray:
+def _documents(batch: pd.DataFrame) -> list[np.ndarray]:
+    return [_word_buckets(W.as_bytes(text)) for text in batch["data"]]
+
+
+def _initial_tables(rows: DataFrame, seed: np.random.Generator) -> np.ndarray:
     """Start from each bucket's log odds of standing in a toxic text; rare buckets stay zero."""
-    seen = np.zeros((2, TABLES, BUCKETS), np.float32)
-    for buckets, label in zip(documents, y, strict=True):
-        for t, row in enumerate(buckets):
-            seen[label, t, np.unique(row)] += 1
-    totals = np.maximum(np.bincount(y, minlength=2), 1)
+
+    def count(batches):
+        # The last column counts the texts themselves.
+        seen = np.zeros((2, TABLES * BUCKETS + 1), np.int64)
+        for batch in batches:
+            for buckets, label in zip(_documents(batch), batch["label"], strict=True):
+                for t, row in enumerate(buckets):
+                    seen[label, t * BUCKETS + np.unique(row)] += 1
+                seen[label, -1] += 1
+        used = np.flatnonzero(seen.any(axis=0))
+        yield pd.DataFrame({"bucket": used, "clean": seen[0, used], "toxic": seen[1, used]})
+
+    counts = rows.mapInPandas(count, "bucket long, clean long, toxic long").groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    counts = counts.toArrow().to_pandas()
+    seen = np.zeros((2, TABLES * BUCKETS + 1))
+    seen[:, counts["bucket"]] = counts[["clean", "toxic"]].T
+    totals, seen = np.maximum(seen[:, -1], 1), seen[:, :-1].reshape(2, TABLES, BUCKETS)
     odds = np.log((seen[1] + 0.5) / (totals[1] + 1)) - np.log((seen[0] + 0.5) / (totals[0] + 1))
     tables = (0.05 * seed.standard_normal((TABLES, BUCKETS, SIZE))).astype(np.float32)
     tables[..., 0] = np.clip(odds, -1, 5) / 5
@@ -110,99 +135,157 @@ def _initial_tables(documents: list[np.ndarray], y: np.ndarray, seed: np.random.
     return tables
 
 
-def train_convolution(documents: list[np.ndarray], y: np.ndarray, *, epochs: int = 6, rate: float = 0.05) -> ConvModel:
-    """Adagrad over single documents in a fixed shuffled order.
-
-    A fifth of them only helps to set the thresholds, which so see texts that are new to the model.
-    """
-    seed = np.random.default_rng(7)
-    train = np.flatnonzero(np.arange(len(y)) % 5 != 4)
+def _initial_weights(tables: np.ndarray, seed: np.random.Generator) -> list[np.ndarray]:
+    """All that training changes: tables, filters and biases per width, output layer, and Adagrad's sums but for the tables."""
     width = TABLES * SIZE
-    tables = _initial_tables([documents[i] for i in train], y[train], seed)
     filters = [(0.1 * seed.standard_normal((w * width, FILTERS))).astype(np.float32) for w in WIDTHS]
     for w, weights in zip(WIDTHS, filters, strict=True):
         weights[: w * width : SIZE] += 1 / w
     biases = [np.full(FILTERS, -1.0, np.float32) for _ in WIDTHS]
-    output = np.full(FILTERS * len(WIDTHS) + 1, 0.1)
+    output = np.full(FILTERS * len(WIDTHS) + 1, 0.1, np.float32)
     output[-1] = -1.0
-    model = ConvModel(tables, filters, biases, output, np.zeros(len(FUNCTION_WORDS) + 1))
-    squares = [np.full_like(a, 1e-2) for a in (*filters, *biases, output)]
+    return [tables, *filters, *biases, output, *(np.full_like(a, 1e-2) for a in (*filters, *biases, output))]
+
+
+def _model(weights: list[np.ndarray]) -> ConvModel:
+    n = len(WIDTHS)
+    return ConvModel(weights[0], weights[1 : n + 1], weights[n + 1 : 2 * n + 1], weights[2 * n + 1], np.zeros(len(FUNCTION_WORDS) + 1))
+
+
+def _learn(weights: list[np.ndarray], documents: list[np.ndarray], y: np.ndarray, rate: float) -> None:
+    """Adagrad over single documents, in place."""
+    model, squares, width = _model(weights), weights[2 * len(WIDTHS) + 2 :], TABLES * SIZE
+    tables, filters, biases, output = model.tables, model.filters, model.biases, model.output
 
     def step(array: np.ndarray, square: np.ndarray, gradient: np.ndarray) -> None:
         square += gradient * gradient
         array -= rate * gradient / np.sqrt(square)
 
-    for _ in range(epochs):
-        for i in seed.permutation(train):
-            embedded = model.embed(documents[i])
-            tops, places = model.pool(embedded)
-            logit = tops @ output[:-1] + output[-1]
-            error = 1 / (1 + np.exp(-np.clip(logit, -50, 50))) - y[i]
-            if abs(error) < 0.01:
-                continue
-            through = error * output[:-1] * (tops > 0)
-            step(output, squares[-1], np.append(error * tops, error))
-            for k, w in enumerate(WIDTHS if documents[i].shape[1] else ()):
-                part = slice(k * FILTERS, (k + 1) * FILTERS)
-                at, delta = places[part], through[part].astype(np.float32)
-                patch = np.stack([embedded[at + j] for j in range(w)]).transpose(0, 2, 1).reshape(w * width, FILTERS)
-                back = (filters[k] * delta).reshape(w, TABLES, SIZE, FILTERS)
-                for j in range(w):
-                    inside = at + j < documents[i].shape[1]
-                    for t in range(TABLES):
-                        buckets = documents[i][t][(at + j)[inside]]
-                        np.subtract.at(tables[t], buckets, 0.01 * back[j, t].T[inside])
-                step(filters[k], squares[k], patch * delta)
-                step(biases[k], squares[len(WIDTHS) + k], delta)
-
-    logits = np.array([model.logit(d) for d in documents])
-    languages = np.array([_language(d) for d in documents])
-    overall = _best_threshold(logits, y)
-    for language in range(len(model.thresholds)):
-        own = languages == language
-        enough = min(np.bincount(y[own], minlength=2)) >= 10
-        model.thresholds[language] = _best_threshold(logits[own], y[own]) if enough else overall
+    for buckets, label in zip(documents, y, strict=True):
+        embedded = model.embed(buckets)
+        tops, places = model.pool(embedded)
+        logit = tops @ output[:-1] + output[-1]
+        error = 1 / (1 + np.exp(-np.clip(logit, -50, 50))) - label
+        if abs(error) < 0.01:
+            continue
+        through = error * output[:-1] * (tops > 0)
+        step(output, squares[-1], np.append(error * tops, error))
+        touched, changes = [], []
+        for k, w in enumerate(WIDTHS if buckets.shape[1] else ()):
+            part = slice(k * FILTERS, (k + 1) * FILTERS)
+            delta = through[part].astype(np.float32)
+            at = places[part] + np.arange(w)[:, None]
+            patch = embedded[at].transpose(0, 2, 1).reshape(w * width, FILTERS)
+            inside = at < buckets.shape[1]
+            touched.append(buckets[:, at[inside]].T + _FIRST_ROWS)
+            changes.append((filters[k] * delta).reshape(w, TABLES, SIZE, FILTERS).transpose(0, 3, 1, 2)[inside])
+            step(filters[k], squares[k], patch * delta)
+            step(biases[k], squares[len(WIDTHS) + k], delta)
+        if touched:
+            np.subtract.at(tables.reshape(-1, SIZE), np.concatenate(touched), 0.01 * np.concatenate(changes))
+
+
+def train_convolution(rows: DataFrame, *, epochs: int = 6, rate: float = 0.05) -> ConvModel:
+    """Train on every row of `rows`: part, held, label and data, a text's bytes, stored part by part.
+
+    In each epoch every part goes on from the same weights, and each weight then moves by the
+    mean of the changes in those parts that changed it. Rows that are `held` only help to set
+    the thresholds, which so see texts that are new to the model.
+    """
+    seed = np.random.default_rng(7)
+    train = rows.where("not held")
+    weights = _initial_weights(_initial_tables(train, seed), seed)
+    cuts = np.cumsum([a.size for a in weights])
+    shapes = [a.shape for a in weights]
+
+    def unpacked(flat: np.ndarray) -> list[np.ndarray]:
+        return [a.reshape(shape) for a, shape in zip(np.split(flat[: cuts[-1]], cuts[:-1]), shapes, strict=True)]
+
+    # Weights travel in groups, one for each bucket of a table.
+    flat = np.concatenate([a.ravel() for a in weights])
+    flat = np.append(flat, np.zeros(-len(flat) % SIZE, np.float32))
+    moves = [f"move_{i}" for i in range(SIZE)]
+
+    for epoch in range(epochs):
+        def learn(batches, start=flat, epoch=epoch):
+            own, current = start.copy(), None
+
+            def changes():
+                moved = (own - start).reshape(-1, SIZE)
+                at = np.flatnonzero(moved.any(axis=1))
+                return pd.DataFrame({"place": at, **{c: moved[at, i].astype(float) for i, c in enumerate(moves)}})
+
+            for batch in batches:
+                for part, texts in batch.groupby("part"):
+                    if current is not None and part != current:
+                        yield changes()
+                        own = start.copy()
+                    current = part
+                    texts = texts.iloc[np.random.default_rng(epoch).permutation(len(texts))]
+                    _learn(unpacked(own), _documents(texts), texts["label"].to_numpy(), rate)
+            if current is not None:
+                yield changes()
+
+        changed = train.mapInPandas(learn, f"place long, {', '.join(f'{c} double' for c in moves)}")
+        changed = changed.groupBy("place").agg(*(F.avg(c).alias(c) for c in moves)).toArrow().to_pandas()
+        flat = flat.copy()
+        flat.reshape(-1, SIZE)[changed["place"]] += changed[moves].to_numpy(np.float32)
+
+    model = _model(unpacked(flat))
+    model.thresholds[:] = _thresholds(rows, model)
     return model
 
 
-def _best_threshold(logits: np.ndarray, y: np.ndarray) -> float:
+def _thresholds(rows: DataFrame, model: ConvModel) -> np.ndarray:
+    """Each language's threshold from the logits of all rows, counted in steps of a thousandth."""
+
+    def judge(batches):
+        for batch in batches:
+            documents = _documents(batch)
+            logits = np.clip([model.logit(d) for d in documents], -50, 50)
+            yield pd.DataFrame({"language": [_language(d) for d in documents], "step": np.round(logits * 1000).astype(np.int64), "label": batch["label"]})
+
+    counts = rows.mapInPandas(judge, "language int, step long, label int").groupBy("language", "step").agg(
+        F.count_if(F.col("label") == 0).alias("clean"), F.count_if(F.col("label") == 1).alias("toxic")
+    ).toArrow().to_pandas()
+    overall = _best_threshold(counts)
+    own = {language: part for language, part in counts.groupby("language") if min(part["clean"].sum(), part["toxic"].sum()) >= 10}
+    return np.array([_best_threshold(own[i]) if i in own else overall for i in range(len(model.thresholds))])
+
+
+def _best_threshold(counts: pd.DataFrame) -> float:
     """The middle of the widest-margin cut with the highest balanced accuracy."""
-    if min(np.bincount(y, minlength=2)) == 0:
+    counts = counts.groupby("step")[["clean", "toxic"]].sum()
+    if not len(counts) or min(counts.sum()) == 0:
         return 0.0
-    order = np.argsort(logits)
-    sorted_logits, labels = logits[order], y[order]
-    right = np.cumsum(1 - labels) / (1 - labels).sum() + 1 - np.cumsum(labels) / labels.sum()
-    gaps = np.append(np.diff(sorted_logits), 0)
+    passed = counts.cumsum() / counts.sum()
+    logits, right = counts.index.to_numpy() / 1000, (passed["clean"] + 1 - passed["toxic"]).to_numpy()
+    gaps = np.append(np.diff(logits), 0)
     at = int(np.lexsort((gaps, np.round(right, 6)))[-1])
-    return float(sorted_logits[at] + gaps[at] / 2)
+    return float(logits[at] + gaps[at] / 2)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_training_rows: int = 6_000) -> ConvModel:
-    """Train on at most `max_training_rows` labelled documents, half of each label.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, *, part_rows: int = 4_000) -> ConvModel:
+    """Train on every labelled document, in parts of about `part_rows` that learn side by side.
 
-    Executors turn the texts into bucket numbers; only those reach the driver. Rows are
-    taken in hash order of doc_id. A label with no rows leaves a model without opinion.
+    The labelled texts are stored once; only weights, counts and a filter, all of a fixed size,
+    reach the driver. A label with no rows leaves a model without opinion.
     """
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
     known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
-    halves = [
-        known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows // 2)
-        for value in (0, 1)
-    ]
-    chosen = F.broadcast(halves[0].unionByName(halves[1]))
-
-    def hashed(batches):
-        for batch in batches:
-            batch["buckets"] = [_word_buckets(W.as_bytes(d)).astype(np.uint16).tobytes() for d in batch["data"]]
-            yield batch[["doc_id", "label", "buckets"]]
-
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("data")).join(chosen, "doc_id")
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, label int, buckets binary"
-    rows = texts.mapInPandas(hashed, schema).toPandas()
-    rows["order"] = pd.util.hash_pandas_object(rows["doc_id"], index=False)
-    rows = rows.sort_values(["order", "label"])
-    documents = [np.frombuffer(b, np.uint16).reshape(TABLES, -1) for b in rows["buckets"]]
-    return train_convolution(documents, rows["label"].to_numpy(dtype=np.int64))
+    parts = -(-known.count() // part_rows) or 1
+    # Most texts without a label stay out of the join.
+    wanted = filter_of(known.select(F.xxhash64("doc_id").alias("key")))
+
+    @F.pandas_udf("boolean")
+    def may_have_label(keys: pd.Series) -> pd.Series:
+        return pd.Series(holds(wanted, keys.to_numpy()))
+
+    texts = docs.select("doc_id", F.xxhash64("doc_id").alias("place"), F.col("text").cast("binary").alias("data"))
+    texts = texts.where(may_have_label("place")).join(known, "doc_id").select("place", "label", "data")
+    texts = texts.withColumns({"part": F.pmod("place", F.lit(parts)).cast("int"), "held": F.pmod(F.shiftright("place", 32), F.lit(5)) == 4})
+    texts = texts.repartitionById(parts, "part").sortWithinPartitions("part", "place", "label", "data")
+    return train_convolution(stored(texts, "training-texts"))
 
 
 def score_toxicity(docs: DataFrame, model: ConvModel, *, column: str = "toxicity") -> DataFrame:

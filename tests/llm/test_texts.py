@@ -71,6 +71,21 @@ def test_text_models(spark, odd, fit, score, label):
     assert score(odd.limit(0), fit(rows, rows.limit(0)), column="_p").count() == 0
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """An invented rude word that only the last of many labelled texts have is learnt too."""
+    texts = spark.range(8_000).withColumn("toxic", (F.col("id") % 2).cast("int")).orderBy(F.xxhash64("id")).toPandas()
+    late = texts.groupby("toxic").cumcount() >= 3_400
+    rude = np.where(late, "blarfen", "zorkwit")
+    rng = random.Random(5)
+    rows = [
+        (int(i), " ".join([*rng.choices("abcdefgh", k=3), word if toxic else "plain", rng.choice("abcdefgh")]), int(toxic))
+        for i, toxic, word in zip(texts["id"], texts["toxic"], rude, strict=True)
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(4)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, docs), column="_p")
+    assert scored.where((F.col("_p") >= 0.5).cast("int") != F.col("toxic")).count() <= 20
+
+
 def test_byte_pairs_round_trip(spark):
     ranks = os.environ["TOKENIZER_DIR"] + "/byte_bpe_multi_50k.tiktoken"
     rng = random.Random(3)
