@@ -135,6 +135,9 @@ def test_fair_movie_ranking(spark):
     got = fair_ranking.fair_movie_ranking(*tables).collect()
     assert {r.movie_id for r in got} == set(items)
     assert all(abs(r.adjusted_rating - exact[items[r.movie_id]]) < 1e-5 for r in got)
+    # Rounding must not keep the steps from ending, and the result is the same over many tiles.
+    fine = fair_ranking.fair_movie_ranking(*tables, tolerance=1e-10, tile_links=50).collect()
+    assert all(abs(r.adjusted_rating - exact[items[r.movie_id]]) < 1e-9 for r in fine) and len(fine) == len(got)
 
 
 def test_demand_forecast(spark, scratch):
