@@ -9,6 +9,7 @@ numpy on parts of the labelled texts, and their weights are averaged. Thresholds
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -265,6 +266,16 @@ def _best_threshold(counts: pd.DataFrame) -> float:
     return float(logits[at] + gaps[at] / 2)
 
 
+def _labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The texts that have a label, from rows in which each document's label stands before its texts."""
+    last = None
+    for batch in batches:
+        rows = pd.concat([last, batch]) if last is not None else batch
+        rows["label"] = rows.groupby("doc_id", sort=False)["label"].ffill()
+        last = rows.iloc[-1:].assign(is_text=False, data=None)
+        yield rows.loc[rows["is_text"] & rows["label"].notna(), ["place", "label", "data", "part", "held"]]
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, part_rows: int = 4_000) -> ConvModel:
     """Train on every labelled document, in parts of about `part_rows` that learn side by side.
 
@@ -281,10 +292,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, part_rows: int = 4_000)
     def may_have_label(keys: pd.Series) -> pd.Series:
         return pd.Series(holds(wanted, keys.to_numpy()))
 
-    texts = docs.select("doc_id", F.xxhash64("doc_id").alias("place"), F.col("text").cast("binary").alias("data"))
-    texts = texts.where(may_have_label("place")).join(known, "doc_id").select("place", "label", "data")
-    texts = texts.withColumns({"part": F.pmod("place", F.lit(parts)).cast("int"), "held": F.pmod(F.shiftright("place", 32), F.lit(5)) == 4})
-    texts = texts.repartitionById(parts, "part").sortWithinPartitions("part", "place", "label", "data")
+    texts = docs.select("doc_id", F.lit(None).cast("int").alias("label"), F.col("text").cast("binary").alias("data"), F.lit(True).alias("is_text"))
+    given = known.select("doc_id", "label", F.lit(None).cast("binary").alias("data"), F.lit(False).alias("is_text"))
+    # Labels go where the part of their text is put together, so texts are shuffled only once.
+    rows = texts.where(may_have_label(F.xxhash64("doc_id"))).union(given).withColumn("place", F.xxhash64("doc_id"))
+    rows = rows.withColumns({"part": F.pmod("place", F.lit(parts)).cast("int"), "held": F.pmod(F.shiftright("place", 32), F.lit(5)) == 4})
+    rows = rows.repartitionById(parts, "part").sortWithinPartitions("part", "place", "doc_id", "is_text", "data")
+    texts = rows.mapInPandas(_labelled, "place long, label int, data binary, part int, held boolean")
     return train_convolution(stored(texts, "training-texts"))
 
 

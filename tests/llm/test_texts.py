@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -71,6 +72,22 @@ def test_text_models(spark, odd, fit, score, label):
     assert score(odd.limit(0), fit(rows, rows.limit(0)), column="_p").count() == 0
 
 
+def test_toxicity_shuffles_training_texts_once(spark, monkeypatch, capsys):
+    docs, frames = spark.createDataFrame([(i // 2, f"text {i}", i // 2 % 3 % 2) for i in range(60)], "doc_id long, text string, toxic int"), []
+    monkeypatch.setattr(toxicity, "stored", lambda frame, name: frames.append(frame) or frame)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        toxicity.fit_toxicity(docs.where("doc_id != 7"), docs.where("doc_id % 5 != 0").select("doc_id", "toxic"), part_rows=10)
+        capsys.readouterr()
+        frames[0].explain("formatted")
+        moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", capsys.readouterr().out)
+        assert sum("data#" in columns for columns in moved) == 1
+        got = sorted((r.data.decode(), r.label) for r in frames[0].collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert got == sorted((r.text, r.toxic) for r in docs.where("doc_id != 7 and doc_id % 5 != 0").collect())
+
+
 def test_toxicity_learns_from_every_labelled_text(spark):
     """An invented rude word that only the last of many labelled texts have is learnt too."""
     texts = spark.range(8_000).withColumn("toxic", (F.col("id") % 2).cast("int")).orderBy(F.xxhash64("id")).toPandas()
